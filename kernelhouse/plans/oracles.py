@@ -1,0 +1,207 @@
+"""DuckDB statements of what the queries return, used to test them.
+
+Each constant is an independent formulation of one query over the stored tables registered as views under
+their own names.  Rounded means and shares are written as integer arithmetic on exact sums, rounding half
+away from zero, because DuckDB divides decimals in floating point.
+"""
+
+from __future__ import annotations
+
+
+def rdiv(num: str, num_scale: int, den: str, scale: int, precision: int) -> str:
+    """SQL for ``num / den`` rounded half away from zero to ``scale`` places, as DECIMAL(precision, scale).
+
+    ``num`` is an exact decimal with ``num_scale`` places, ``den`` an integer expression.
+    """
+    n = f"CAST(({num}) * {10 ** num_scale} AS HUGEINT)"
+    up = 10 ** max(0, scale - num_scale)
+    down = 10 ** max(0, num_scale - scale)
+    d = f"(CAST(NULLIF({den}, 0) AS HUGEINT) * {down})"
+    units = f"(sign({n}) * ((2 * abs({n}) * {up} + {d}) // (2 * {d})))"
+    if scale == 0:
+        return f"CAST({units} AS DECIMAL({precision},0))"
+    unit = f"CAST('1e-{scale}' AS DECIMAL({scale + 1},{scale}))"
+    return f"CAST(CAST({units} AS DECIMAL(38,0)) * {unit} AS DECIMAL({precision},{scale}))"
+
+
+def _energy_select(keys: str, group: str, source: str) -> str:
+    return f"""
+SELECT {keys},
+  count(*) AS total_readings,
+  count(*) FILTER (WHERE is_kernel_node) AS kernel_node_readings,
+  CAST(sum(e) AS DECIMAL(20,4)) AS total_energy_nj,
+  {rdiv('sum(e)', 4, 'count(e)', 8, 14)} AS avg_energy_per_reading_nj,
+  max(e) AS peak_energy_nj,
+  {rdiv('(count(*) - count(*) FILTER (WHERE is_kernel_node)) * 100', 0, 'count(*)', 2, 5)} AS estimated_energy_saving_pct
+FROM {source}
+GROUP BY {group}"""
+
+
+_STAR = """(SELECT z.zone_name, c.date_key, c.year, c.month, c.month_name, c.full_date, r.is_kernel_node,
+        r.energy_consumed_nj AS e
+ FROM {readings} r
+ JOIN sensor_nodes n ON n.node_id = r.node_id
+ JOIN sensor_zones z ON z.zone_id = n.zone_id
+ JOIN calendar_days c ON c.date_key = r.date_key) j"""
+
+ENERGY_BY_ZONE_DAY = _energy_select(
+    "zone_name, year, month_name, full_date AS reading_date", "zone_name, date_key, year, month_name, full_date",
+    _STAR.format(readings="kernel_readings"))
+
+ENERGY_BY_ZONE_DAY_GATED = _energy_select(
+    "zone_name, year, month_name, full_date AS reading_date", "zone_name, date_key, year, month_name, full_date",
+    _STAR.format(readings="(SELECT * FROM kernel_readings WHERE epsilon_bound <= 0.02)"))
+
+ENERGY_BY_ZONE_MONTH = _energy_select(
+    "zone_name, year, month, month_name", "zone_name, year, month, month_name", _STAR.format(readings="kernel_readings"))
+
+ENERGY_BY_ZONE_ISO_WEEK = _energy_select(
+    "zone_name, CAST(isoyear(full_date) AS INTEGER) AS iso_year, CAST(week(full_date) AS INTEGER) AS iso_week, "
+    "CAST(date_trunc('week', full_date) AS DATE) AS week_start",
+    "zone_name, isoyear(full_date), week(full_date), date_trunc('week', full_date)",
+    _STAR.format(readings="kernel_readings"))
+
+_HOURLY = f"""
+WITH h AS (
+  SELECT z.zone_id, z.zone_name, date_trunc('hour', r.reading_time) AS hour_bucket,
+         sum(r.temperature_c) AS t_sum, count(*) AS readings,
+         sum(r.humidity_pct) AS h_sum, count(r.humidity_pct) AS h_n
+  FROM kernel_readings r
+  JOIN sensor_nodes n ON n.node_id = r.node_id
+  JOIN sensor_zones z ON z.zone_id = n.zone_id
+  WHERE r.temperature_c IS NOT NULL
+  GROUP BY z.zone_id, z.zone_name, date_trunc('hour', r.reading_time)
+), m AS (
+  SELECT *, {rdiv('t_sum', 2, 'readings', 6, 38)} AS m6 FROM h
+)
+SELECT zone_id, zone_name, CAST(hour_bucket AS TIMESTAMP) AS hour_bucket,
+  {rdiv('t_sum', 2, 'readings', 2, 10)} AS hourly_avg_temp_c,
+  {rdiv('h_sum', 2, 'h_n', 2, 9)} AS hourly_avg_humidity_pct,
+  {rdiv('sum(m6) OVER w', 6, 'count(m6) OVER w', 2, 10)} AS rolling_avg_3h_c,
+  readings
+FROM m
+WINDOW w AS (PARTITION BY zone_id ORDER BY hour_bucket {{frame}})
+"""
+
+HOURLY_TREND_ROWS = _HOURLY.format(frame="ROWS BETWEEN 2 PRECEDING AND CURRENT ROW")
+HOURLY_TREND_CLOCK_HOURS = _HOURLY.format(frame="RANGE BETWEEN INTERVAL 2 HOURS PRECEDING AND CURRENT ROW")
+
+EPSILON_QUALITY_BY_NODE = f"""
+WITH ranked AS (
+  SELECT node_id, epsilon_bound AS x,
+         row_number() OVER (PARTITION BY node_id ORDER BY epsilon_bound) - 1 AS i,
+         count(*) OVER (PARTITION BY node_id) AS n
+  FROM kernel_readings
+), pos AS (
+  SELECT node_id, CAST(n - 1 AS DECIMAL(20,0)) * CAST(0.95 AS DECIMAL(3,2)) AS r, i, x FROM ranked
+), p AS (
+  SELECT node_id, max(r) AS r,
+         max(x) FILTER (WHERE i = CAST(floor(r) AS BIGINT)) AS x_lo,
+         max(x) FILTER (WHERE i = CAST(ceil(r) AS BIGINT)) AS x_hi
+  FROM pos GROUP BY node_id
+), s AS (
+  SELECT node_id, count(*) AS total_readings, sum(epsilon_bound) AS e_sum,
+         min(epsilon_bound) AS min_epsilon, max(epsilon_bound) AS max_epsilon,
+         count(*) FILTER (WHERE epsilon_bound > 0.02) AS violation_count
+  FROM kernel_readings GROUP BY node_id
+)
+SELECT s.node_id, n.node_code, z.zone_name, s.total_readings,
+  {rdiv('s.e_sum', 5, 's.total_readings', 5, 7)} AS avg_epsilon,
+  s.min_epsilon, s.max_epsilon, s.violation_count,
+  {rdiv('s.violation_count * 100', 0, 's.total_readings', 1, 4)} AS violation_pct,
+  CAST(round(p.x_lo + (p.r - floor(p.r)) * (p.x_hi - p.x_lo), 5) AS DECIMAL(7,5)) AS p95_epsilon
+FROM s
+LEFT JOIN p ON p.node_id = s.node_id
+JOIN sensor_nodes n ON n.node_id = s.node_id
+JOIN sensor_zones z ON z.zone_id = n.zone_id
+"""
+
+NODES_OVER_FIVE_PCT_VIOLATIONS = f"SELECT * FROM ({EPSILON_QUALITY_BY_NODE}) q WHERE violation_pct > 5.0"
+
+_BATTERY = """
+WITH latest AS (
+  SELECT node_id, battery_level_pct AS level, reading_time AS last_seen,
+         row_number() OVER (PARTITION BY node_id ORDER BY reading_time DESC, reading_id DESC) AS rn
+  FROM kernel_readings WHERE battery_level_pct IS NOT NULL
+), e AS (
+  SELECT node_id, sum(energy_consumed_nj) AS e_sum, count(energy_consumed_nj) AS e_n
+  FROM kernel_readings GROUP BY node_id HAVING count(energy_consumed_nj) > 0
+)
+SELECT l.node_id, n.node_code, z.zone_name,
+  CAST(round(l.level, 1) AS DECIMAL(4,1)) AS current_battery_pct,
+  n.battery_capacity_mah,
+  {avg} AS avg_energy_per_round_nj,
+  CAST({rounds} AS BIGINT) AS estimated_rounds_left,
+  CASE WHEN l.level < 20 THEN 'CRITICAL' WHEN l.level < 40 THEN 'WARNING' ELSE 'OK' END AS battery_status,
+  l.last_seen
+FROM latest l
+JOIN e ON e.node_id = l.node_id
+JOIN sensor_nodes n ON n.node_id = l.node_id
+JOIN sensor_zones z ON z.zone_id = n.zone_id
+WHERE l.rn = 1
+"""
+
+
+def _battery(nj_per_mah: int) -> str:
+    # (cap * C * level / 100) / (e_sum / e_n); with level in 1e-2 units and e_sum in 1e-4 units the powers
+    # of ten cancel, leaving cap * C * level_units * e_n / e_sum_units.
+    rounds = rdiv(f"CAST(n.battery_capacity_mah AS HUGEINT) * {nj_per_mah} * CAST(l.level * 100 AS HUGEINT) * e.e_n", 0,
+                  "CAST(e.e_sum * 10000 AS HUGEINT)", 0, 38)
+    return _BATTERY.format(avg=rdiv("e.e_sum", 4, "e.e_n", 2, 12), rounds=rounds)
+
+
+BATTERY_FORECAST_BY_NODE = _battery(11_880_000)
+BATTERY_FORECAST_CORRECTED_BY_NODE = _battery(11_880_000_000)
+BATTERY_BELOW_FORTY_PCT = f"SELECT * FROM ({BATTERY_FORECAST_BY_NODE}) q WHERE battery_status <> 'OK'"
+
+ZONE_DASHBOARD_BY_ZONE = f"""
+WITH m AS (
+  SELECT n.zone_id, count(*) AS total_readings,
+         count(*) FILTER (WHERE r.is_kernel_node) AS kernel_readings,
+         sum(r.energy_consumed_nj) AS e_sum,
+         sum(r.temperature_c) AS t_sum, count(r.temperature_c) AS t_n,
+         sum(r.humidity_pct) AS h_sum, count(r.humidity_pct) AS h_n,
+         CAST(sum(r.epsilon_bound) * 100000 AS HUGEINT) AS ei, count(r.epsilon_bound) AS en,
+         sum(r.battery_level_pct) AS b_sum, CAST(sum(r.battery_level_pct) * 100 AS HUGEINT) AS bi,
+         count(r.battery_level_pct) AS bn,
+         count(DISTINCT r.node_id) AS active_nodes
+  FROM kernel_readings r JOIN sensor_nodes n ON n.node_id = r.node_id
+  GROUP BY n.zone_id
+), s AS (
+  SELECT *, CAST(10000 AS HUGEINT) * bn * en * total_readings AS d,
+         4 * bi * 10 * en * total_readings + 30 * CAST(10000 AS HUGEINT) * bn * en * total_readings
+         - 3 * ei * bn * total_readings + 30 * kernel_readings * CAST(10000 AS HUGEINT) * bn * en AS x
+  FROM m
+)
+SELECT s.zone_id, z.zone_name, z.zone_type, s.active_nodes, s.total_readings, s.kernel_readings,
+  {rdiv('s.kernel_readings * 100', 0, 's.total_readings', 1, 4)} AS kernel_efficiency_ratio_pct,
+  {rdiv('s.e_sum', 4, '1000', 3, 20)} AS total_energy_uj,
+  {rdiv('s.t_sum', 2, 's.t_n', 2, 10)} AS avg_temp_c,
+  {rdiv('s.h_sum', 2, 's.h_n', 2, 9)} AS avg_humidity_pct,
+  {rdiv('CAST(s.ei AS DECIMAL(38,0)) * CAST(0.00001 AS DECIMAL(6,5))', 5, 's.en', 5, 7)} AS avg_approx_quality,
+  {rdiv('s.b_sum', 2, 's.bn', 1, 5)} AS avg_battery_pct,
+  CAST(CAST(CASE WHEN s.bn > 0 THEN {rdiv('s.x * 10', 0, 's.d', 0, 38)} END AS DECIMAL(38,0))
+       * CAST(0.1 AS DECIMAL(2,1)) AS DECIMAL(8,1)) AS network_health_score
+FROM s JOIN sensor_zones z ON z.zone_id = s.zone_id
+"""
+
+READINGS_WITHIN_EPSILON_LIMIT = "SELECT * FROM kernel_readings WHERE epsilon_bound <= 0.02"
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name to the DuckDB statement of its result."""
+    return {
+        "energy_audit": ENERGY_BY_ZONE_DAY,
+        "quality_gated_energy_audit": ENERGY_BY_ZONE_DAY_GATED,
+        "calendar_summary_month": ENERGY_BY_ZONE_MONTH,
+        "calendar_summary_week": ENERGY_BY_ZONE_ISO_WEEK,
+        "hourly_trend": HOURLY_TREND_ROWS,
+        "hourly_trend_time_window": HOURLY_TREND_CLOCK_HOURS,
+        "epsilon_quality": EPSILON_QUALITY_BY_NODE,
+        "violation_alerts": NODES_OVER_FIVE_PCT_VIOLATIONS,
+        "battery_forecast": BATTERY_FORECAST_BY_NODE,
+        "battery_forecast_corrected": BATTERY_FORECAST_CORRECTED_BY_NODE,
+        "battery_alerts": BATTERY_BELOW_FORTY_PCT,
+        "zone_dashboard": ZONE_DASHBOARD_BY_ZONE,
+        "quality_gate": READINGS_WITHIN_EPSILON_LIMIT,
+    }
