@@ -7,10 +7,15 @@ folder and return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kernelhouse.plans import reports
-from kernelhouse.sources.tables import load_warehouse
+from kernelhouse.operators import checks, conform
+from kernelhouse.plans import loading, reports
+from kernelhouse.session import new_work_dir
+from kernelhouse.sources.tables import load_warehouse, read_table
 
 
 def energy_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -76,3 +81,193 @@ def zone_dashboard(spark: SparkSession, base: str) -> DataFrame:
 def quality_gate(spark: SparkSession, base: str) -> DataFrame:
     """Readings whose error bound is at most 0.02."""
     return reports.quality_gate(load_warehouse(spark, base).readings)
+
+
+# ---------------------------------------------------------------- data-quality checks
+
+def _stored(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    wh = load_warehouse(spark, base)
+    return {"sensor_zones": wh.zones, "sensor_nodes": wh.nodes, "kernel_readings": wh.readings}
+
+
+def check_required_values(spark: SparkSession, base: str) -> DataFrame:
+    """Missing required values per column of zones, nodes and readings."""
+    return checks.required_values(_stored(spark, base))
+
+
+def check_primary_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Missing or repeated primary keys of zones, nodes and readings."""
+    return checks.primary_keys(_stored(spark, base))
+
+
+def check_duplicate_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Feed message ids on more than one row, and whether the copies agree."""
+    return checks.duplicate_messages(read_table(spark, base, "reading_feed"))
+
+
+def check_node_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Hardware codes held by more than one node."""
+    return checks.node_codes(read_table(spark, base, "sensor_nodes"))
+
+
+def check_node_codes_folded(spark: SparkSession, base: str) -> DataFrame:
+    """Hardware codes that collide ignoring case and trailing spaces."""
+    return checks.node_codes_folded(read_table(spark, base, "sensor_nodes"))
+
+
+def check_orphans(spark: SparkSession, base: str) -> DataFrame:
+    """References to missing zones, nodes and calendar days."""
+    wh = load_warehouse(spark, base)
+    return checks.orphans(wh.zones, wh.nodes, wh.readings, wh.calendar)
+
+
+def check_reading_uniqueness(spark: SparkSession, base: str) -> DataFrame:
+    """Nodes with more than one stored reading at the same time."""
+    return checks.reading_uniqueness(read_table(spark, base, "kernel_readings"))
+
+
+def check_date_key_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Readings whose day key disagrees with their reading time."""
+    return checks.date_key_agreement(read_table(spark, base, "kernel_readings"))
+
+
+def check_value_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Readings with physically impossible values."""
+    return checks.value_ranges(read_table(spark, base, "kernel_readings"))
+
+
+def check_kernel_eligibility(spark: SparkSession, base: str) -> DataFrame:
+    """Ineligible nodes with readings marked as kernel selections."""
+    wh = load_warehouse(spark, base)
+    return checks.kernel_eligibility(wh.readings, wh.nodes)
+
+
+def check_text_lengths(spark: SparkSession, base: str) -> DataFrame:
+    """Names, types and codes longer than their declared widths."""
+    wh = load_warehouse(spark, base)
+    return checks.text_lengths(wh.zones, wh.nodes)
+
+
+def check_zone_types(spark: SparkSession, base: str) -> DataFrame:
+    """Zones whose type is not one of the known types, with a suggestion."""
+    return checks.zone_types(read_table(spark, base, "sensor_zones"))
+
+
+# ---------------------------------------------------------------- feed and loads
+
+def conform_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Every feed row typed, with its first defect."""
+    return conform.conform_feed(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"))
+
+
+def reject_feed_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Refused feed messages with raw values and reasons."""
+    return conform.rejected_messages(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"))
+
+
+def dedupe_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted feed messages reduced to one per node and reading time."""
+    return loading.fed_readings(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"))
+
+
+def late_feed_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted messages that arrived more than six hours after their reading time."""
+    return loading.late_messages(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"))
+
+
+def _working_fact(spark: SparkSession, base: str, label: str) -> tuple[str, str]:
+    """A new working folder holding a partitioned copy of the stored fact."""
+    work = new_work_dir(spark, label)
+    fact = f"{work}/kernel_readings"
+    loading.write_fact_partitioned(read_table(spark, base, "kernel_readings"), fact)
+    return work, fact
+
+
+def write_fact_partitioned(spark: SparkSession, base: str) -> DataFrame:
+    """Write the fact partitioned by day key; rows per partition."""
+    fact = f"{new_work_dir(spark, 'fact')}/kernel_readings"
+    return loading.write_fact_partitioned(read_table(spark, base, "kernel_readings"), fact)
+
+
+def load_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Append the feed's new readings to a partitioned copy of the fact; the appended rows."""
+    work, fact = _working_fact(spark, base, "load")
+    return loading.load_readings(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"),
+                                 fact, f"{work}/quarantine")
+
+
+def reload_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Rewrite the fact with stored and fed readings renumbered from 1."""
+    _, fact = _working_fact(spark, base, "reload")
+    return loading.reload_readings(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"), fact)
+
+
+def upsert_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the feed into the fact; the whole merged table."""
+    _, fact = _working_fact(spark, base, "upsert")
+    return loading.upsert_readings(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"), fact)
+
+
+REPORTS = {
+    "energy_audit": reports.energy_audit,
+    "hourly_trend": reports.hourly_trend,
+    "epsilon_quality": reports.epsilon_quality,
+    "battery_forecast": reports.battery_forecast,
+    "zone_dashboard": reports.zone_dashboard,
+}
+
+
+def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Load the feed, then rebuild and write the five report tables; rows written per report."""
+    work, fact = _working_fact(spark, base, "refresh")
+    wh = load_warehouse(spark, base)
+    loading.load_readings(read_table(spark, base, "reading_feed"), wh.nodes, fact, f"{work}/quarantine")
+    updated = wh.with_readings(loading.read_fact(spark, fact))
+    counts = []
+    for name, report in REPORTS.items():
+        path = f"{work}/reports/{name}"
+        report(updated).write.mode("overwrite").parquet(path)
+        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("report"), "rows"))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def incremental_energy_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Load the feed and recompute only the energy-audit rows of the zone-days it touches."""
+    work, fact = _working_fact(spark, base, "incremental")
+    wh = load_warehouse(spark, base).with_readings(loading.read_fact(spark, fact))
+    report_path = f"{work}/reports/energy_audit"
+    reports.energy_audit(wh).write.mode("overwrite").parquet(report_path)
+    appended = loading.load_readings(read_table(spark, base, "reading_feed"), wh.nodes, fact)
+    return reports.refresh_energy_audit(wh.with_readings(loading.read_fact(spark, fact)), appended, report_path)
+
+
+def load_zones(spark: SparkSession, base: str) -> DataFrame:
+    """Load the zone registry with quarantine; every row with its reason."""
+    work = new_work_dir(spark, "zones")
+    return loading.load_registry(loading.conform_zones(read_table(spark, base, "sensor_zones")),
+                                 f"{work}/zones", f"{work}/zones_quarantine")
+
+
+def load_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """Load the node registry with defaults and quarantine; every row with its reason."""
+    work = new_work_dir(spark, "nodes")
+    return loading.load_registry(
+        loading.conform_nodes(read_table(spark, base, "sensor_nodes"), read_table(spark, base, "sensor_zones")),
+        f"{work}/nodes", f"{work}/nodes_quarantine")
+
+
+def build_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """A calendar row for every day from the earliest to the latest reading day."""
+    return loading.build_calendar(read_table(spark, base, "kernel_readings"))
+
+
+def number_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Dense sequence numbers of readings in time order."""
+    return loading.number_readings(read_table(spark, base, "kernel_readings"))
+
+
+def denormalize_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Each reading with its node, zone and calendar attributes."""
+    wh = load_warehouse(spark, base)
+    return loading.denormalize_readings(wh.readings, wh.nodes, wh.zones, wh.calendar)

@@ -313,3 +313,25 @@ def zone_dashboard(wh: Warehouse, weights=(Decimal("0.4"), Decimal("0.3"), Decim
         exact_mean(F.col("b_sum"), F.col("b_n"), 1).cast("decimal(5,1)").alias("avg_battery_pct"),
         F.round(score, 1).cast("decimal(8,1)").alias("network_health_score"),
     ).orderBy(F.desc_nulls_last("network_health_score"), "zone_id"))
+
+
+def refresh_energy_audit(wh: Warehouse, appended: DataFrame, report_path: str) -> DataFrame:
+    """Recompute the energy-audit rows of the zone-days that ``appended`` readings touch.
+
+    Only the touched days are read from the fact (a semi join on ``date_key``, which prunes day partitions),
+    the rows are computed over all updated readings of those days, and the stored report at ``report_path``
+    is rewritten with exactly those rows replaced.  Returns the recomputed rows.
+    """
+    labels = node_zone_labels(wh.nodes, wh.zones, node_cols=(), zone_cols=("zone_name",))
+    calendar = bounded_broadcast(wh.calendar.select("date_key", "full_date"))
+    touched = (appended.select("node_id", "date_key").distinct().join(labels, "node_id").join(calendar, "date_key")
+               .select("zone_name", F.col("full_date").alias("reading_date"), "date_key").distinct())
+    days = bounded_broadcast(touched.select("date_key").distinct(), 100_000)
+    recomputed = (energy_audit(wh, wh.readings.join(days, "date_key", "left_semi"))
+                  .join(touched.drop("date_key"), ["zone_name", "reading_date"], "left_semi")
+                  .checkpoint(eager=True))
+    spark = wh.readings.sparkSession
+    old = spark.read.parquet(report_path)
+    kept = old.join(recomputed.select("zone_name", "reading_date"), ["zone_name", "reading_date"], "left_anti")
+    kept.unionByName(recomputed).checkpoint(eager=True).write.mode("overwrite").parquet(report_path)
+    return recomputed
