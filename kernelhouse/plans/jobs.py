@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelhouse.operators import checks, conform
-from kernelhouse.plans import loading, reports
+from kernelhouse.operators import checks, conform, kernel
+from kernelhouse.plans import loading, monitoring, reports
 from kernelhouse.session import new_work_dir
 from kernelhouse.sources.tables import load_warehouse, read_table
 
@@ -271,3 +271,109 @@ def denormalize_readings(spark: SparkSession, base: str) -> DataFrame:
     """Each reading with its node, zone and calendar attributes."""
     wh = load_warehouse(spark, base)
     return loading.denormalize_readings(wh.readings, wh.nodes, wh.zones, wh.calendar)
+
+
+# ---------------------------------------------------------------- kernels and widths
+
+def _points(spark: SparkSession, base: str) -> DataFrame:
+    wh = load_warehouse(spark, base)
+    return kernel.kernel_points(wh.readings, wh.nodes)
+
+
+def directional_width(spark: SparkSession, base: str) -> DataFrame:
+    """Width of each zone-day's points along each probe direction, with the extreme readings."""
+    dirs = kernel.probe_directions(read_table(spark, base, "probe_directions"))
+    return kernel.directional_width(_points(spark, base), dirs)
+
+
+def kernel_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Worst width lost by each zone-day's stored kernel readings."""
+    dirs = kernel.probe_directions(read_table(spark, base, "probe_directions"))
+    return kernel.kernel_audit(_points(spark, base), dirs)
+
+
+def select_kernel(spark: SparkSession, base: str) -> DataFrame:
+    """An epsilon-kernel (eps 0.05) of every zone-day's points."""
+    return kernel.select_kernel(_points(spark, base), 0.05)
+
+
+def eligible_kernel_select(spark: SparkSession, base: str) -> DataFrame:
+    """An epsilon-kernel of every zone-day's points chosen among eligible nodes only."""
+    return kernel.select_kernel(_points(spark, base), 0.05, eligible_only=True)
+
+
+def merge_kernels(spark: SparkSession, base: str) -> DataFrame:
+    """Sharded kernels merged into one kernel per zone-day within eps 0.05 overall."""
+    return kernel.select_kernel(_points(spark, base), 0.05, min_shards=4)
+
+
+def kernel_tradeoff(spark: SparkSession, base: str) -> DataFrame:
+    """Kernel size and energy saved for several error bounds."""
+    return kernel.kernel_tradeoff(_points(spark, base))
+
+
+# ---------------------------------------------------------------- monitoring
+
+def kernel_energy_saving(spark: SparkSession, base: str) -> DataFrame:
+    """Share of stored energy spent by kernel readings per zone and day."""
+    return monitoring.kernel_energy_saving(load_warehouse(spark, base))
+
+
+def transmit_energy(spark: SparkSession, base: str) -> DataFrame:
+    """Modelled transmit energy per node."""
+    return monitoring.transmit_energy(load_warehouse(spark, base))
+
+
+def receive_energy(spark: SparkSession, base: str) -> DataFrame:
+    """Modelled relay receive energy per node."""
+    return monitoring.receive_energy(read_table(spark, base, "kernel_readings"))
+
+
+def radio_energy_by_zone_day(spark: SparkSession, base: str) -> DataFrame:
+    """Stored against modelled radio energy per zone and day."""
+    return monitoring.radio_energy_by_zone_day(load_warehouse(spark, base))
+
+
+def node_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per node and day: counts, energy, battery range and worst error bound."""
+    return monitoring.node_daily_summary(read_table(spark, base, "kernel_readings"))
+
+
+def zone_type_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Readings per zone breaking the limits of the zone's type."""
+    return monitoring.zone_type_alerts(load_warehouse(spark, base))
+
+
+def energy_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each zone's daily mean energy per reading is falling."""
+    return monitoring.energy_trend(load_warehouse(spark, base))
+
+
+def top_energy_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """The five largest energy users per zone."""
+    return monitoring.top_energy_nodes(load_warehouse(spark, base))
+
+
+def silent_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """Registered nodes silent during the last 24 hours of the data."""
+    return monitoring.silent_nodes(load_warehouse(spark, base))
+
+
+def approx_active_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct reporting nodes per zone and day."""
+    return monitoring.approx_active_nodes(load_warehouse(spark, base))
+
+
+def approx_epsilon_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate error-bound percentiles per node."""
+    return monitoring.approx_epsilon_percentiles(read_table(spark, base, "kernel_readings"))
+
+
+def bernoulli_sample_readings(spark: SparkSession, base: str) -> DataFrame:
+    """A 1% Bernoulli sample of stored readings."""
+    return monitoring.bernoulli_sample_readings(read_table(spark, base, "kernel_readings"))
+
+
+def stratified_sample_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Up to five random readings per zone and hour."""
+    return monitoring.stratified_sample_readings(load_warehouse(spark, base))
