@@ -172,6 +172,6 @@ def zone_types(zones: DataFrame) -> DataFrame:
     """Zones whose type is not a known type spelled exactly, with the known type it most likely means."""
     known = F.array(*[F.lit(t) for t in KNOWN_ZONE_TYPES])
     norm = F.lower(F.trim(F.regexp_replace(F.col("zone_type"), "-", " ")))
-    suggestion = F.element_at(F.filter(known, lambda k: F.lower(k) == norm), 1)
+    suggestion = F.try_element_at(F.filter(known, lambda k: F.lower(k) == norm), F.lit(1))
     return (zones.where(F.col("zone_type").isNull() | ~F.array_contains(known, F.col("zone_type")))
             .select("zone_id", "zone_type", suggestion.alias("suggested")))

@@ -140,7 +140,9 @@ def _kernel_ids(points: DataFrame, eps: float, max_points: int, min_shards: int)
     feats = points.select("reading_id", *GROUP, *[F.col(c).cast("double").alias(c) for c in FEATURES])
     sizes = feats.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n")).select(
         *GROUP, F.greatest(F.lit(min_shards), F.ceil(F.col("_n") / F.lit(max_points))).cast("long").alias("_shards"))
-    sharded = feats.join(sizes, list(GROUP)).withColumn(
+    # One row per group: attached by a broadcast so that the points keep streaming and are shuffled only
+    # once, by group (and shard), right before selection.
+    sharded = feats.join(bounded_broadcast(sizes, 1_000_000), list(GROUP)).withColumn(
         "_shard", F.when(F.col("_shards") > 1, F.pmod(F.xxhash64("reading_id"), F.col("_shards"))).otherwise(F.lit(0)))
     # Selection is CPU-bound on little data, so the groups are spread over a fixed number of tasks (one
     # per core, twice over) instead of letting adaptive execution pack them into a few small partitions.

@@ -327,11 +327,12 @@ def refresh_energy_audit(wh: Warehouse, appended: DataFrame, report_path: str) -
     touched = (appended.select("node_id", "date_key").distinct().join(labels, "node_id").join(calendar, "date_key")
                .select("zone_name", F.col("full_date").alias("reading_date"), "date_key").distinct())
     days = bounded_broadcast(touched.select("date_key").distinct(), 100_000)
-    recomputed = (energy_audit(wh, wh.readings.join(days, "date_key", "left_semi"))
-                  .join(touched.drop("date_key"), ["zone_name", "reading_date"], "left_semi")
-                  .checkpoint(eager=True))
+    fresh = energy_audit(wh, wh.readings.join(days, "date_key", "left_semi"))
+    recomputed = (fresh.join(touched.drop("date_key"), ["zone_name", "reading_date"], "left_semi")
+                  .select(*fresh.columns).checkpoint(eager=True))
     spark = wh.readings.sparkSession
     old = spark.read.parquet(report_path)
-    kept = old.join(recomputed.select("zone_name", "reading_date"), ["zone_name", "reading_date"], "left_anti")
+    kept = (old.join(recomputed.select("zone_name", "reading_date"), ["zone_name", "reading_date"], "left_anti")
+            .select(*recomputed.columns))
     kept.unionByName(recomputed).checkpoint(eager=True).write.mode("overwrite").parquet(report_path)
     return recomputed
