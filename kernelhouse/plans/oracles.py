@@ -188,6 +188,212 @@ FROM s JOIN sensor_zones z ON z.zone_id = s.zone_id
 READINGS_WITHIN_EPSILON_LIMIT = "SELECT * FROM kernel_readings WHERE epsilon_bound <= 0.02"
 
 
+# ---------------------------------------------------------------- data-quality checks
+
+REQUIRED_VALUES_PER_COLUMN = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS null_rows FROM {table}"
+    for table, cols in (
+        ("sensor_zones", ("zone_id", "zone_name", "zone_type")),
+        ("sensor_nodes", ("node_id", "node_code", "zone_id", "latitude", "longitude", "battery_capacity_mah",
+                          "is_kernel_capable")),
+        ("kernel_readings", ("reading_id", "node_id", "date_key", "reading_time", "is_kernel_node", "epsilon_bound")),
+    ) for col in cols)
+
+PRIMARY_KEY_VIOLATIONS = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, CAST({key} AS BIGINT) AS key_value, count(*) AS occurrences FROM {table} "
+    f"GROUP BY {key} HAVING {key} IS NULL OR count(*) > 1"
+    for table, key in (("sensor_zones", "zone_id"), ("sensor_nodes", "node_id"), ("kernel_readings", "reading_id")))
+
+REPEATED_FEED_MESSAGES = """
+SELECT msg_id, count(*) AS copies,
+       count(DISTINCT (node_id, reading_time, temperature_c, humidity_pct, pressure_hpa, is_kernel_node, epsilon_bound,
+                       hop_count, energy_consumed_nj, battery_level_pct, received_at)) = 1 AS identical
+FROM reading_feed GROUP BY msg_id HAVING count(*) > 1
+"""
+
+SHARED_NODE_CODES = """
+SELECT node_code, count(*) AS nodes, list(node_id ORDER BY node_id) AS node_ids
+FROM sensor_nodes GROUP BY node_code HAVING count(*) > 1
+"""
+
+SHARED_FOLDED_NODE_CODES = """
+SELECT lower(rtrim(node_code)) AS folded_code, count(*) AS nodes, list(node_id ORDER BY node_id) AS node_ids,
+       list_sort(list_distinct(list(node_code))) AS codes
+FROM sensor_nodes WHERE node_code IS NOT NULL GROUP BY lower(rtrim(node_code)) HAVING count(*) > 1
+"""
+
+MISSING_PARENTS = """
+SELECT 'node_zone' AS relation, CAST(zone_id AS BIGINT) AS missing_key, count(*) AS rows FROM sensor_nodes
+WHERE zone_id IS NOT NULL AND zone_id NOT IN (SELECT zone_id FROM sensor_zones WHERE zone_id IS NOT NULL) GROUP BY zone_id
+UNION ALL
+SELECT 'reading_node', CAST(node_id AS BIGINT), count(*) FROM kernel_readings
+WHERE node_id IS NOT NULL AND node_id NOT IN (SELECT node_id FROM sensor_nodes WHERE node_id IS NOT NULL) GROUP BY node_id
+UNION ALL
+SELECT 'reading_date', CAST(date_key AS BIGINT), count(*) FROM kernel_readings
+WHERE date_key IS NOT NULL AND date_key NOT IN (SELECT date_key FROM calendar_days WHERE date_key IS NOT NULL) GROUP BY date_key
+"""
+
+REPEATED_NODE_TIMES = """
+SELECT node_id, reading_time, count(*) AS copies, list(reading_id ORDER BY reading_id) AS reading_ids,
+       count(DISTINCT (date_key, temperature_c, humidity_pct, pressure_hpa, is_kernel_node, epsilon_bound, hop_count,
+                       energy_consumed_nj, battery_level_pct)) > 1 AS conflicting
+FROM kernel_readings GROUP BY node_id, reading_time HAVING count(*) > 1
+"""
+
+DATE_KEY_MISMATCHES = """
+SELECT reading_id, node_id, reading_time, date_key,
+       CAST(year(reading_time) * 10000 + month(reading_time) * 100 + day(reading_time) AS INTEGER) AS expected_date_key
+FROM kernel_readings
+WHERE date_key IS DISTINCT FROM CAST(year(reading_time) * 10000 + month(reading_time) * 100 + day(reading_time) AS INTEGER)
+"""
+
+IMPOSSIBLE_VALUES = """
+SELECT reading_id, 'humidity_range' AS rule, CAST(humidity_pct AS DECIMAL(14,5)) AS value FROM kernel_readings
+WHERE humidity_pct < 0 OR humidity_pct > 100
+UNION ALL SELECT reading_id, 'battery_range', CAST(battery_level_pct AS DECIMAL(14,5)) FROM kernel_readings
+WHERE battery_level_pct < 0 OR battery_level_pct > 100
+UNION ALL SELECT reading_id, 'epsilon_range', CAST(epsilon_bound AS DECIMAL(14,5)) FROM kernel_readings
+WHERE epsilon_bound <= 0 OR epsilon_bound >= 1
+UNION ALL SELECT reading_id, 'energy_negative', CAST(energy_consumed_nj AS DECIMAL(14,5)) FROM kernel_readings
+WHERE energy_consumed_nj < 0
+UNION ALL SELECT reading_id, 'hops_range', CAST(hop_count AS DECIMAL(14,5)) FROM kernel_readings
+WHERE hop_count < 0 OR hop_count > 255
+"""
+
+INELIGIBLE_KERNEL_NODES = """
+SELECT r.node_id, n.node_code, count(*) FILTER (WHERE r.is_kernel_node) AS flagged_readings, count(*) AS readings
+FROM kernel_readings r JOIN sensor_nodes n ON n.node_id = r.node_id
+WHERE n.is_kernel_capable = false
+GROUP BY r.node_id, n.node_code HAVING count(*) FILTER (WHERE r.is_kernel_node) > 0
+"""
+
+OVERLONG_TEXT = """
+SELECT 'sensor_zones' AS table_name, CAST(zone_id AS BIGINT) AS key_value, 'zone_name' AS column_name,
+       CAST(length(zone_name) AS INTEGER) AS length FROM sensor_zones WHERE length(zone_name) > 80
+UNION ALL SELECT 'sensor_zones', CAST(zone_id AS BIGINT), 'zone_type', CAST(length(zone_type) AS INTEGER)
+FROM sensor_zones WHERE length(zone_type) > 30
+UNION ALL SELECT 'sensor_nodes', CAST(node_id AS BIGINT), 'node_code', CAST(length(node_code) AS INTEGER)
+FROM sensor_nodes WHERE length(node_code) > 20
+"""
+
+UNKNOWN_ZONE_TYPES = """
+SELECT zone_id, zone_type,
+       CASE lower(trim(replace(zone_type, '-', ' ')))
+         WHEN 'environmental' THEN 'Environmental' WHEN 'industrial' THEN 'Industrial' WHEN 'smart city' THEN 'Smart City'
+       END AS suggested
+FROM sensor_zones
+WHERE zone_type IS NULL OR zone_type NOT IN ('Environmental', 'Industrial', 'Smart City')
+"""
+
+# ---------------------------------------------------------------- summaries, radio model and views
+
+NODE_DAY_SUMMARY = """
+SELECT node_id, CAST(reading_time AS DATE) AS reading_date, count(*) AS readings,
+       count(*) FILTER (WHERE is_kernel_node) AS kernel_readings,
+       CAST(sum(energy_consumed_nj) AS DECIMAL(20,4)) AS energy_nj,
+       min(battery_level_pct) AS min_battery_pct, max(battery_level_pct) AS max_battery_pct,
+       max(epsilon_bound) AS max_epsilon, min(reading_time) AS first_time, max(reading_time) AS last_time
+FROM kernel_readings GROUP BY node_id, CAST(reading_time AS DATE)
+"""
+
+KERNEL_ENERGY_SHARE_BY_ZONE_DAY = f"""
+WITH g AS (
+  SELECT n.zone_id, CAST(r.reading_time AS DATE) AS reading_date, count(*) AS readings,
+         count(*) FILTER (WHERE r.is_kernel_node) AS kernel_readings,
+         CAST(sum(r.energy_consumed_nj) AS DECIMAL(20,4)) AS total_energy_nj,
+         CASE WHEN count(r.energy_consumed_nj) > 0
+              THEN CAST(coalesce(sum(r.energy_consumed_nj) FILTER (WHERE r.is_kernel_node), 0) AS DECIMAL(20,4)) END
+           AS kernel_energy_nj
+  FROM kernel_readings r JOIN sensor_nodes n ON n.node_id = r.node_id
+  GROUP BY n.zone_id, CAST(r.reading_time AS DATE)
+)
+SELECT zone_id, reading_date, readings, kernel_readings, total_energy_nj, kernel_energy_nj,
+  {rdiv('(total_energy_nj - kernel_energy_nj) * 1000000', 0, 'CAST(total_energy_nj * 10000 AS HUGEINT)', 2, 6)} AS energy_saving_pct
+FROM g
+"""
+
+RELAY_ENERGY_BY_NODE = """
+SELECT node_id, count(*) AS readings,
+       CAST(sum(CASE WHEN hop_count > 1 THEN hop_count - 1 ELSE 0 END) AS BIGINT) AS relays,
+       CAST(sum(CASE WHEN hop_count > 1 THEN hop_count - 1 ELSE 0 END) * 200000 AS DECIMAL(20,4)) AS receive_nj
+FROM kernel_readings GROUP BY node_id
+"""
+
+TOP_FIVE_ENERGY_NODES_PER_ZONE = """
+WITH t AS (
+  SELECT n.zone_id, r.node_id, n.node_code, CAST(sum(r.energy_consumed_nj) AS DECIMAL(20,4)) AS total_energy_nj,
+         count(*) AS readings
+  FROM kernel_readings r JOIN sensor_nodes n ON n.node_id = r.node_id
+  GROUP BY n.zone_id, r.node_id, n.node_code HAVING count(r.energy_consumed_nj) > 0
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY zone_id ORDER BY total_energy_nj DESC, node_id) AS INTEGER) AS rank FROM t
+)
+SELECT zone_id, rank, node_id, node_code, total_energy_nj, readings FROM ranked WHERE rank <= 5
+"""
+
+NODES_SILENT_FOR_A_DAY = """
+WITH last AS (SELECT node_id, max(reading_time) AS last_seen, count(*) AS readings FROM kernel_readings GROUP BY node_id)
+SELECT n.node_id, n.node_code, n.zone_id, l.last_seen, coalesce(l.readings, 0) AS readings
+FROM sensor_nodes n LEFT JOIN last l ON l.node_id = n.node_id
+WHERE l.last_seen IS NULL OR l.last_seen <= (SELECT max(reading_time) FROM kernel_readings) - INTERVAL 24 HOURS
+"""
+
+ZONE_TYPE_LIMIT_BREACHES = """
+SELECT z.zone_id, z.zone_name, z.zone_type, count(*) AS readings,
+       count(*) FILTER (WHERE r.epsilon_bound > l.max_epsilon) AS epsilon_alerts,
+       count(*) FILTER (WHERE r.battery_level_pct < l.min_battery_pct) AS battery_alerts,
+       count(*) FILTER (WHERE r.temperature_c > l.max_temperature_c) AS temperature_alerts
+FROM kernel_readings r JOIN sensor_nodes n ON n.node_id = r.node_id
+JOIN sensor_zones z ON z.zone_id = n.zone_id JOIN zone_limits l ON l.zone_type = z.zone_type
+GROUP BY z.zone_id, z.zone_name, z.zone_type
+"""
+
+FLAT_READINGS = """
+SELECT r.*, n.node_code, n.zone_id, z.zone_name, z.zone_type, n.is_kernel_capable, c.full_date, c.year, c.month,
+       c.month_name
+FROM kernel_readings r JOIN sensor_nodes n ON n.node_id = r.node_id JOIN sensor_zones z ON z.zone_id = n.zone_id
+JOIN calendar_days c ON c.date_key = r.date_key
+"""
+
+CALENDAR_OVER_READING_DAYS = """
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, CAST(d AS DATE) AS full_date,
+       CAST(year(d) AS SMALLINT) AS year, CAST(month(d) AS SMALLINT) AS month, monthname(d) AS month_name
+FROM (SELECT unnest(generate_series(min(CAST(reading_time AS DATE)), max(CAST(reading_time AS DATE)), INTERVAL 1 DAY)) AS d
+      FROM kernel_readings)
+"""
+
+READINGS_IN_TIME_ORDER = """
+SELECT reading_id, row_number() OVER (ORDER BY reading_time, node_id, reading_id) AS seq FROM kernel_readings
+"""
+
+ROWS_PER_DAY_KEY = "SELECT date_key, count(*) AS rows FROM kernel_readings GROUP BY date_key"
+
+ORACLES_MORE = {
+    "check_required_values": REQUIRED_VALUES_PER_COLUMN,
+    "check_primary_keys": PRIMARY_KEY_VIOLATIONS,
+    "check_duplicate_messages": REPEATED_FEED_MESSAGES,
+    "check_node_codes": SHARED_NODE_CODES,
+    "check_node_codes_folded": SHARED_FOLDED_NODE_CODES,
+    "check_orphans": MISSING_PARENTS,
+    "check_reading_uniqueness": REPEATED_NODE_TIMES,
+    "check_date_key_agreement": DATE_KEY_MISMATCHES,
+    "check_value_ranges": IMPOSSIBLE_VALUES,
+    "check_kernel_eligibility": INELIGIBLE_KERNEL_NODES,
+    "check_text_lengths": OVERLONG_TEXT,
+    "check_zone_types": UNKNOWN_ZONE_TYPES,
+    "node_daily_summary": NODE_DAY_SUMMARY,
+    "kernel_energy_saving": KERNEL_ENERGY_SHARE_BY_ZONE_DAY,
+    "receive_energy": RELAY_ENERGY_BY_NODE,
+    "top_energy_nodes": TOP_FIVE_ENERGY_NODES_PER_ZONE,
+    "silent_nodes": NODES_SILENT_FOR_A_DAY,
+    "zone_type_alerts": ZONE_TYPE_LIMIT_BREACHES,
+    "denormalize_readings": FLAT_READINGS,
+    "build_calendar": CALENDAR_OVER_READING_DAYS,
+    "number_readings": READINGS_IN_TIME_ORDER,
+    "write_fact_partitioned": ROWS_PER_DAY_KEY,
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to the DuckDB statement of its result."""
     return {
@@ -204,4 +410,5 @@ def oracle_queries() -> dict[str, str]:
         "battery_alerts": BATTERY_BELOW_FORTY_PCT,
         "zone_dashboard": ZONE_DASHBOARD_BY_ZONE,
         "quality_gate": READINGS_WITHIN_EPSILON_LIMIT,
+        **ORACLES_MORE,
     }
