@@ -368,7 +368,7 @@ SELECT reading_id, row_number() OVER (ORDER BY reading_time, node_id, reading_id
 
 ROWS_PER_DAY_KEY = "SELECT date_key, count(*) AS rows FROM kernel_readings GROUP BY date_key"
 
-ORACLES_MORE = {
+CHECK_AND_MONITORING_STATEMENTS = {
     "check_required_values": REQUIRED_VALUES_PER_COLUMN,
     "check_primary_keys": PRIMARY_KEY_VIOLATIONS,
     "check_duplicate_messages": REPEATED_FEED_MESSAGES,
@@ -394,7 +394,7 @@ ORACLES_MORE = {
 }
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name to the DuckDB statement of its result."""
     return {
         "energy_audit": ENERGY_BY_ZONE_DAY,
@@ -410,5 +410,5 @@ def oracle_queries() -> dict[str, str]:
         "battery_alerts": BATTERY_BELOW_FORTY_PCT,
         "zone_dashboard": ZONE_DASHBOARD_BY_ZONE,
         "quality_gate": READINGS_WITHIN_EPSILON_LIMIT,
-        **ORACLES_MORE,
+        **CHECK_AND_MONITORING_STATEMENTS,
     }
