@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kernelhouse.functions.columns import E19
 from kernelhouse.operators import hull
 from kernelhouse.operators.hull import kernel_indices
 from kernelhouse.operators.joins import bounded_broadcast
@@ -54,36 +53,46 @@ def probe_directions(directions: DataFrame) -> list[tuple[int, int, int, int]]:
     return sorted((r.direction_id, r.d_temperature, r.d_humidity, r.d_pressure) for r in rows)
 
 
-def projection(d: tuple[int, int, int, int]) -> Column:
-    """Exact decimal projection of a point on an integer direction."""
+def projection_cents(d: tuple[int, int, int, int]) -> Column:
+    """Exact projection of a point on an integer direction, in hundredths, as a long.
+
+    The three measurements have two decimal places, so each is a whole number of hundredths; with 32-bit
+    direction components the sum stays far inside 64 bits.  Long arithmetic keeps the aggregates in
+    generated code, where wide decimals would fall back to arbitrary-precision objects.
+    """
     _, a, b, c = d
-    return (F.lit(a) * F.col("temperature_c") + F.lit(b) * F.col("humidity_pct") + F.lit(c) * F.col("pressure_hpa"))
+    return (F.lit(a).cast("long") * _hundredths("temperature_c") + F.lit(b).cast("long") * _hundredths("humidity_pct")
+            + F.lit(c).cast("long") * _hundredths("pressure_hpa"))
+
 
+def _hundredths(name: str) -> Column:
+    return (F.col(name) * F.lit(100)).cast("long")
 
-def _packed(proj: Column, reading_id: Column, lowest_id_first: bool) -> Column:
-    """An ordering key: projection first, then the lowest reading id among equal projections."""
-    cents = (proj * F.lit(100)).cast("decimal(20,0)")
-    e19 = F.lit(E19).cast("decimal(38,0)")
-    rid = reading_id.cast("decimal(38,0)")
-    return cents * e19 + (e19 - F.lit(1) - rid if lowest_id_first else rid)
+
+def _from_hundredths(cents: Column, dtype: str) -> Column:
+    """A whole number of hundredths as an exact decimal of type ``dtype``."""
+    return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(dtype)
 
 
 def directional_width(points: DataFrame, directions: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Per group and direction: points, width and the readings at the largest and smallest projection."""
+    """Per group and direction: points, width and the readings at the largest and smallest projection.
+
+    The extreme readings come from the maximum of (projection, -reading_id) and the minimum of
+    (projection, reading_id), so equal projections go to the lowest reading id without a second pass.
+    """
     aggs = [F.count(F.lit(1)).alias("points")]
     for d in directions:
-        i, proj = d[0], projection(d)
+        i, proj = d[0], projection_cents(d)
         aggs += [
-            F.max(proj).alias(f"_max_{i}"), F.min(proj).alias(f"_min_{i}"),
-            F.max_by("reading_id", _packed(proj, F.col("reading_id"), True)).alias(f"_argmax_{i}"),
-            F.min_by("reading_id", _packed(proj, F.col("reading_id"), False)).alias(f"_argmin_{i}"),
+            F.max(F.struct(proj.alias("v"), (-F.col("reading_id")).alias("r"))).alias(f"_hi_{i}"),
+            F.min(F.struct(proj.alias("v"), F.col("reading_id").alias("r"))).alias(f"_lo_{i}"),
         ]
     wide = points.groupBy(*GROUP).agg(*aggs)
     per_dir = F.array(*[F.struct(
         F.lit(d[0]).cast("long").alias("direction_id"),
-        (F.col(f"_max_{d[0]}") - F.col(f"_min_{d[0]}")).cast("decimal(12,2)").alias("width"),
-        F.col(f"_argmax_{d[0]}").alias("max_reading_id"),
-        F.col(f"_argmin_{d[0]}").alias("min_reading_id"),
+        _from_hundredths(F.col(f"_hi_{d[0]}.v") - F.col(f"_lo_{d[0]}.v"), "decimal(12,2)").alias("width"),
+        (-F.col(f"_hi_{d[0]}.r")).alias("max_reading_id"),
+        F.col(f"_lo_{d[0]}.r").alias("min_reading_id"),
     ) for d in directions])
     return wide.select(*GROUP, "points", F.inline(per_dir)).select(
         *GROUP, "direction_id", "points", "width", "max_reading_id", "min_reading_id")
@@ -99,14 +108,14 @@ def kernel_audit(points: DataFrame, directions: list[tuple[int, int, int, int]],
     aggs = [F.count(F.lit(1)).alias("points"), F.count_if(in_k).alias("kernel_points"),
             F.max("epsilon_bound").alias("max_epsilon")]
     for d in directions:
-        i, proj = d[0], projection(d)
+        i, proj = d[0], projection_cents(d)
         aggs += [F.max(proj).alias(f"_a{i}"), F.min(proj).alias(f"_b{i}"),
                  F.max(F.when(in_k, proj)).alias(f"_ka{i}"), F.min(F.when(in_k, proj)).alias(f"_kb{i}")]
     wide = points.groupBy(*GROUP).agg(*aggs)
 
     def loss(i: int) -> Column:
-        full = F.col(f"_a{i}") - F.col(f"_b{i}")
-        kern = F.col(f"_ka{i}") - F.col(f"_kb{i}")
+        full = _from_hundredths(F.col(f"_a{i}") - F.col(f"_b{i}"), "decimal(20,2)")
+        kern = _from_hundredths(F.col(f"_ka{i}") - F.col(f"_kb{i}"), "decimal(20,2)")
         return (F.when(full == 0, F.lit(0.0)).when(F.col(f"_ka{i}").isNull(), F.lit(1.0))
                 .otherwise(F.lit(1.0) - (kern / full).cast("double")))
 
