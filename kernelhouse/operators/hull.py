@@ -13,12 +13,16 @@ coplanar points) fall into the 0-, 1- or 2-dimensional cases.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
 
 import numpy as np
 
 _TOL = 1e-9
 _CHUNK = 65_536
+# Up to this many points a hull is found by testing all triples (about 20,000 planes at most).
+_SMALL_HULL = 50
 
 
 def whiten(points: np.ndarray) -> np.ndarray:
@@ -75,6 +79,29 @@ def _cross(u, v) -> np.ndarray:
     return np.array((u[1] * v[2] - u[2] * v[1], u[2] * v[0] - u[0] * v[2], u[0] * v[1] - u[1] * v[0]))
 
 
+@functools.lru_cache(maxsize=_SMALL_HULL + 1)
+def _triples(m: int) -> np.ndarray:
+    return np.array(list(itertools.combinations(range(m), 3))).T
+
+
+def _supporting_planes(pts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Facets of the hull of a few non-flat 3-D points, by testing every triple's plane at once.
+
+    A triple spans a facet when all points lie on one side of its plane; that side gives the outward normal.
+    Facets with more than three points appear once per triple, which leaves the hull unchanged.
+    """
+    i, j, k = _triples(len(pts))
+    n = np.cross(pts[j] - pts[i], pts[k] - pts[i])
+    length = np.linalg.norm(n, axis=1)
+    ok = length > _TOL
+    n, i = n[ok] / length[ok, None], i[ok]
+    off = np.einsum("ij,ij->i", n, pts[i])
+    side = pts @ n.T - off
+    upper = ~(side > _TOL).any(axis=0)
+    lower = ~(side < -_TOL).any(axis=0)
+    return np.concatenate([n[upper], -n[lower]]), np.concatenate([off[upper], -off[lower]])
+
+
 def _hull3d(pts: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
     """Outward unit normals and offsets of the facets of a 3-D hull (incremental); None if flat."""
     m = len(pts)
@@ -93,6 +120,8 @@ def _hull3d(pts: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
     i3 = int(np.argmax(np.abs(rel @ normal)))
     if abs(rel[i3] @ normal) / np.linalg.norm(normal) <= _TOL:
         return None
+    if m <= _SMALL_HULL:
+        return _supporting_planes(pts)
     inside = pts[[i0, i1, i2, i3]].mean(axis=0)
 
     def face(a, b, c):

@@ -113,3 +113,25 @@ def test_widths_and_audit_against_brute_force(spark):
     audit = kernel.kernel_audit(df, dirs).collect()[0]
     assert (audit.points, audit.kernel_points, audit.worst_loss, audit.worst_direction_id) == (4, 2, 0.5, 1)
     assert audit.within_bound is False
+
+
+def test_small_and_incremental_hulls_bound_the_same_solid():
+    from kernelhouse.operators import hull
+
+    rng = np.random.default_rng(5)
+    for m in (4, 9, 30, 50):
+        pts = rng.normal(size=(m, 3))
+        small = hull._supporting_planes(pts)
+        limit = hull._SMALL_HULL
+        try:
+            hull._SMALL_HULL = 0
+            full = hull._hull3d(pts)
+        finally:
+            hull._SMALL_HULL = limit
+        probes = rng.normal(size=(4000, 3)) * 1.2
+
+        def inside(facets):
+            normals, offsets = facets
+            return ((probes @ normals.T - offsets) <= 1e-9).all(axis=1)
+
+        assert (inside(small) == inside(full)).all()
