@@ -18,6 +18,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 
 _TOL = 1e-9
 _CHUNK = 65_536
@@ -217,3 +218,59 @@ def kernel_indices(points: np.ndarray, eps: float) -> np.ndarray:
         if not added:
             return np.array(chosen)
         chosen = sorted(set(chosen) | added)
+
+
+def group_reducer(eps: float, features: list[str], columns: list[str]):
+    """The function ``applyInPandas`` runs on each group: the group's kernel rows, in ``columns``.
+
+    Rows are ordered by ``reading_id`` first, so the choice does not depend on the order rows arrive in.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("reading_id", kind="stable").reset_index(drop=True)
+        idx = kernel_indices(pdf[features].to_numpy(dtype=float), eps)
+        return pdf.iloc[idx][columns]
+    return run
+
+
+def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
+    """Positions where a new group begins in rows sorted by ``keys``."""
+    change = np.zeros(len(pdf), dtype=bool)
+    if len(pdf):
+        change[0] = True
+    for key in keys:
+        v = pdf[key].to_numpy()
+        change[1:] |= v[1:] != v[:-1]
+    return np.flatnonzero(change)
+
+
+def sorted_group_reducer(eps: float, keys: list[str], features: list[str], columns: list[str]):
+    """The function ``mapInPandas`` runs on partitions sorted by ``keys``: the kernel rows of each group.
+
+    A group may continue into the next Arrow batch, so the rows of the last group of a batch are held back
+    until the keys change; a task holds at most one group plus one batch.
+    """
+    def kernels(pdf: pd.DataFrame) -> pd.DataFrame:
+        starts = _group_starts(pdf, keys)
+        ends = np.append(starts[1:], len(pdf))
+        feats = pdf[features].to_numpy(dtype=float)
+        ids = pdf["reading_id"].to_numpy()
+        picked = []
+        for start, end in zip(starts, ends):
+            order = np.argsort(ids[start:end], kind="stable") + start
+            picked.append(order[kernel_indices(feats[order], eps)])
+        return pdf.iloc[np.concatenate(picked)][columns]
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = int(_group_starts(pdf, keys)[-1])
+            carry = pdf.iloc[last:]
+            if last:
+                yield kernels(pdf.iloc[:last])
+        if carry is not None and len(carry):
+            yield kernels(carry)
+    return run

@@ -4,12 +4,12 @@ A reading's point is its (temperature, humidity, pressure).  Widths along the pr
 aggregates: each direction contributes a few columns to one grouped aggregate, so the fact is read once
 and never multiplied by the number of directions.
 
-Kernel selection runs per group in ``applyInPandas``.  A group larger than ``max_points`` is split into
-shards by a hash of ``reading_id``; each shard is reduced to a local kernel with budget eps/4, and the
-union of a group's local kernels is reduced again with eps/2.  The union step loses at most a factor
-(1 - eps/4) / (1 + eps/4) >= 1 - eps/2 of any width, and (1 - eps/2)^2 >= 1 - eps, so the result keeps
-the width bound for the whole group while no task ever holds more than ``max_points`` rows of one shard.
-Shards depend only on ids, so the result does not depend on how rows are partitioned.
+Kernel selection streams each task's partition, sorted by group, through NumPy geometry with
+``mapInPandas``.  A group larger than ``max_points`` is split into shards by a hash of ``reading_id``;
+each shard is reduced to a local kernel, shard kernels that are still too many for one task are split
+and reduced again, and each group's final union is reduced with eps/2 (see :func:`_merge_shards` for the
+error budget).  No task holds more than ``max_points`` rows of one group, and shards depend only on ids,
+so the result does not depend on how rows are partitioned.
 """
 
 from __future__ import annotations
@@ -24,17 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kernelhouse.operators import hull
-from kernelhouse.operators.hull import kernel_indices
 from kernelhouse.operators.joins import bounded_broadcast
 from kernelhouse.schema import FEATURES
+from kernelhouse.session import checkpoint_root
 
-# The per-group geometry travels to Python workers with the task, so executors need NumPy and pandas
-# but not this package.
+# The per-group geometry, including the pandas function run for each group, travels to Python workers
+# with the task by value, so executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(hull)
 
 GROUP = ("zone_id", "reading_date")
 MAX_DIRECTIONS = 1_000
 MAX_POINTS_PER_TASK = 100_000
+MAX_MERGE_LEVELS = 12
 
 
 def kernel_points(readings: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -137,31 +138,56 @@ _KERNEL_SCHEMA = T.StructType([
 ])
 
 
-def _reduce_group(eps: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("reading_id", kind="stable").reset_index(drop=True)
-        idx = kernel_indices(pdf[list(FEATURES)].to_numpy(dtype=float), eps)
-        return pdf.iloc[idx][list(_KERNEL_SCHEMA.fieldNames())]
-    return run
+def _reduce(rows: DataFrame, keys: list[str], eps: float, tasks: int) -> DataFrame:
+    """The kernel rows of each group of ``rows`` by ``keys``.
+
+    Rows are hash-partitioned on the keys and sorted by keys and reading id; each task streams its
+    partition through the geometry in Arrow batches, so Python is called per batch rather than per group.
+    Whole groups stay in one partition, so the result does not depend on the number of tasks.
+    """
+    reducer = hull.sorted_group_reducer(eps, keys, list(FEATURES), _KERNEL_SCHEMA.fieldNames())
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, "reading_id").mapInPandas(reducer, _KERNEL_SCHEMA)
+
+
+def _merge_shards(rows: DataFrame, eps: float, max_points: int, tasks: int) -> DataFrame:
+    """Kernels of groups too large for one task.
+
+    Each group is split into shards by a hash of the reading id and every shard is reduced to a kernel;
+    while the union of a group's shard kernels is still larger than ``max_points`` it is split and reduced
+    again; finally each group's union is reduced once more.  Level ``l`` uses ``e_l = eps / 2^(l+3)`` and
+    keeps at least ``(1 - e_l) / (1 + e_l) >= 1 - 2 e_l`` of every width of its input, so all levels keep
+    more than ``1 - eps/2``; the last reduction with ``eps/2`` keeps ``1 - eps/2``, and the product is at
+    least ``1 - eps``.  Every level's output is checkpointed, so the levels are not recomputed.
+    """
+    work = rows.withColumn("_shard", F.pmod(F.xxhash64("reading_id"), F.col("_shards"))).drop("_shards")
+    for level in range(MAX_MERGE_LEVELS):
+        work = _reduce(work, [*GROUP, "_shard"], eps / 2 ** (level + 3), tasks).checkpoint(eager=True)
+        counts = work.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"))
+        if (counts.agg(F.max("_n")).first()[0] or 0) <= max_points:
+            return _reduce(work, list(GROUP), eps / 2, tasks)
+        shards = counts.select(*GROUP, F.ceil(F.col("_n") / F.lit(max_points)).cast("long").alias("_shards"))
+        work = work.join(bounded_broadcast(shards, 1_000_000), list(GROUP)).withColumn(
+            "_shard", F.pmod(F.xxhash64("reading_id", F.lit(level + 1)), F.col("_shards"))).drop("_shards")
+    raise ValueError(f"shard kernels still exceed {max_points} points after {MAX_MERGE_LEVELS} levels")
 
 
 def _kernel_ids(points: DataFrame, eps: float, max_points: int, min_shards: int) -> DataFrame:
+    spark = points.sparkSession
+    checkpoint_root(spark)
     feats = points.select("reading_id", *GROUP, *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    # One row per group, fixed in the checkpoint folder: it decides the path each group takes and is
+    # attached by a broadcast, so the points are shuffled only once, by group (and shard).
     sizes = feats.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n")).select(
-        *GROUP, F.greatest(F.lit(min_shards), F.ceil(F.col("_n") / F.lit(max_points))).cast("long").alias("_shards"))
-    # One row per group: attached by a broadcast so that the points keep streaming and are shuffled only
-    # once, by group (and shard), right before selection.
-    sharded = feats.join(bounded_broadcast(sizes, 1_000_000), list(GROUP)).withColumn(
-        "_shard", F.when(F.col("_shards") > 1, F.pmod(F.xxhash64("reading_id"), F.col("_shards"))).otherwise(F.lit(0)))
-    # Selection is CPU-bound on little data, so the groups are spread over a fixed number of tasks (one
-    # per core, twice over) instead of letting adaptive execution pack them into a few small partitions.
-    tasks = 2 * points.sparkSession.sparkContext.defaultParallelism
-    single = sharded.where(F.col("_shards") == 1).drop("_shards", "_shard").repartition(tasks, *GROUP)
-    multi = sharded.where(F.col("_shards") > 1).drop("_shards").repartition(tasks, *GROUP, "_shard")
-    direct = single.groupBy(*GROUP).applyInPandas(_reduce_group(eps), _KERNEL_SCHEMA)
-    local = multi.groupBy(*GROUP, "_shard").applyInPandas(_reduce_group(eps / 4), _KERNEL_SCHEMA)
-    merged = local.repartition(tasks, *GROUP).groupBy(*GROUP).applyInPandas(_reduce_group(eps / 2), _KERNEL_SCHEMA)
-    return direct.unionByName(merged).select("reading_id", F.lit(True).alias("in_kernel"))
+        *GROUP, F.greatest(F.lit(min_shards), F.ceil(F.col("_n") / F.lit(max_points))).cast("long").alias("_shards"),
+    ).checkpoint(eager=True)
+    sharded = feats.join(bounded_broadcast(sizes, 1_000_000), list(GROUP))
+    # Selection is CPU-bound on little data, so groups are spread over at least two tasks per core rather
+    # than packed by adaptive execution into a few partitions.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    chosen = _reduce(sharded.where(F.col("_shards") == 1).drop("_shards"), list(GROUP), eps, tasks)
+    if sizes.where(F.col("_shards") > 1).limit(1).count():
+        chosen = chosen.unionByName(_merge_shards(sharded.where(F.col("_shards") > 1), eps, max_points, tasks))
+    return chosen.select("reading_id", F.lit(True).alias("in_kernel"))
 
 
 def select_kernel(points: DataFrame, eps: float = 0.05, eligible_only: bool = False,

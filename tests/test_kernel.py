@@ -135,3 +135,12 @@ def test_small_and_incremental_hulls_bound_the_same_solid():
             return ((probes @ normals.T - offsets) <= 1e-9).all(axis=1)
 
         assert (inside(small) == inside(full)).all()
+
+
+def test_shard_kernels_merge_over_several_levels(spark):
+    pts = _decimal_points(2000, 8)
+    out = kernel.select_kernel(_points_df(spark, pts), 0.05, max_points=150).collect()
+    chosen = np.array([r.reading_id - 1 for r in out if r.in_kernel])
+    assert len(out) == 2000
+    assert 1 <= len(chosen) <= 500
+    assert worst_loss(pts, chosen) <= 0.05 + 1e-9
