@@ -13,7 +13,6 @@ coplanar points) fall into the 0-, 1- or 2-dimensional cases.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import math
 
@@ -80,9 +79,15 @@ def _cross(u, v) -> np.ndarray:
     return np.array((u[1] * v[2] - u[2] * v[1], u[2] * v[0] - u[0] * v[2], u[0] * v[1] - u[1] * v[0]))
 
 
-@functools.lru_cache(maxsize=_SMALL_HULL + 1)
+# Index triples by point count, filled in each worker as hulls are built.  A plain dict (not a cache
+# decorator) so that the module can be shipped to workers by value.
+_TRIPLES: dict[int, np.ndarray] = {}
+
+
 def _triples(m: int) -> np.ndarray:
-    return np.array(list(itertools.combinations(range(m), 3))).T
+    if m not in _TRIPLES:
+        _TRIPLES[m] = np.array(list(itertools.combinations(range(m), 3))).T
+    return _TRIPLES[m]
 
 
 def _supporting_planes(pts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -144,3 +144,29 @@ def test_shard_kernels_merge_over_several_levels(spark):
     assert len(out) == 2000
     assert 1 <= len(chosen) <= 500
     assert worst_loss(pts, chosen) <= 0.05 + 1e-9
+
+
+def test_group_geometry_runs_where_the_package_is_not_installed(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from kernelhouse.operators import hull
+
+    reducer = hull.sorted_group_reducer(0.05, ["zone_id"], ["t", "h", "p"], ["reading_id", "zone_id"])
+    blob = cloudpickle.dumps(reducer)
+    script = (
+        "import sys, pickle, numpy as np, pandas as pd\n"
+        "f = pickle.loads(sys.stdin.buffer.read())\n"
+        "rng = np.random.default_rng(0)\n"
+        "pdf = pd.DataFrame({'reading_id': np.arange(60), 'zone_id': [1] * 30 + [2] * 30,\n"
+        "                    't': rng.normal(size=60), 'h': rng.normal(size=60), 'p': rng.normal(size=60)})\n"
+        "out = pd.concat(f(iter([pdf.iloc[:25], pdf.iloc[25:]])))\n"
+        "print(sorted(set(out.zone_id)))\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], input=blob, cwd=tmp_path, env=env, capture_output=True, timeout=120)
+    assert done.returncode == 0, done.stderr.decode()
+    assert done.stdout.decode().strip() == "[1, 2]"
