@@ -377,3 +377,8 @@ def bernoulli_sample_readings(spark: SparkSession, base: str) -> DataFrame:
 def stratified_sample_readings(spark: SparkSession, base: str) -> DataFrame:
     """Up to five random readings per zone and hour."""
     return monitoring.stratified_sample_readings(load_warehouse(spark, base))
+
+
+def hop_energy_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Readings, energy and mean energy per reading by zone and hop count."""
+    return monitoring.hop_energy_profile(load_warehouse(spark, base))

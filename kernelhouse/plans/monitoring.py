@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kernelhouse.functions.columns import dec, epoch_day, haversine_m, hour_bucket
+from kernelhouse.functions.columns import dec, epoch_day, exact_mean, exact_ratio_pct, haversine_m, hour_bucket
 from kernelhouse.operators.joins import NODE_DIMENSION_ROWS, bounded_broadcast
 from kernelhouse.operators.sampling import bernoulli_sample, stratified_sample
 from kernelhouse.plans.reports import node_day_energy
@@ -208,3 +208,25 @@ def stratified_sample_readings(wh: Warehouse, k: int = 5, seed: int = 7) -> Data
         _node_zone(wh), "node_id")
     s = stratified_sample(j, ["zone_id", "hour_bucket"], k, seed)
     return s.select("reading_id", "zone_id", "hour_bucket", "stratum_rows")
+
+
+def hop_energy_profile(wh: Warehouse) -> DataFrame:
+    """Per zone and hop count: readings, energy, mean energy per reading and the hop count's share of the
+    zone's readings, to show what relaying costs nodes far from the base station.
+
+    Readings without an energy value count as readings but not in the mean.  The fact is reduced by node and
+    hop count first, so the label join and the zone window see one row per node and hop count.
+    """
+    per_node = wh.readings.groupBy("node_id", "hop_count").agg(
+        _count().alias("_n"), F.sum("energy_consumed_nj").alias("_e"), F.count("energy_consumed_nj").alias("_en"))
+    zones = bounded_broadcast(wh.zones.select("zone_id", "zone_name"))
+    labels = bounded_broadcast(wh.nodes.select("node_id", "zone_id").join(zones, "zone_id"), NODE_DIMENSION_ROWS)
+    per_hop = per_node.join(labels, "node_id").groupBy("zone_id", "zone_name", "hop_count").agg(
+        F.sum("_n").alias("readings"), F.sum("_e").cast("decimal(20,4)").alias("total_energy_nj"),
+        F.sum("_en").alias("_en"))
+    zone_readings = F.sum("readings").over(Window.partitionBy("zone_id"))
+    return per_hop.select(
+        "zone_id", "zone_name", "hop_count", "readings", "total_energy_nj",
+        exact_mean(F.col("total_energy_nj"), F.col("_en"), 4).cast("decimal(14,4)").alias("avg_energy_per_reading_nj"),
+        exact_ratio_pct(F.col("readings"), zone_readings, 2).cast("decimal(5,2)").alias("zone_reading_share_pct"),
+    )

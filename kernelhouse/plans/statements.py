@@ -368,6 +368,18 @@ SELECT reading_id, row_number() OVER (ORDER BY reading_time, node_id, reading_id
 
 ROWS_PER_DAY_KEY = "SELECT date_key, count(*) AS rows FROM kernel_readings GROUP BY date_key"
 
+HOP_ENERGY_BY_ZONE = f"""
+WITH g AS (
+  SELECT n.zone_id, z.zone_name, r.hop_count, count(*) AS readings,
+         CAST(sum(r.energy_consumed_nj) AS DECIMAL(20,4)) AS total_energy_nj, count(r.energy_consumed_nj) AS en
+  FROM kernel_readings r JOIN sensor_nodes n ON r.node_id = n.node_id JOIN sensor_zones z ON n.zone_id = z.zone_id
+  GROUP BY n.zone_id, z.zone_name, r.hop_count)
+SELECT zone_id, zone_name, hop_count, readings, total_energy_nj,
+  {rdiv('total_energy_nj', 4, 'en', 4, 14)} AS avg_energy_per_reading_nj,
+  {rdiv('readings * 100', 0, 'sum(readings) OVER (PARTITION BY zone_id)', 2, 5)} AS zone_reading_share_pct
+FROM g
+"""
+
 CHECK_AND_MONITORING_STATEMENTS = {
     "check_required_values": REQUIRED_VALUES_PER_COLUMN,
     "check_primary_keys": PRIMARY_KEY_VIOLATIONS,
@@ -391,6 +403,7 @@ CHECK_AND_MONITORING_STATEMENTS = {
     "build_calendar": CALENDAR_OVER_READING_DAYS,
     "number_readings": READINGS_IN_TIME_ORDER,
     "write_fact_partitioned": ROWS_PER_DAY_KEY,
+    "hop_energy_profile": HOP_ENERGY_BY_ZONE,
 }
 
 
