@@ -75,20 +75,34 @@ def _from_hundredths(cents: Column, dtype: str) -> Column:
     return (cents.cast("decimal(20,0)") * F.lit(Decimal("0.01"))).cast(dtype)
 
 
+def _projected(points: DataFrame, directions: list[tuple[int, int, int, int]], *keep: str) -> DataFrame:
+    """The group keys, ``keep`` and one column ``_p<direction id>`` of projection hundredths per direction.
+
+    The measurements are turned into long hundredths once and each projection is named once, which keeps
+    the expressions small and planning fast with many directions; the optimizer folds both projections
+    into the scan stage.  Integer literals times longs stay longs, as in :func:`projection_cents`.
+    """
+    cents = points.select(*GROUP, *keep, *[_hundredths(c).alias(f"_{c}") for c in FEATURES])
+    return cents.select(*GROUP, *keep, *[
+        (F.lit(a) * F.col("_temperature_c") + F.lit(b) * F.col("_humidity_pct") + F.lit(c) * F.col("_pressure_hpa"))
+        .alias(f"_p{i}") for i, a, b, c in directions])
+
+
 def directional_width(points: DataFrame, directions: list[tuple[int, int, int, int]]) -> DataFrame:
     """Per group and direction: points, width and the readings at the largest and smallest projection.
 
     The extreme readings come from the maximum of (projection, -reading_id) and the minimum of
     (projection, reading_id), so equal projections go to the lowest reading id without a second pass.
     """
+    projected = _projected(points, directions, "reading_id")
     aggs = [F.count(F.lit(1)).alias("points")]
     for d in directions:
-        i, proj = d[0], projection_cents(d)
+        proj = F.col(f"_p{d[0]}")
         aggs += [
-            F.max(F.struct(proj.alias("v"), (-F.col("reading_id")).alias("r"))).alias(f"_hi_{i}"),
-            F.min(F.struct(proj.alias("v"), F.col("reading_id").alias("r"))).alias(f"_lo_{i}"),
+            F.max(F.struct(proj.alias("v"), (-F.col("reading_id")).alias("r"))).alias(f"_hi_{d[0]}"),
+            F.min(F.struct(proj.alias("v"), F.col("reading_id").alias("r"))).alias(f"_lo_{d[0]}"),
         ]
-    wide = points.groupBy(*GROUP).agg(*aggs)
+    wide = projected.groupBy(*GROUP).agg(*aggs)
     per_dir = F.array(*[F.struct(
         F.lit(d[0]).cast("long").alias("direction_id"),
         _from_hundredths(F.col(f"_hi_{d[0]}.v") - F.col(f"_lo_{d[0]}.v"), "decimal(12,2)").alias("width"),
@@ -105,14 +119,15 @@ def kernel_audit(points: DataFrame, directions: list[tuple[int, int, int, int]],
     Loss = 1 - kernel width / full width; 0 when the full width is 0, 1 when the kernel is empty.  Ties in
     the worst loss go to the lowest direction id.
     """
-    in_k = F.col(flag) == F.lit(True)
+    in_k = F.col("_in_k")
+    projected = _projected(points.withColumn("_in_k", F.col(flag) == F.lit(True)), directions, "_in_k", "epsilon_bound")
     aggs = [F.count(F.lit(1)).alias("points"), F.count_if(in_k).alias("kernel_points"),
             F.max("epsilon_bound").alias("max_epsilon")]
     for d in directions:
-        i, proj = d[0], projection_cents(d)
+        i, proj = d[0], F.col(f"_p{d[0]}")
         aggs += [F.max(proj).alias(f"_a{i}"), F.min(proj).alias(f"_b{i}"),
                  F.max(F.when(in_k, proj)).alias(f"_ka{i}"), F.min(F.when(in_k, proj)).alias(f"_kb{i}")]
-    wide = points.groupBy(*GROUP).agg(*aggs)
+    wide = projected.groupBy(*GROUP).agg(*aggs)
 
     def loss(i: int) -> Column:
         full = _from_hundredths(F.col(f"_a{i}") - F.col(f"_b{i}"), "decimal(20,2)")
