@@ -108,20 +108,17 @@ def accepted(conformed: DataFrame) -> DataFrame:
 def dedupe(conformed_accepted: DataFrame) -> DataFrame:
     """One row per node and reading time: the earliest arrival wins, then the lowest message id.
 
-    ``messages`` counts distinct message ids per pair.  The rows are hash-partitioned once on the pair;
-    both windows reuse that partitioning, and only the first row of each pair is kept.
+    ``messages`` counts distinct message ids per pair.  Two combining aggregates do the work: copies of a
+    message collapse first, then each pair keeps the least (arrival, message id, values) and counts its
+    messages.  Both combine map-side, so a pair with very many copies is reduced before any shuffle rather
+    than sorted whole in one task.
     """
-    from pyspark.sql import Window
-
     pair = ["node_id", "reading_time"]
-    by_arrival = Window.partitionBy(*pair).orderBy("received_at", "msg_id")
-    by_msg = Window.partitionBy(*pair).orderBy("msg_id")
-    ranked = conformed_accepted.select(
-        "*",
-        F.row_number().over(by_arrival).alias("_rn"),
-        F.dense_rank().over(by_msg).alias("_msg_rank"),
-    )
-    messages = F.max("_msg_rank").over(Window.partitionBy(*pair))
     cols = [c for c in READINGS.fieldNames() if c not in ("reading_id",)]
-    return (ranked.withColumn("messages", messages.cast("long")).where(F.col("_rn") == 1)
-            .select(*cols, "msg_id", "received_at", "messages"))
+    first = F.struct("received_at", "msg_id", *[c for c in cols if c not in pair])
+    per_msg = conformed_accepted.groupBy(*pair, "msg_id").agg(F.min(first).alias("_first"))
+    per_pair = per_msg.groupBy(*pair).agg(F.min("_first").alias("_first"), F.count(F.lit(1)).alias("messages"))
+    return per_pair.select(
+        *[F.col(c) if c in pair else F.col(f"_first.{c}").alias(c) for c in cols],
+        F.col("_first.msg_id").alias("msg_id"), F.col("_first.received_at").alias("received_at"), "messages",
+    )
