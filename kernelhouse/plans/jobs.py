@@ -382,3 +382,8 @@ def stratified_sample_readings(spark: SparkSession, base: str) -> DataFrame:
 def hop_energy_profile(spark: SparkSession, base: str) -> DataFrame:
     """Readings, energy and mean energy per reading by zone and hop count."""
     return monitoring.hop_energy_profile(load_warehouse(spark, base))
+
+
+def zone_day_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Zone-days whose mean temperature or humidity is more than three standard deviations from the zone's."""
+    return monitoring.zone_day_anomalies(load_warehouse(spark, base))

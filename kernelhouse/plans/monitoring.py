@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kernelhouse.functions.columns import dec, epoch_day, exact_mean, exact_ratio_pct, haversine_m, hour_bucket
@@ -230,3 +230,36 @@ def hop_energy_profile(wh: Warehouse) -> DataFrame:
         exact_mean(F.col("total_energy_nj"), F.col("_en"), 4).cast("decimal(14,4)").alias("avg_energy_per_reading_nj"),
         exact_ratio_pct(F.col("readings"), zone_readings, 2).cast("decimal(5,2)").alias("zone_reading_share_pct"),
     )
+
+
+def zone_day_anomalies(wh: Warehouse, limit: float = 3.0) -> DataFrame:
+    """Zone-days whose mean temperature or humidity lies more than ``limit`` sample standard deviations from
+    the zone's mean of daily means, with both z-scores (3 places) and the day's exact means (2 places).
+
+    Each measurement's mean skips only its own missing values; a z-score is NULL when the zone has fewer than
+    two days with that measurement or no spread.  The fact is reduced by node and day first; the zone window
+    then holds one row per zone-day.
+    """
+    day = F.col("reading_time").cast("date").alias("reading_date")
+    per_node = wh.readings.groupBy("node_id", day).agg(
+        _count().alias("_n"),
+        F.sum("temperature_c").alias("_ts"), F.count("temperature_c").alias("_tn"),
+        F.sum("humidity_pct").alias("_hs"), F.count("humidity_pct").alias("_hn"))
+    zones = bounded_broadcast(wh.zones.select("zone_id", "zone_name"))
+    labels = bounded_broadcast(wh.nodes.select("node_id", "zone_id").join(zones, "zone_id"), NODE_DIMENSION_ROWS)
+    daily = per_node.join(labels, "node_id").groupBy("zone_id", "zone_name", "reading_date").agg(
+        F.sum("_n").alias("readings"), F.sum("_ts").alias("_ts"), F.sum("_tn").alias("_tn"),
+        F.sum("_hs").alias("_hs"), F.sum("_hn").alias("_hn"))
+    zone = Window.partitionBy("zone_id")
+
+    def z_score(total: str, count: str) -> Column:
+        mean = F.col(total).cast("double") / F.nullif(F.col(count), F.lit(0)).cast("double")
+        spread = F.stddev_samp(mean).over(zone)
+        return F.round((mean - F.avg(mean).over(zone)) / F.nullif(spread, F.lit(0.0)), 3)
+
+    scored = daily.select(
+        "zone_id", "zone_name", "reading_date", "readings",
+        exact_mean(F.col("_ts"), F.col("_tn"), 2).cast("decimal(8,2)").alias("avg_temp_c"),
+        exact_mean(F.col("_hs"), F.col("_hn"), 2).cast("decimal(7,2)").alias("avg_humidity_pct"),
+        z_score("_ts", "_tn").alias("temp_z"), z_score("_hs", "_hn").alias("humidity_z"))
+    return scored.where((F.abs("temp_z") > F.lit(limit)) | (F.abs("humidity_z") > F.lit(limit)))

@@ -380,6 +380,23 @@ SELECT zone_id, zone_name, hop_count, readings, total_energy_nj,
 FROM g
 """
 
+ZONE_DAYS_BEYOND_THREE_SIGMA = f"""
+WITH d AS (
+  SELECT n.zone_id, z.zone_name, CAST(r.reading_time AS DATE) AS reading_date, count(*) AS readings,
+         sum(r.temperature_c) AS ts, count(r.temperature_c) AS tn, sum(r.humidity_pct) AS hs, count(r.humidity_pct) AS hn
+  FROM kernel_readings r JOIN sensor_nodes n ON r.node_id = n.node_id JOIN sensor_zones z ON n.zone_id = z.zone_id
+  GROUP BY n.zone_id, z.zone_name, CAST(r.reading_time AS DATE)),
+m AS (SELECT *, CAST(ts AS DOUBLE) / NULLIF(tn, 0) AS tm, CAST(hs AS DOUBLE) / NULLIF(hn, 0) AS hm FROM d),
+s AS (
+  SELECT zone_id, zone_name, reading_date, readings,
+    {rdiv('ts', 2, 'tn', 2, 8)} AS avg_temp_c,
+    {rdiv('hs', 2, 'hn', 2, 7)} AS avg_humidity_pct,
+    round((tm - avg(tm) OVER (PARTITION BY zone_id)) / NULLIF(stddev_samp(tm) OVER (PARTITION BY zone_id), 0), 3) AS temp_z,
+    round((hm - avg(hm) OVER (PARTITION BY zone_id)) / NULLIF(stddev_samp(hm) OVER (PARTITION BY zone_id), 0), 3) AS humidity_z
+  FROM m)
+SELECT * FROM s WHERE abs(temp_z) > 3 OR abs(humidity_z) > 3
+"""
+
 CHECK_AND_MONITORING_STATEMENTS = {
     "check_required_values": REQUIRED_VALUES_PER_COLUMN,
     "check_primary_keys": PRIMARY_KEY_VIOLATIONS,
@@ -404,6 +421,7 @@ CHECK_AND_MONITORING_STATEMENTS = {
     "number_readings": READINGS_IN_TIME_ORDER,
     "write_fact_partitioned": ROWS_PER_DAY_KEY,
     "hop_energy_profile": HOP_ENERGY_BY_ZONE,
+    "zone_day_anomalies": ZONE_DAYS_BEYOND_THREE_SIGMA,
 }
 
 
