@@ -81,3 +81,19 @@ def test_late_messages_strictly_after_six_hours(spark, nodes):
             msg(3, time="2026-05-01 12:00:00", received=dt.datetime(2026, 5, 29, 0, 0, 0, 999000))]
     out = sorted((r.msg_id, r.delay_seconds) for r in loading.late_messages(spark.createDataFrame(rows, FEED), nodes).collect())
     assert out == [(2, 21600), (3, 27 * 86400 + 12 * 3600)]
+
+
+def test_dedupe_of_a_hot_pair_matches_brute_force(spark, nodes):
+    # One node-time pair receives most of the traffic: 40 messages, each sent up to 5 times, spread over
+    # partitions, alongside a few quiet pairs.
+    rows = []
+    for m in range(1, 41):
+        arrival = T0 + dt.timedelta(seconds=(m * 37) % 11)
+        rows += [msg(m, t=f"{20 + m % 7}", received=arrival)] * (1 + m % 5)
+    rows += [msg(100 + k, time=f"2026-05-29 0{k}:00:00", received=T0) for k in range(1, 4)]
+    feed = spark.createDataFrame(rows, FEED).repartition(6)
+    out = {(r.reading_time.hour, r.msg_id, r.messages) for r in loading.fed_readings(feed, nodes).collect()}
+    hot = [r for r in rows if r[2] == "2026-05-29 00:00:00.000"]
+    first = min(hot, key=lambda r: (r[11], r[0]))
+    expected = {(0, first[0], len({r[0] for r in hot}))} | {(k, 100 + k, 1) for k in range(1, 4)}
+    assert out == expected
