@@ -21,7 +21,7 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` as a table written to the shared checkpoint folder: a lost executor costs no recomputation."""
     path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
