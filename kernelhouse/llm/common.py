@@ -6,6 +6,7 @@ import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from kernelhouse.session import checkpoint_root
 
@@ -25,6 +26,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_fields(df: DataFrame, **kinds: str) -> StructType:
+    """``df``'s schema with further fields; the DataFrame's own is left alone."""
+    return StructType([*df.schema.fields, *(StructField(name, DataType.fromDDL(kind)) for name, kind in kinds.items())])
+
+
 def as_bytes(column) -> list[bytes | None]:
     """An Arrow text column as UTF-8 bytes, without decoding it."""
     import pyarrow as pa

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelhouse.llm.common import as_bytes
+from kernelhouse.llm.common import as_bytes, with_fields
 
 SAMPLE_DOCS = 4000  # labelled documents that the model is fitted on, at most about this many
 
@@ -195,5 +195,5 @@ def score_quality(docs: DataFrame, model: dict) -> DataFrame:
             scores = pa.array(score(model, as_bytes(batch.column("text"))))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
 
-    schema = docs.schema.add("score", "double")
+    schema = with_fields(docs, score="double")
     return docs.mapInArrow(run, schema)

@@ -21,12 +21,12 @@ PASSES = 5            # rounds that close the gap left by rounding
 PREFERENCE_GRID = 100  # preferences are rounded to this fraction, which bounds the groups per source
 
 
-def _sized(docs: DataFrame, preference: str | None) -> DataFrame:
-    """Each document's words, rounding order and preference; a null text has no words."""
+def _sized(docs: DataFrame, preference: str | None, *carried) -> DataFrame:
+    """Each document's words and preference, beside ``carried`` columns; a null text has no words."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     liking = F.lit(1.0) if preference is None else F.least(F.lit(1.0), F.greatest(
         F.lit(1 / PREFERENCE_GRID), F.round(F.coalesce(F.col(preference), F.lit(1.0)) * PREFERENCE_GRID) / PREFERENCE_GRID))
-    return docs.select("doc_id", "source", words.alias("size"), liking.cast("double").alias("liking"))
+    return docs.select("doc_id", "source", words.alias("size"), liking.cast("double").alias("liking"), *carried)
 
 
 def _targets(sources: DataFrame, weights: tuple[int, ...]) -> DataFrame:
@@ -108,6 +108,19 @@ def _spend_fractions(docs: DataFrame, sources: DataFrame) -> DataFrame:
 _TAKEN = "exists(cuts, c -> size <= c.gap AND place < c.cut)"
 
 
+def _plan(sized: DataFrame, weights: tuple[int, ...]) -> tuple[DataFrame, DataFrame]:
+    """The per-source tables that settle how often each document is taken."""
+    sources = materialize(_tilts(sized, weights))
+    return sources, _spend_fractions(_rates(sized, sources), sources)
+
+
+def _copies(sized: DataFrame, sources: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``sized`` with its source's figures and ``copies``; needs no shuffle while the sources are few."""
+    extra = F.coalesce(F.expr(_TAKEN), F.lit(False)).cast("int")
+    return (_rates(sized, sources).join(bounded_broadcast(cuts), "source_no")
+            .withColumn("copies", (F.col("whole") + extra).cast("int")))
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, preference: str | None = None) -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies``.
 
@@ -118,18 +131,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, preference: str | N
     alone, so reruns agree; rows repeated in ``docs`` count and are taken alike.
     """
     sized = materialize(_sized(docs, preference))
-    sources = materialize(_tilts(sized, weights))
-    rated = _rates(sized, sources)
-    cuts = _spend_fractions(rated, sources)
-    extra = F.coalesce(F.expr(_TAKEN), F.lit(False)).cast("int")
-    return (rated.join(bounded_broadcast(cuts), "source_no")
-            .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + extra).alias("copies")))
+    return _copies(sized, *_plan(sized, weights)).select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """``docs`` with every row as often as the mix takes it, and its columns unchanged."""
-    copies = mix(docs, weights).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies_taken"))
-    times = F.explode(F.array_repeat(F.lit(1), F.col("copies_taken").cast("int")))
-    columns = [F.col(f"d.`{c}`") for c in docs.columns]
-    return (docs.alias("d").join(copies.withColumnRenamed("doc_id", "taken_id"), F.col("d.doc_id") == F.col("taken_id"))
-            .select(*columns, times.alias("copy_no")).select(*docs.columns))
+    plan = _plan(materialize(_sized(docs, None)), weights)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")
+    return (_copies(_sized(docs, None, whole), *plan)
+            .select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*"))

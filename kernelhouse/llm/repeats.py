@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelhouse.llm.common import as_bytes, materialize
+from kernelhouse.llm.common import as_bytes, materialize, with_fields
 
 GRAM = 10            # words of an anchor
 GROUP_RUNS = 1000    # runs of text in one tree; more are divided by longer prefixes
@@ -142,12 +142,12 @@ def _trees(length: int):
     return run
 
 
-def _cut(length: int):
+def _cut(length: int, names: list[str]):
     """Take the words covered by repeated suffix openings out of each text."""
     def run(batches):
         for batch in batches:
             texts, totals, removed = [], [], []
-            for text, starts in zip(as_bytes(batch.column("text")), batch.column("starts").to_pylist()):
+            for text, starts in zip(as_bytes(batch.column("text")), batch.column("starts of repeats").to_pylist()):
                 if not starts:
                     texts.append(text)
                     totals.append(len((text or b"").split()))
@@ -161,10 +161,9 @@ def _cut(length: int):
                 texts.append(b"".join(span for span, out in zip(spans, gone.tolist()) if not out))
                 totals.append(len(spans))
                 removed.append(int(gone.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.binary()).cast(pa.string()),
-                 pa.array(totals, pa.int64()), pa.array(removed, pa.int64())],
-                ["doc_id", "text", "n_words", "n_removed"])
+            new = {"text": pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch.schema.field("text").type),
+                   "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
+            yield pa.RecordBatch.from_arrays([new[n] if n in new else batch.column(n) for n in names], names)
     return run
 
 
@@ -195,12 +194,17 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` without passages of ``length`` or more words that a document with a smaller ``doc_id`` also holds.
 
     A word goes if any ``length`` consecutive words around it also occur in a smaller document as given; matching
-    is exact, and word boundaries are ASCII white space.  Returns ``doc_id``, ``text`` (white space between kept
-    words stays), ``n_words`` before and ``n_removed``.  Null texts stay null and count no words; repeats within
-    one document, under one ``doc_id`` or in a row without ``doc_id`` remove nothing.
+    is exact, and word boundaries are ASCII white space.  Returns all columns, with white space between kept words
+    as it was, and ``n_words`` before and ``n_removed``, which replace columns of these names.  Null texts stay null
+    and count no words; repeats within one document, under one ``doc_id`` or in a row without ``doc_id`` remove
+    nothing.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
-    starts = (repeated_openings(docs.where("doc_id IS NOT NULL"), length).distinct()
+    docs = docs.drop("n_words", "n_removed")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
+    starts = (repeated_openings(texts.where("doc_id IS NOT NULL"), length).distinct()
               .groupBy("doc_id", "version").agg(F.collect_list("at").alias("starts")))
-    return (docs.join(starts, ["doc_id", "version"], "left").select("doc_id", "text", "starts")
-            .mapInArrow(_cut(length), "doc_id long, text string, n_words long, n_removed long"))
+    schema = with_fields(docs, n_words="long", n_removed="long")
+    found = docs.alias("d").join(starts.alias("s"), (F.col("d.doc_id") == F.col("s.doc_id"))
+                                 & (F.xxhash64("d.text") == F.col("s.version")), "left")
+    return (found.select(*(F.col(f"d.`{c}`") for c in docs.columns), F.col("s.starts").alias("starts of repeats"))
+            .mapInArrow(_cut(length, schema.names), schema))
