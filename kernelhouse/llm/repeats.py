@@ -11,6 +11,7 @@ words; suffixes equal that far are one node, of which only the smallest document
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -52,21 +53,18 @@ def anchors(words: list[bytes], length: int):
 def _anchor_rows(length: int):
     def run(batches):
         for batch in batches:
-            ids, hashes = [], []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), as_bytes(batch.column("text"))):
-                found = np.unique(anchors((text or b"").split(), length)[0])
-                ids.append(np.full(len(found), doc, np.int64))
-                hashes.append(found)
-            if ids:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(ids)), pa.array(np.concatenate(hashes))], ["doc_id", "anchor"])
+            hashes = [np.unique(anchors(text.split(), length)[0]) for text in as_bytes(batch.column("text"))]
+            if hashes:
+                row = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("version").take(row),
+                                                  pa.array(np.concatenate(hashes))], ["doc_id", "version", "anchor"])
     return run
 
 
 def _runs(length: int):
     """Runs of text for the trees; a crowded anchor's suffixes come singly, named by a digest of their opening."""
     fields = [("anchor", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int64()), ("first", pa.int64()),
-              ("text", pa.binary()), ("opening", pa.binary())]
+              ("text", pa.binary()), ("opening", pa.binary()), ("starts", pa.list_(pa.int64()))]
 
     def run(batches):
         for batch in batches:
@@ -90,12 +88,14 @@ def _runs(length: int):
                         continue
                     if not crowded[key]:
                         for column, value in zip(rows, (key, doc, version, first, b" ".join(words[first:last + length]),
-                                                        None)):
+                                                        None, None)):
                             column.append(value)
                         continue
+                    starts = defaultdict(list)
                     for at in range(first, last + 1):
-                        opening = xxhash.xxh3_128_digest(b" ".join(words[at:at + length]))
-                        for column, value in zip(rows, (key, doc, version, at, None, opening)):
+                        starts[xxhash.xxh3_128_digest(b" ".join(words[at:at + length]))].append(at)
+                    for opening, places in starts.items():
+                        for column, value in zip(rows, (key, doc, version, first, None, opening, places)):
                             column.append(value)
                 if len(rows[0]) > 20_000:
                     yield flush()
@@ -106,6 +106,7 @@ def _runs(length: int):
 def _trees(length: int):
     """Per tree, the suffixes below a node at depth ``length`` that also has a leaf in a smaller document."""
     def repeated(group):
+        found = defaultdict(list)
         leaves = []
         for number, (_, _, _, text) in enumerate(group):
             words = text.split(b" ")
@@ -117,17 +118,20 @@ def _trees(length: int):
             if end < len(leaves) and leaves[end][0] == leaves[start][0]:
                 continue
             if end - start > 1:
-                node = [(*group[number][:2], group[number][2] + at) for _, number, at in leaves[start:end]]
-                least = min(leaf[0] for leaf in node)
-                yield from (leaf for leaf in node if leaf[0] > least)
+                least = min(group[number][0] for _, number, _ in leaves[start:end])
+                for _, number, at in leaves[start:end]:
+                    if group[number][0] > least:
+                        found[number].append(group[number][2] + at)
             start = end
+        return [(*group[number][:2], starts) for number, starts in found.items()]
 
     def run(batches):
         key, group = None, []
 
         def result(found):
-            columns = zip(*found) if found else ([], [], [])
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "version", "at"])
+            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 3, kinds)],
+                                              ["doc_id", "version", "starts"])
 
         for batch in batches:
             found = []
@@ -138,7 +142,7 @@ def _trees(length: int):
                     key, group = anchor, []
                 group.append(row)
             yield result(found)
-        yield result(list(repeated(group)))
+        yield result(repeated(group))
     return run
 
 
@@ -148,12 +152,15 @@ def _cut(length: int, names: list[str]):
         for batch in batches:
             texts, totals, removed = [], [], []
             for text, starts in zip(as_bytes(batch.column("text")), batch.column("starts of repeats").to_pylist()):
-                if not starts:
+                total = len((text or b"").split())
+                if not starts or total < length:
                     texts.append(text)
-                    totals.append(len((text or b"").split()))
+                    totals.append(total)
                     removed.append(0)
                     continue
                 spans = _SPAN.findall(text)
+                if starts[0] < 0:  # a copy of an earlier text
+                    starts = range(len(spans) - length + 1)
                 edge = np.zeros(len(spans) + 1, np.int64)
                 np.add.at(edge, starts, 1)
                 np.add.at(edge, np.array(starts) + length, -1)
@@ -168,26 +175,34 @@ def _cut(length: int, names: list[str]):
 
 
 def repeated_openings(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, version, at``: word positions whose next ``length`` words also start in a smaller document.
+    """``doc_id, version, starts``: word positions whose next ``length`` words also start in a smaller document.
 
-    ``docs`` has ``doc_id``, ``text`` and ``version``, which tells apart texts stored under one ``doc_id``.
+    ``docs`` has ``doc_id``, ``text`` and ``version``, which tells apart texts stored under one ``doc_id``.  A copy of
+    a smaller document's whole text has the single position -1 and takes no part in the trees: whatever it shares
+    with others, the smaller document shares too.
     """
     docs = docs.where("text IS NOT NULL")
-    found = materialize(docs.mapInArrow(_anchor_rows(length), "doc_id long, anchor long"))
+    digests = materialize(docs.select("doc_id", "version", F.md5("text").alias("digest")))
+    original = digests.groupBy("digest").agg(F.min("doc_id").alias("least"))
+    copies = materialize(digests.join(original, "digest").where("doc_id > least").select("doc_id", "version"))
+    found = materialize(docs.mapInArrow(_anchor_rows(length), "doc_id long, version long, anchor long")
+                        .join(copies, ["doc_id", "version"], "left_anti"))
     shared = (found.groupBy("anchor")
               .agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("n"))
               .where("lo < hi").select("anchor", (F.col("n") > GROUP_RUNS).alias("crowded")))
-    wanted = (found.join(shared, "anchor").groupBy("doc_id")
+    wanted = (found.join(shared, "anchor").groupBy("doc_id", "version")
               .agg(F.collect_list(F.struct("anchor", "crowded")).alias("w"))
-              .select("doc_id", F.col("w.anchor").alias("anchors"), F.col("w.crowded").alias("crowded")))
-    runs = materialize(docs.join(wanted, "doc_id").select("doc_id", "version", "text", "anchors", "crowded").mapInArrow(
-        _runs(length), "anchor long, doc_id long, version long, first long, text binary, opening binary"))
+              .select("doc_id", "version", F.col("w.anchor").alias("anchors"), F.col("w.crowded").alias("crowded")))
+    runs = materialize(docs.join(wanted, ["doc_id", "version"]).mapInArrow(
+        _runs(length), "anchor long, doc_id long, version long, first long, text binary, opening binary, "
+                       "starts array<long>"))
     small = (runs.where("opening IS NULL").select("anchor", "doc_id", "version", "first", "text")
              .repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_trees(length), "doc_id long, version long, at long"))
-    single = runs.where("opening IS NOT NULL").select("opening", "doc_id", "version", F.col("first").alias("at"))
-    least = single.groupBy("opening").agg(F.min("doc_id").alias("least"))
-    return small.union(single.join(least, "opening").where("doc_id > least").select("doc_id", "version", "at"))
+             .mapInArrow(_trees(length), "doc_id long, version long, starts array<long>"))
+    single = runs.where("opening IS NOT NULL").select("opening", "doc_id", "version", "starts")
+    least = single.groupBy("opening").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    crowded = single.join(least.drop("most"), "opening").where("doc_id > least").select("doc_id", "version", "starts")
+    return small.union(crowded).union(copies.withColumn("starts", F.array(F.lit(-1).cast("long"))))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -201,8 +216,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     docs = docs.drop("n_words", "n_removed")
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
-    starts = (repeated_openings(texts.where("doc_id IS NOT NULL"), length).distinct()
-              .groupBy("doc_id", "version").agg(F.collect_list("at").alias("starts")))
+    starts = (repeated_openings(texts.where("doc_id IS NOT NULL"), length)
+              .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts")))
     schema = with_fields(docs, n_words="long", n_removed="long")
     found = docs.alias("d").join(starts.alias("s"), (F.col("d.doc_id") == F.col("s.doc_id"))
                                  & (F.xxhash64("d.text") == F.col("s.version")), "left")
