@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelhouse.llm import chat, hmm, language, line_quality, mixing, packing, repeats, simhash
+from kernelhouse.llm import chat, hmm, language, line_quality, mixing, packing, prefix_forest, projection_forest, repeats, simhash
 from kernelhouse.llm.common import read
 
 QUALITY_THRESHOLD = 0.3  # documents scoring below it are bad
@@ -32,6 +32,17 @@ def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, base, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read(spark, base, "embeddings")
+    return prefix_forest.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def vector_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Links and group of every vector among those of cosine 0.9 or more."""
+    return projection_forest.near_duplicates(read(spark, base, "embeddings"), threshold=0.9)
+
+
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """Every document's tokens packed into sequences of 4096."""
     return packing.pack(read(spark, base, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=2)

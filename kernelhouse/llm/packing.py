@@ -22,6 +22,7 @@ from kernelhouse.llm.common import as_bytes, materialize
 OPEN_WINDOWS = 16
 MERGE_TASKS = 8          # remainders of so many tasks are merged in one
 CACHED_WORDS = 400_000   # word encodings kept by a task
+_CLOSING = b".,;:!?|$%&*#"  # signs after a word's last letter, encoded apart from it
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 _SCHEMA = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
                                                "offset")] + [("ids", pa.binary())])
@@ -30,24 +31,52 @@ _SCHEMA = pa.schema([(n, pa.int64()) for n in ("doc_id", "start", "length", "ids
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit bytes, encoding each distinct word once.
 
-    Valid for tokenizers that never join text across ASCII white space and give it no ids of its own.
+    Valid for tokenizers that ignore case and white space, never join text across it, cut letters from punctuation
+    and mark word ends with ``</w>``.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode words that consist of letters many at a time, all others by themselves."""
+        letters, others = [], []
+        for word in words:
+            text = word.decode()
+            (letters if text.isalpha() else others).append((word, text))
+        for at in range(0, len(letters), 1000):
+            part = letters[at:at + 1000]
+            ids = self._ids([" ".join(text for _, text in part)])[0]
+            cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            if len(cuts) != len(part):  # lower case turned a letter into several signs
+                others += part
+                continue
+            raw = ids.tobytes()
+            self.known.update((word, raw[a:b]) for (word, _), a, b in zip(part, [0, *cuts], cuts))
+        self.known.update((word, ids.tobytes()) for (word, _), ids in zip(others, self._ids([t for _, t in others])))
+
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         out = []
         for at in range(0, len(texts), 256):
-            split = [(text or b"").split() for text in texts[at:at + 256]]
+            # Special tokens in a text count only as they are written, so such texts keep their case.
+            split = [(text if b"<|" in text else text.lower()).split() for text in (t or b"" for t in texts[at:at + 256])]
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            new = list({word for words in split for word in words} - self.known.keys())
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-            out += [b"".join(map(self.known.__getitem__, words)) for words in split]
+            cores = {}
+            for word in {word for words in split for word in words} - self.known.keys():
+                core = word.rstrip(_CLOSING)
+                cores[word] = (core, word[len(core):]) if core[-1:].isalnum() else (word, b"")
+            self._learn(list({part for parts in cores.values() for part in parts if part} - self.known.keys()))
+            known = self.known
+            known.update([(word, known[core] + known[rest]) for word, (core, rest) in cores.items() if rest])
+            out += [b"".join(map(known.__getitem__, words)) for words in split]
         return out
 
 

@@ -16,7 +16,7 @@ def test_pieces_restore_documents(spark):
     tokenizer = Tokenizer.from_file(file)
     rng = random.Random(2)
     # Made-up texts with special tokens, odd white space and combining marks.
-    odd = ["It's", "DON'T", "é", "éx", "́y", "a b", "\x1f", "x<|endoftext|>y", "12345", "?!…", "İΣ", "日本"]
+    odd = ["It's", "DON'T", "é", "éx", "́y", "a b", "\x1f", "x<|endoftext|>y", "12345", "?!…", "İΣ", "日本", "Word,", "word.", "WORD!?", "x-,", "\"é.", "<|ENDOFTEXT|>,", "ǅ", "K", "ﬁn", "1."]
     texts = [None, "", " \t", "one"] + [rng.choice([" ", "\n", "\x0b"]).join(rng.choices(odd, k=k)) for k in
                                        [rng.randrange(1, 90) for _ in range(120)] + [900]]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, start int")
