@@ -52,11 +52,10 @@ def primary_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_messages(feed: DataFrame) -> DataFrame:
     """Message ids on more than one feed row, and whether all their copies agree (NULL equals NULL).
 
-    The feed is hash-partitioned once by ``msg_id``; both the whole-row grouping and the per-message
-    grouping then run inside those partitions without another shuffle.
+    Equal rows are counted where they lie before any moves, so a message logged very often stays one row.
     """
     cols = feed.columns
-    variants = feed.repartition("msg_id").groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    variants = feed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     per_msg = variants.groupBy("msg_id").agg(F.sum("_c").alias("copies"), F.count(F.lit(1)).alias("_variants"))
     return per_msg.where(F.col("copies") > 1).select("msg_id", "copies", (F.col("_variants") == 1).alias("identical"))
 
@@ -69,8 +68,9 @@ def node_codes(nodes: DataFrame) -> DataFrame:
 
 
 def fold_code(code: Column) -> Column:
-    """A node code with trailing spaces removed and letters lower-cased."""
-    return F.lower(F.rtrim(code))
+    """A node code with trailing spaces removed and every letter lower-cased by itself, whatever its neighbours."""
+    letters = F.split(F.rtrim(code), "")
+    return F.array_join(F.transform(letters, lambda c: F.substring(F.lower(c), 1, 1)), "")
 
 
 def node_codes_folded(nodes: DataFrame) -> DataFrame:
@@ -112,10 +112,11 @@ def reading_uniqueness(readings: DataFrame) -> DataFrame:
     repeated = (readings.groupBy(*pairs).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n"))
     others = [c for c in readings.columns if c not in ("reading_id", *pairs)]
     rows = readings.join(repeated, pairs, "left_semi")
+    values = F.struct(*others)
     return rows.groupBy(*pairs).agg(
         F.count(F.lit(1)).alias("copies"),
         F.sort_array(F.collect_list("reading_id")).alias("reading_ids"),
-        (F.size(F.collect_set(F.struct(*others))) > 1).alias("conflicting"),
+        (~F.min(values).eqNullSafe(F.max(values))).alias("conflicting"),
     )
 
 
@@ -171,7 +172,14 @@ def text_lengths(zones: DataFrame, nodes: DataFrame) -> DataFrame:
 def zone_types(zones: DataFrame) -> DataFrame:
     """Zones whose type is not a known type spelled exactly, with the known type it most likely means."""
     known = F.array(*[F.lit(t) for t in KNOWN_ZONE_TYPES])
-    norm = F.lower(F.trim(F.regexp_replace(F.col("zone_type"), "-", " ")))
+    norm = F.lower(F.regexp_replace(F.trim("zone_type"), "-", " "))
     suggestion = F.try_element_at(F.filter(known, lambda k: F.lower(k) == norm), F.lit(1))
     return (zones.where(F.col("zone_type").isNull() | ~F.array_contains(known, F.col("zone_type")))
             .select("zone_id", "zone_type", suggestion.alias("suggested")))
+
+
+def calendar_dates(calendar: DataFrame) -> DataFrame:
+    """Dates held by more than one calendar row, with the day keys that hold them."""
+    dates = calendar.where("full_date IS NOT NULL").groupBy("full_date").agg(
+        F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("date_key")).alias("date_keys"))
+    return dates.where("copies > 1")

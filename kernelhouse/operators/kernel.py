@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from functools import reduce
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from kernelhouse.session import checkpoint_root
 cloudpickle.register_pickle_by_value(hull)
 
 GROUP = ("zone_id", "reading_date")
-MAX_DIRECTIONS = 1_000
+DIRECTIONS_AT_ONCE = 64  # directions computed in one pass over the points; more take further passes
 MAX_POINTS_PER_TASK = 100_000
 MAX_MERGE_LEVELS = 12
 
@@ -45,10 +47,8 @@ def kernel_points(readings: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def probe_directions(directions: DataFrame) -> list[tuple[int, int, int, int]]:
-    """The probe directions as (id, d_temperature, d_humidity, d_pressure); refuses more than a small bound."""
-    rows = directions.limit(MAX_DIRECTIONS + 1).collect()
-    if len(rows) > MAX_DIRECTIONS:
-        raise ValueError(f"more than {MAX_DIRECTIONS} probe directions")
+    """The probe directions as (id, d_temperature, d_humidity, d_pressure), in order of their ids."""
+    rows = directions.collect()
     return sorted((r.direction_id, r.d_temperature, r.d_humidity, r.d_pressure) for r in rows)
 
 
@@ -86,7 +86,16 @@ def _projected(points: DataFrame, directions: list[tuple[int, int, int, int]], *
         .alias(f"_p{i}") for i, a, b, c in directions])
 
 
+def _passes(directions: list[tuple[int, int, int, int]]) -> list[list[tuple[int, int, int, int]]]:
+    return [directions[i:i + DIRECTIONS_AT_ONCE] for i in range(0, len(directions), DIRECTIONS_AT_ONCE)] or [[]]
+
+
 def directional_width(points: DataFrame, directions: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Per group and direction: points, width and the readings at the largest and smallest projection."""
+    return reduce(DataFrame.unionByName, [_widths(points, part) for part in _passes(directions)])
+
+
+def _widths(points: DataFrame, directions: list[tuple[int, int, int, int]]) -> DataFrame:
     """Per group and direction: points, width and the readings at the largest and smallest projection.
 
     The extreme readings come from the maximum of (projection, -reading_id) and the minimum of
@@ -117,6 +126,19 @@ def kernel_audit(points: DataFrame, directions: list[tuple[int, int, int, int]],
     Loss = 1 - kernel width / full width; 0 when the full width is 0, 1 when the kernel is empty.  Ties in
     the worst loss go to the lowest direction id.
     """
+    parts = [_losses(points, part, flag) for part in _passes(directions)]
+    audited = parts[0]
+    if len(parts) > 1:
+        audited = reduce(DataFrame.unionByName, parts).groupBy(*GROUP, "points", "kernel_points", "max_epsilon").agg(
+            F.max("_w").alias("_w"), F.min("_kept").alias("_kept"))
+    return audited.select(
+        *GROUP, "points", "kernel_points",
+        F.col("_w.loss").alias("worst_loss"), (-F.col("_w.neg_id")).alias("worst_direction_id"),
+        F.col("max_epsilon").cast("decimal(7,5)"), F.col("_kept").alias("within_bound"))
+
+
+def _losses(points: DataFrame, directions: list[tuple[int, int, int, int]], flag: str) -> DataFrame:
+    """The worst loss over some directions, and whether all of them are within the bound."""
     in_k = F.col("_in_k")
     projected = _projected(points.withColumn("_in_k", F.col(flag) == F.lit(True)), directions, "_in_k", "epsilon_bound")
     aggs = [F.count(F.lit(1)).alias("points"), F.count_if(in_k).alias("kernel_points"),
@@ -133,14 +155,17 @@ def kernel_audit(points: DataFrame, directions: list[tuple[int, int, int, int]],
         return (F.when(full == 0, F.lit(0.0)).when(F.col(f"_ka{i}").isNull(), F.lit(1.0))
                 .otherwise(F.lit(1.0) - (kern / full).cast("double")))
 
-    worst = F.array_max(F.array(*[F.struct(loss(d[0]).alias("loss"), F.lit(-d[0]).cast("long").alias("neg_id"))
-                                  for d in directions]))
-    return wide.select(*GROUP, "points", "kernel_points", worst.alias("_w"), "max_epsilon").select(
-        *GROUP, "points", "kernel_points",
-        F.col("_w.loss").alias("worst_loss"), (-F.col("_w.neg_id")).alias("worst_direction_id"),
-        F.col("max_epsilon").cast("decimal(7,5)"),
-        (F.col("_w.loss") <= F.col("max_epsilon").cast("double")).alias("within_bound"),
-    )
+    def kept(i: int) -> Column:
+        """Whether the loss is within the bound, compared without a division."""
+        full = F.col(f"_a{i}") - F.col(f"_b{i}")
+        lost = full - F.coalesce(F.col(f"_ka{i}") - F.col(f"_kb{i}"), F.lit(0))
+        return lost.cast("decimal(20,0)") <= F.col("max_epsilon") * full.cast("decimal(20,0)")
+
+    losses = F.array(*[F.struct(loss(d[0]).alias("loss"), F.lit(-d[0]).cast("long").alias("neg_id"), kept(d[0]).alias("kept"))
+                       for d in directions])
+    return wide.select(*GROUP, "points", "kernel_points", "max_epsilon", losses.alias("_l")).select(
+        *GROUP, "points", "kernel_points", "max_epsilon", F.array_max("_l").alias("_w"),
+        F.forall("_l", lambda x: x.kept).alias("_kept"))
 
 
 _KERNEL_SCHEMA = T.StructType([

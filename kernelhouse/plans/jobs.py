@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kernelhouse.operators import checks, conform, kernel
 from kernelhouse.plans import loading, monitoring, reports
 from kernelhouse.session import new_work_dir
-from kernelhouse.sources.tables import load_warehouse, read_table
+from kernelhouse.sources.tables import load_warehouse, read_present, read_table
 
 
 def energy_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -33,6 +33,21 @@ def calendar_summary_month(spark: SparkSession, base: str) -> DataFrame:
     return reports.calendar_summary_month(load_warehouse(spark, base))
 
 
+def calendar_summary_year(spark: SparkSession, base: str) -> DataFrame:
+    """Energy audit measures per zone name and year."""
+    return reports.calendar_summary_year(load_warehouse(spark, base))
+
+
+def check_calendar_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar dates held by more than one row."""
+    return checks.calendar_dates(read_table(spark, base, "calendar_days"))
+
+
+def feed_arrival_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Percentiles of the feed's arrival delay per zone and reading day."""
+    return loading.arrival_delay(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"))
+
+
 def calendar_summary_week(spark: SparkSession, base: str) -> DataFrame:
     """Energy audit measures per zone name and ISO week."""
     return reports.calendar_summary_week(load_warehouse(spark, base))
@@ -253,7 +268,7 @@ def load_nodes(spark: SparkSession, base: str) -> DataFrame:
     """Load the node registry with defaults and quarantine; every row with its reason."""
     work = new_work_dir(spark, "nodes")
     return loading.load_registry(
-        loading.conform_nodes(read_table(spark, base, "sensor_nodes"), read_table(spark, base, "sensor_zones")),
+        loading.conform_nodes(read_present(spark, base, "sensor_nodes"), read_table(spark, base, "sensor_zones")),
         f"{work}/nodes", f"{work}/nodes_quarantine")
 
 

@@ -136,6 +136,20 @@ def late_messages(feed: DataFrame, nodes: DataFrame, hours: int = 6) -> DataFram
                                  delay.cast("long").alias("delay_seconds"))
 
 
+def arrival_delay(feed: DataFrame, nodes: DataFrame, shares: tuple[float, ...] = (0.5, 0.95, 0.99)) -> DataFrame:
+    """Percentiles of the seconds between reading time and first arrival, per zone and reading day.
+
+    They show how long the streaming jobs must wait for late readings.  Delays are negative for readings dated after
+    their arrival.
+    """
+    delay = (ntz_micros(F.col("received_at")) - ntz_micros(F.col("reading_time"))) / F.lit(1_000_000.0)
+    delays = (fed_readings(feed, nodes).join(bounded_broadcast(nodes.select("node_id", "zone_id"), 1_000_000), "node_id")
+              .select("zone_id", F.col("reading_time").cast("date").alias("reading_date"), delay.alias("delay")))
+    return delays.groupBy("zone_id", "reading_date").agg(
+        F.count(F.lit(1)).alias("readings"), *[F.percentile("delay", q).alias(f"p{round(100 * q)}_delay_s") for q in shares],
+        F.max("delay").alias("max_delay_s"))
+
+
 # ---------------------------------------------------------------- registries
 
 def conform_zones(zones: DataFrame) -> DataFrame:

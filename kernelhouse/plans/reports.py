@@ -96,6 +96,11 @@ def calendar_summary_month(wh: Warehouse) -> DataFrame:
     return out.orderBy("year", "month", "zone_name")
 
 
+def calendar_summary_year(wh: Warehouse) -> DataFrame:
+    """Energy audit measures per zone name and calendar year."""
+    return _energy_measures(_zone_day_partials(wh), ["zone_name", "year"]).orderBy("year", "zone_name")
+
+
 def calendar_summary_week(wh: Warehouse) -> DataFrame:
     """Energy audit measures per zone name and ISO week (Monday start; the week's Thursday owns it)."""
     labelled = _zone_day_partials(wh).select(
@@ -251,9 +256,10 @@ def battery_forecast(wh: Warehouse, nj_per_mah: int = NJ_PER_MAH, critical=20, w
     labels = node_zone_labels(wh.nodes, wh.zones, node_cols=("node_code", "battery_capacity_mah"), zone_cols=("zone_name",))
     j = latest.join(labels, "node_id")
     charge = F.col("battery_capacity_mah").cast("decimal(10,0)") * dec(nj_per_mah, 14, 0) * F.col("level")
-    rounds = F.round(
-        charge * F.col("e_n").cast("decimal(20,0)") / (dec(100, 3, 0) * F.nullif(F.col("e_sum"), dec(0, 1, 0))), 0
-    )
+    # Half away from zero in whole numbers: a quotient cut to some digits first could round twice.
+    j = j.withColumns({"_charge": charge * F.col("e_n").cast("decimal(12,0)"),
+                       "_energy": dec(100, 3, 0) * F.nullif(F.col("e_sum"), dec(0, 1, 0))})
+    rounds = F.expr("(2 * _charge + _energy) div (2 * _energy)")
     return (j.select(
         "node_id", "node_code", "zone_name",
         F.round("level", 1).cast("decimal(4,1)").alias("current_battery_pct"),

@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kernelhouse.schema import TABLES
 
@@ -30,6 +31,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].schema).parquet(table_path(base, name))
 
 
+def read_present(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one table with only those declared columns that its files have, so that absent ones can get defaults."""
+    stored = spark.read.parquet(table_path(base, name))
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].schema.fields if f.name in stored.columns])
+
+
 def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream of its Parquet files, with its declared schema.
 

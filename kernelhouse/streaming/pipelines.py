@@ -110,12 +110,17 @@ def threshold_alerts_stream(readings: DataFrame, nodes: DataFrame, zones: DataFr
 def feed_hourly_stream(feed: DataFrame, nodes: DataFrame, out: str, checkpoint: str, lateness: str = "2 hours",
                        trigger: dict | None = None):
     """Accepted feed readings counted per zone and reading hour, each hour closed ``lateness`` after the
-    newest reading time seen; readings arriving for a closed hour are dropped."""
+    newest reading time seen; readings arriving for a closed hour are dropped.
+
+    A reading sent again counts once.  One dated more than an hour after its arrival is left out: its clock is
+    wrong, and it would close hours that are still to come.
+    """
     ok = conform.accepted(conform.conform_feed(feed, nodes))
     nz = bounded_broadcast(nodes.select("node_id", "zone_id"), NODE_DIMENSION_ROWS)
     # Watermarks need a zoned timestamp; the wall-clock time is read in the session zone and turned back.
-    counted = (ok.join(nz, "node_id").withColumn("_event", F.col("reading_time").cast("timestamp"))
-               .withWatermark("_event", lateness)
+    plausible = F.col("reading_time") <= F.timestamp_add("HOUR", F.lit(1), F.col("received_at"))
+    counted = (ok.where(plausible).join(nz, "node_id").withColumn("_event", F.col("reading_time").cast("timestamp"))
+               .withWatermark("_event", lateness).dropDuplicates(["node_id", "_event"])
                .groupBy("zone_id", F.window("_event", "1 hour").alias("w"))
                .agg(F.count(F.lit(1)).alias("readings")))
     rows = counted.select("zone_id", F.col("w.start").cast("timestamp_ntz").alias("hour_start"),

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch under ``_batch=<batch_id>``, replacing what a previous attempt wrote."""
+    """Write one micro-batch under ``_batch=<batch_id>``, replacing what a previous attempt wrote.
+
+    The first batch also leaves an empty file that holds the columns, so that a log without rows can be read.
+    """
+    if batch_id == 0:
+        folder = "/".join([path, "_batch=-1", *(f"{c}=0" for c in partition_by)])
+        df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(folder)
     (df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("_batch", *partition_by).parquet(path))
