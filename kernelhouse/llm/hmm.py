@@ -109,29 +109,28 @@ def log_likelihoods(model: dict, symbols: np.ndarray, counts: np.ndarray) -> np.
 
 
 def expected_counts(model: dict, symbols: np.ndarray, counts: np.ndarray):
-    """Baum-Welch: expected starts, moves and, per place in ``symbols``, state probabilities."""
+    """Baum-Welch over the sequences laid end to end in ``symbols``: expected starts, moves and emissions by state."""
     first, active, _ = _lockstep(counts)
-    emit, move = model["emit"][symbols], model["move"]
+    # All first symbols, then all second ones, and so on: what one step reads and writes lies together.
+    symbols = symbols[np.concatenate([first[:n] + t for t, n in enumerate(active)])]
+    begins = np.cumsum(active) - active
+    move = model["move"]
+    emit = np.take(model["emit"].T, symbols, axis=1)
     forward, backward = np.empty_like(emit), np.ones_like(emit)
-    for t, n in enumerate(active):
-        at = first[:n] + t
-        value = (forward[at - 1] @ move if t else model["start"]) * emit[at]
-        forward[at] = value / value.sum(axis=1, keepdims=True)
+    for t, (at, n) in enumerate(zip(begins, active)):
+        here = slice(at, at + n)
+        ahead = move.T @ forward[:, begins[t - 1]:begins[t - 1] + n] if t else model["start"][:, None]
+        emit[:, here] /= (ahead * emit[:, here]).sum(axis=0)
+        forward[:, here] = ahead * emit[:, here]
     moves = np.zeros_like(move)
     for t in range(len(active) - 1, 0, -1):
-        at = first[:active[t]] + t
-        value = emit[at] * backward[at]
-        before = forward[at - 1]
-        moves += (before / ((before @ move) * value).sum(axis=1, keepdims=True)).T @ value
-        value = value @ move.T
-        backward[at - 1] = value / value.sum(axis=1, keepdims=True)
-    both = forward * backward
-    both /= both.sum(axis=1, keepdims=True)
-    return both[first].sum(axis=0), moves * move, both
-
-
-def _emissions(symbols: np.ndarray, both: np.ndarray) -> np.ndarray:
-    return np.stack([np.bincount(symbols, both[:, s], SYMBOLS) for s in range(both.shape[1])], axis=1)
+        here, before = (slice(begins[i], begins[i] + active[t]) for i in (t, t - 1))
+        value = emit[:, here] * backward[:, here]
+        moves += forward[:, before] @ value.T
+        backward[:, before] = move @ value
+    forward *= backward
+    emissions = np.stack([np.bincount(symbols, state, SYMBOLS) for state in forward], axis=1)
+    return forward[:, :active[0]].sum(axis=1), moves * move, emissions
 
 
 def _model(starts, moves, emissions, overall) -> dict:
@@ -170,8 +169,7 @@ def _first_states(texts: list[bytes], overall: np.ndarray) -> dict:
     model = _model(np.ones(STATES), np.eye(STATES) * 200.0,
                    overall[:, None] * len(symbols) * rng.uniform(0.5, 1.5, (SYMBOLS, STATES)), overall)
     for _ in range(25):
-        starts, moves, both = expected_counts(model, symbols, counts)
-        model = _model(starts, moves, _emissions(symbols, both), overall)
+        model = _model(*expected_counts(model, symbols, counts), overall)
     return model
 
 
@@ -185,8 +183,8 @@ def _train_round(symbols: DataFrame, model: dict, overall: np.ndarray) -> dict:
         for batch in batches:
             for texts in _blocks(batch.column("symbols")):
                 numbers, counts = _stretches(texts)
-                a, b, both = expected_counts(model, numbers, counts)
-                starts, moves, emissions = starts + a, moves + b, emissions + _emissions(numbers, both)
+                a, b, c = expected_counts(model, numbers, counts)
+                starts, moves, emissions = starts + a, moves + b, emissions + c
         # Rows past the symbols hold the moves and the starts.
         table = np.concatenate((emissions, moves, starts[None]))
         used = np.flatnonzero(table.any(axis=1))

@@ -26,6 +26,26 @@ def test_forward_recursion_sums_all_paths():
         assert value == pytest.approx(math.log10(total))
 
 
+def test_expected_counts_weigh_all_paths():
+    rng = np.random.default_rng(2)
+    model = {"start": rng.dirichlet(np.ones(2)), "move": rng.dirichlet(np.ones(2), 2), "emit": rng.dirichlet(np.ones(4), 2).T}
+    sequences = [[2], [0, 1, 3, 1], [1, 1], [3, 0, 0, 2]]
+    starts, moves, emissions = np.zeros(2), np.zeros((2, 2)), np.zeros((hmm.SYMBOLS, 2))
+    for sequence in sequences:
+        paths = list(itertools.product(range(2), repeat=len(sequence)))
+        weights = np.array([model["start"][p[0]] * math.prod(model["move"][a, b] for a, b in itertools.pairwise(p))
+                            * math.prod(model["emit"][q, s] for q, s in zip(sequence, p)) for p in paths])
+        for path, weight in zip(paths, weights / weights.sum()):
+            starts[path[0]] += weight
+            for a, b in itertools.pairwise(path):
+                moves[a, b] += weight
+            for symbol, state in zip(sequence, path):
+                emissions[symbol, state] += weight
+    got = hmm.expected_counts(model, np.concatenate(sequences), np.array([len(s) for s in sequences]))
+    for value, expected in zip(got, (starts, moves, emissions)):
+        assert value == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("frequent", [60_000, 30])
 def test_scores(spark, monkeypatch, frequent):
     monkeypatch.setattr(hmm, "FREQUENT", frequent)
