@@ -2,7 +2,8 @@
 
 These are the entry points a scheduler calls.  They open the tables with their declared schemas, run one
 plan, and return a lazy DataFrame; jobs that write tables do so under the session's shared checkpoint
-folder and return what they wrote.
+folder and return what they wrote.  Loads take the path of an existing fact partitioned by day as ``fact`` and then
+write only what changes in it; without one they leave the stored table alone and load into a partitioned copy.
 """
 
 from __future__ import annotations
@@ -190,11 +191,12 @@ def late_feed_messages(spark: SparkSession, base: str) -> DataFrame:
     return loading.late_messages(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"))
 
 
-def _working_fact(spark: SparkSession, base: str, label: str) -> tuple[str, str]:
-    """A new working folder holding a partitioned copy of the stored fact."""
+def _working_fact(spark: SparkSession, base: str, label: str, fact: str | None) -> tuple[str, str]:
+    """A new working folder, and the partitioned fact to load into: ``fact``, or a new copy of the stored one."""
     work = new_work_dir(spark, label)
-    fact = f"{work}/kernel_readings"
-    loading.write_fact_partitioned(read_table(spark, base, "kernel_readings"), fact)
+    if fact is None:
+        fact = f"{work}/kernel_readings"
+        loading.write_fact_partitioned(read_table(spark, base, "kernel_readings"), fact)
     return work, fact
 
 
@@ -204,22 +206,22 @@ def write_fact_partitioned(spark: SparkSession, base: str) -> DataFrame:
     return loading.write_fact_partitioned(read_table(spark, base, "kernel_readings"), fact)
 
 
-def load_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Append the feed's new readings to a partitioned copy of the fact; the appended rows."""
-    work, fact = _working_fact(spark, base, "load")
+def load_readings(spark: SparkSession, base: str, fact: str | None = None) -> DataFrame:
+    """Append the feed's new readings to the partitioned fact; the appended rows."""
+    work, fact = _working_fact(spark, base, "load", fact)
     return loading.load_readings(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"),
                                  fact, f"{work}/quarantine")
 
 
-def reload_readings(spark: SparkSession, base: str) -> DataFrame:
+def reload_readings(spark: SparkSession, base: str, fact: str | None = None) -> DataFrame:
     """Rewrite the fact with stored and fed readings renumbered from 1."""
-    _, fact = _working_fact(spark, base, "reload")
+    _, fact = _working_fact(spark, base, "reload", fact)
     return loading.reload_readings(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"), fact)
 
 
-def upsert_readings(spark: SparkSession, base: str) -> DataFrame:
+def upsert_readings(spark: SparkSession, base: str, fact: str | None = None) -> DataFrame:
     """Merge the feed into the fact; the whole merged table."""
-    _, fact = _working_fact(spark, base, "upsert")
+    _, fact = _working_fact(spark, base, "upsert", fact)
     return loading.upsert_readings(read_table(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"), fact)
 
 
@@ -232,9 +234,9 @@ REPORTS = {
 }
 
 
-def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, base: str, fact: str | None = None) -> DataFrame:
     """Load the feed, then rebuild and write the five report tables; rows written per report."""
-    work, fact = _working_fact(spark, base, "refresh")
+    work, fact = _working_fact(spark, base, "refresh", fact)
     wh = load_warehouse(spark, base)
     loading.load_readings(read_table(spark, base, "reading_feed"), wh.nodes, fact, f"{work}/quarantine")
     updated = wh.with_readings(loading.read_fact(spark, fact))
@@ -247,9 +249,9 @@ def refresh_warehouse(spark: SparkSession, base: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def incremental_energy_audit(spark: SparkSession, base: str) -> DataFrame:
+def incremental_energy_audit(spark: SparkSession, base: str, fact: str | None = None) -> DataFrame:
     """Load the feed and recompute only the energy-audit rows of the zone-days it touches."""
-    work, fact = _working_fact(spark, base, "incremental")
+    work, fact = _working_fact(spark, base, "incremental", fact)
     wh = load_warehouse(spark, base).with_readings(loading.read_fact(spark, fact))
     report_path = f"{work}/reports/energy_audit"
     reports.energy_audit(wh).write.mode("overwrite").parquet(report_path)

@@ -17,8 +17,10 @@ from kernelhouse.operators.checks import fold_code
 from kernelhouse.operators.joins import bounded_broadcast
 from kernelhouse.operators.sequence import assign_sequence
 from kernelhouse.schema import READING_COLUMNS, READING_VALUES, READINGS, TABLES
+from kernelhouse.session import checkpoint_root
 
 MAX_RECORDS_PER_FILE = 5_000_000
+PAIR = ["node_id", "reading_time"]
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -27,7 +29,8 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_fact(df: DataFrame, path: str, mode: str, overwrite_mode: str = "static") -> None:
-    (df.select(*READING_COLUMNS).write.mode(mode)
+    """Write by day.  Rows of a day are brought together first, large days in several parts, so files stay few."""
+    (df.select(*READING_COLUMNS).hint("rebalance", "date_key").write.mode(mode)
      .option("partitionOverwriteMode", overwrite_mode)
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("date_key").parquet(path))
@@ -54,17 +57,57 @@ def _largest_id(stored: DataFrame) -> int:
     return int(value or 0)
 
 
-def new_readings(feed: DataFrame, nodes: DataFrame, stored: DataFrame) -> DataFrame:
+def _fixed_feed(feed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """:func:`fed_readings`, written to the checkpoint folder because a load reads them several times."""
+    checkpoint_root(feed.sparkSession)
+    return fed_readings(feed, nodes).checkpoint(eager=True)
+
+
+def stored_matches(stored: DataFrame, fed: DataFrame) -> DataFrame:
+    """Stored readings whose node and time occur in ``fed``.
+
+    Only the feed's span of reading times is read from the fact.  The day key could narrow it further but may disagree
+    with the reading time.
+    """
+    span = fed.agg(F.min("reading_time").cast("string").alias("lo"), F.max("reading_time").cast("string").alias("hi")).first()
+    near = F.col("reading_time").between(F.lit(span.lo).cast("timestamp_ntz"), F.lit(span.hi).cast("timestamp_ntz"))
+    return stored.where(near).join(fed.select(*PAIR), PAIR, "left_semi")
+
+
+def number_absent(fed: DataFrame, stored: DataFrame) -> DataFrame:
     """Fed readings whose node and time are not stored yet, numbered after the largest stored id.
 
     The numbering is fixed (checkpointed) before anything is written, so it does not change when the
     stored table grows.
     """
-    pairs = stored.select("node_id", "reading_time").distinct()
-    fresh = fed_readings(feed, nodes).join(pairs, ["node_id", "reading_time"], "left_anti")
-    start = _largest_id(stored) + 1
-    numbered = assign_sequence(fresh, [F.col("reading_time"), F.col("node_id")], name="reading_id", start=start)
-    return numbered.select(*READING_COLUMNS)
+    fresh = fed.join(stored_matches(stored, fed).select(*PAIR), PAIR, "left_anti")
+    return assign_sequence(fresh, [F.col("reading_time"), F.col("node_id")], name="reading_id", start=_largest_id(stored) + 1)
+
+
+def new_readings(feed: DataFrame, nodes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The feed's readings that are not stored yet, with their new ids."""
+    return number_absent(_fixed_feed(feed, nodes), stored).select(*READING_COLUMNS)
+
+
+def append_once(rows: DataFrame, fact_path: str) -> None:
+    """Append numbered readings to the fact, except those whose id an interrupted earlier attempt has stored."""
+    first = rows.agg(F.min("reading_id")).first()[0]
+    if first is not None:
+        there = read_fact(rows.sparkSession, fact_path).where(F.col("reading_id") >= first).select("reading_id")
+        _write_fact(rows.join(there, "reading_id", "left_anti"), fact_path, "append")
+
+
+def replace_readings(rows: DataFrame, fact_path: str) -> None:
+    """Put ``rows`` in the place of the stored readings with their ids, rewriting only the days they lie in."""
+    if rows.isEmpty():
+        return
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    rows = rows.select(*READING_COLUMNS)
+    days = bounded_broadcast(rows.select("date_key").distinct())
+    others = (read_fact(spark, fact_path).join(days, "date_key", "left_semi")
+              .join(rows.select("reading_id"), "reading_id", "left_anti").select(*READING_COLUMNS))
+    _write_fact(others.unionByName(rows).checkpoint(eager=True), fact_path, "overwrite", overwrite_mode="dynamic")
 
 
 def load_readings(feed: DataFrame, nodes: DataFrame, fact_path: str, quarantine_path: str | None = None) -> DataFrame:
@@ -89,8 +132,8 @@ def reload_readings(feed: DataFrame, nodes: DataFrame, fact_path: str) -> DataFr
     """
     spark = feed.sparkSession
     stored = read_fact(spark, fact_path)
-    pairs = stored.select("node_id", "reading_time").distinct()
-    fresh = (fed_readings(feed, nodes).join(pairs, ["node_id", "reading_time"], "left_anti")
+    fed = _fixed_feed(feed, nodes)
+    fresh = (fed.join(stored_matches(stored, fed).select(*PAIR), PAIR, "left_anti")
              .select(*[c for c in READING_COLUMNS if c != "reading_id"]))
     both = (stored.withColumn("_fed", F.lit(0))
             .unionByName(fresh.withColumn("reading_id", F.lit(None).cast("long")).withColumn("_fed", F.lit(1))))
@@ -111,14 +154,13 @@ def upsert_readings(feed: DataFrame, nodes: DataFrame, fact_path: str) -> DataFr
     """
     spark = feed.sparkSession
     stored = read_fact(spark, fact_path)
-    fed = fed_readings(feed, nodes)
-    key = ["node_id", "reading_time"]
-    matched_days = stored.join(fed.select(*key), key, "left_semi").select("date_key")
-    inserted = new_readings(feed, nodes, stored)
-    touched = matched_days.unionByName(inserted.select("date_key")).distinct()
-    in_touched = stored.join(bounded_broadcast(touched, 100_000), "date_key", "left_semi")
-    f = fed.select(*key, *[F.col(c).alias(f"_f_{c}") for c in READING_VALUES], F.lit(True).alias("_hit"))
-    merged = in_touched.join(f, key, "left").select(
+    fed = _fixed_feed(feed, nodes)
+    inserted = number_absent(fed, stored).select(*READING_COLUMNS)
+    touched = (stored_matches(stored, fed).select("date_key").unionByName(inserted.select("date_key"))
+               .distinct().checkpoint(eager=True))
+    in_touched = stored.join(bounded_broadcast(touched), "date_key", "left_semi")
+    f = fed.select(*PAIR, *[F.col(c).alias(f"_f_{c}") for c in READING_VALUES], F.lit(True).alias("_hit"))
+    merged = in_touched.join(f, PAIR, "left").select(
         "reading_id", "node_id", "date_key", "reading_time",
         *[F.when(F.col("_hit"), F.col(f"_f_{c}")).otherwise(F.col(c)).alias(c) for c in READING_VALUES],
     )

@@ -4,7 +4,6 @@ everything available under a new working folder, and returns the resulting table
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kernelhouse.plans import loading
 from kernelhouse.session import new_work_dir
@@ -59,12 +58,13 @@ def stream_feed_hourly_watermark(spark: SparkSession, base: str) -> DataFrame:
     return appended_rows(spark, f"{work}/table")
 
 
-def stream_ingest_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Load the feed as a stream into a partitioned copy of the fact; the appended rows."""
+def stream_ingest_readings(spark: SparkSession, base: str, fact: str | None = None) -> DataFrame:
+    """Load the feed as a stream into the partitioned fact at ``fact``, or a new copy of the stored one; the added rows."""
     work = new_work_dir(spark, "stream-ingest")
-    fact = f"{work}/kernel_readings"
-    loading.write_fact_partitioned(read_table(spark, base, "kernel_readings"), fact)
+    if fact is None:
+        fact = f"{work}/kernel_readings"
+        loading.write_fact_partitioned(read_table(spark, base, "kernel_readings"), fact)
     q = pipelines.ingest_feed_stream(read_stream(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"),
-                                     fact, f"{work}/ingested", f"{work}/quarantine", f"{work}/checkpoint")
+                                     fact, f"{work}/arrivals", f"{work}/quarantine", f"{work}/checkpoint")
     run_available(q)
-    return appended_rows(spark, f"{work}/ingested").select(*loading.READING_COLUMNS).orderBy(F.col("reading_id"))
+    return current_rows(spark, f"{work}/arrivals", ["reading_id"]).select(*loading.READING_COLUMNS)

@@ -10,14 +10,16 @@ stop, which suits scheduled runs; pass another trigger for a continuously runnin
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kernelhouse.functions.columns import battery_status, exact_mean, hour_bucket, recency_id, recency_key, recency_time
 from kernelhouse.operators import conform
 from kernelhouse.operators.joins import NODE_DIMENSION_ROWS, bounded_broadcast
-from kernelhouse.operators.sequence import assign_sequence
-from kernelhouse.schema import READING_COLUMNS
+from kernelhouse.plans import loading
+from kernelhouse.schema import READING_COLUMNS, READINGS
+from kernelhouse.session import checkpoint_root
 from kernelhouse.streaming.sinks import change_log_writer, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -128,33 +130,50 @@ def feed_hourly_stream(feed: DataFrame, nodes: DataFrame, out: str, checkpoint:
     return _start(rows, checkpoint, "append", change_log_writer(out), trigger)
 
 
-def ingest_feed_stream(feed: DataFrame, nodes: DataFrame, base_fact: str, ingest_path: str, quarantine_path: str,
+ARRIVALS = T.StructType([*READINGS.fields, T.StructField("msg_id", T.LongType()),
+                         T.StructField("received_at", T.TimestampNTZType()), T.StructField("replaces", T.BooleanType()),
+                         T.StructField("_batch", T.LongType())])
+
+
+def ingest_feed_stream(feed: DataFrame, nodes: DataFrame, fact: str, arrivals: str, quarantine_path: str,
                        checkpoint: str, trigger: dict | None = None):
     """Load the raw feed continuously into the fact (insert if absent), quarantining refused messages.
 
-    Each micro-batch is conformed, reduced to one message per node and time (earliest arrival, then lowest
-    message id), and stripped of pairs already stored in the base fact or appended by earlier batches.  New
-    ids start above the largest stored or appended id.  Rows land in ``ingest_path`` partitioned by batch
-    and day; a replayed batch replaces its own partition, so no row is appended twice or lost.  The fact is
-    the base table plus the ingested rows.
+    Whatever the batches, the fact ends as one load of the whole feed would leave it: of the messages for one node and
+    time, the earliest arrival counts, then the lowest message id.  Each batch's new readings, and those that replace a
+    later arrival of an earlier batch under its id, are first written to the log ``arrivals`` and then put into the
+    fact.  A batch that is repeated after a stop takes its rows from the log and adds only what the fact lacks.
     """
     spark = feed.sparkSession
+    order = F.struct("received_at", "msg_id")
+
+    def decide(batch: DataFrame, log: DataFrame) -> DataFrame:
+        arrived = conform.dedupe(conform.accepted(conform.conform_feed(batch, nodes))).checkpoint(eager=True)
+        held = (log.join(arrived.select(*loading.PAIR), loading.PAIR, "left_semi").groupBy(*loading.PAIR)
+                .agg(F.min("reading_id").alias("reading_id"), F.min(order).alias("_held")))
+        fresh = loading.number_absent(arrived.join(held, loading.PAIR, "left_anti"), loading.read_fact(spark, fact))
+        earlier = arrived.join(held, loading.PAIR).where(order < F.col("_held"))
+        columns = [*READING_COLUMNS, "msg_id", "received_at"]
+        return (fresh.select(*columns, F.lit(False).alias("replaces"))
+                .unionByName(earlier.select(*columns, F.lit(True).alias("replaces"))))
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_root(spark)
         write_batch(conform.rejected_messages(batch, nodes), quarantine_path, batch_id)
-        stored = spark.read.parquet(base_fact).select("reading_id", "node_id", "reading_time")
-        if _exists(spark, ingest_path):
-            earlier = spark.read.parquet(ingest_path).where(F.col("_batch") < batch_id)
-            stored = stored.unionByName(earlier.select("reading_id", "node_id", "reading_time"))
-        fresh = (conform.dedupe(conform.accepted(conform.conform_feed(batch, nodes)))
-                 .join(stored.select("node_id", "reading_time").distinct(), ["node_id", "reading_time"], "left_anti"))
-        start = int(stored.agg(F.max("reading_id")).first()[0] or 0) + 1
-        numbered = assign_sequence(fresh, [F.col("reading_time"), F.col("node_id")], name="reading_id", start=start)
-        write_batch(numbered.select(*READING_COLUMNS), ingest_path, batch_id, ("date_key",))
+        if _arrivals(spark, arrivals).where(F.col("_batch") == batch_id).isEmpty():
+            write_batch(decide(batch, _arrivals(spark, arrivals)), arrivals, batch_id)
+        decided = _arrivals(spark, arrivals).where(F.col("_batch") == batch_id)
+        loading.append_once(decided.where("NOT replaces"), fact)
+        loading.replace_readings(decided.where("replaces"), fact)
 
     return _start(feed, checkpoint, "append", load, trigger)
 
 
+def _arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The log of ingested readings; empty before the first batch."""
+    return spark.read.schema(ARRIVALS).parquet(path) if _exists(spark, path) else spark.createDataFrame([], ARRIVALS)
+
+
 def _exists(spark, path: str) -> bool:
     try:
         spark.read.parquet(path).schema

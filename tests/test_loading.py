@@ -56,6 +56,20 @@ def test_load_appends_new_pairs_once(spark, fact, tmp_path):
     assert quarantined == [(5, "node_unknown"), (6, "time_invalid")]
 
 
+def test_loads_leave_other_days_files_alone(spark, fact):
+    wh, path = fact
+    later = wh.readings.withColumn("reading_id", F.col("reading_id") + 100).withColumn("date_key", F.lit(20260601)).withColumn(
+        "reading_time", F.col("reading_time") + F.expr("INTERVAL 31 DAYS"))
+    loading.write_fact_partitioned(wh.readings.unionByName(later), path)
+    def files():
+        return {f for f in spark.read.parquet(path).inputFiles() if "date_key=20260601" in f}
+    before = files()
+    loading.load_readings(_feed(spark), wh.nodes, path)
+    loading.upsert_readings(_feed(spark), wh.nodes, path)
+    assert before and files() == before
+    assert loading.read_fact(spark, path).count() == 42
+
+
 def test_reload_renumbers_and_is_repeatable(spark, fact):
     wh, path = fact
     first = sorted(map(tuple, loading.reload_readings(_feed(spark), wh.nodes, path).collect()))

@@ -86,10 +86,40 @@ def test_ingest_stream_matches_the_batch_load(spark, tmp_path):
     for _ in files:
         pass
     run_available(pipelines.ingest_feed_stream(_stream(spark, src, FEED), *args))
-    got = appended_rows(spark, str(tmp_path / "ingested"))
+    got = loading.read_fact(spark, fact).where("reading_id > 20")
     ids = [r.reading_id for r in got.collect()]
     assert len(ids) == len(set(ids)) and min(ids) > 20
     cols = [c for c in READINGS.fieldNames() if c != "reading_id"]
     expected = loading.new_readings(feed, wh.nodes, wh.readings).select(*cols)
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.collect()))
     assert appended_rows(spark, str(tmp_path / "quarantine")).count() == 1
+
+
+def test_ingest_stream_takes_the_earliest_arrival_whatever_the_batches(spark, tmp_path):
+    wh = seed_warehouse(spark)
+    fact, src = str(tmp_path / "fact"), str(tmp_path / "feed")
+    loading.write_fact_partitioned(wh.readings, fact)
+    t0 = dt.datetime(2026, 5, 1, 12, 0)
+    args = (wh.nodes, fact, str(tmp_path / "arrivals"), str(tmp_path / "quarantine"), str(tmp_path / "chk"))
+    # Raw radio messages made up for the test: three for one node and time, the latest arrival first.
+    rows = [(i, node, time, temperature, "50", "1000", True, "0.01", 1, "100", "90", t0 + dt.timedelta(minutes=after))
+            for i, node, time, temperature, after in [
+                (1, 2, "2026-05-01 10:00:00", "99", 9), (2, 3, "2026-05-02 10:00:00", "7", 5),
+                (3, 2, "2026-05-01 10:00:00", "20", 1), (4, 2, "2026-05-01 10:00:00", "55", 4),
+                (5, 1, "2026-05-01 08:00:00", "1", 0), (6, 3, "2026-05-02 10:00:00", "8", 6)]]
+    for row in rows:
+        spark.createDataFrame([row], FEED).coalesce(1).write.mode("append").parquet(src)
+        run_available(pipelines.ingest_feed_stream(_stream(spark, src, FEED), *args))
+    stored = {r.reading_id: r for r in loading.read_fact(spark, fact).collect()}
+    assert len(stored) == 22 and [stored[i].temperature_c for i in (21, 22)] == [D("20.00"), D("7.00")]
+    assert stored[1] == next(r for r in wh.readings.collect() if r.reading_id == 1)
+    log = current_rows(spark, args[2], ["reading_id"]).select(*READINGS.fieldNames()).collect()
+    assert {r.reading_id: r for r in log} == {i: stored[i] for i in (21, 22)}
+
+
+def test_appending_again_after_a_stop_adds_only_what_is_missing(spark, tmp_path):
+    wh = seed_warehouse(spark)
+    fact = str(tmp_path / "fact")
+    loading.write_fact_partitioned(wh.readings.where("reading_id <= 15"), fact)
+    loading.append_once(wh.readings.where("reading_id > 12"), fact)
+    assert sorted(r.reading_id for r in loading.read_fact(spark, fact).collect()) == list(range(1, 21))
