@@ -34,7 +34,7 @@ def whiten(points: np.ndarray) -> np.ndarray:
     if s.size == 0 or s[0] <= 0:
         return centred[:, :0]
     keep = s > s[0] * 1e-9
-    return centred @ vt[keep].T / s[keep]
+    return centred @ vt[keep].T / (s[keep] / math.sqrt(len(points)))
 
 
 def _start_directions(dim: int) -> np.ndarray:
@@ -225,18 +225,6 @@ def kernel_indices(points: np.ndarray, eps: float) -> np.ndarray:
         chosen = sorted(set(chosen) | added)
 
 
-def group_reducer(eps: float, features: list[str], columns: list[str]):
-    """The function ``applyInPandas`` runs on each group: the group's kernel rows, in ``columns``.
-
-    Rows are ordered by ``reading_id`` first, so the choice does not depend on the order rows arrive in.
-    """
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("reading_id", kind="stable").reset_index(drop=True)
-        idx = kernel_indices(pdf[features].to_numpy(dtype=float), eps)
-        return pdf.iloc[idx][columns]
-    return run
-
-
 def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
     """Positions where a new group begins in rows sorted by ``keys``."""
     change = np.zeros(len(pdf), dtype=bool)
@@ -248,19 +236,21 @@ def _group_starts(pdf: pd.DataFrame, keys: list[str]) -> np.ndarray:
     return np.flatnonzero(change)
 
 
-def sorted_group_reducer(eps: float, keys: list[str], features: list[str], columns: list[str]):
+def sorted_group_reducer(eps: float, keys: list[str], features: list[str], columns: list[str], whole: int = 0):
     """The function ``mapInPandas`` runs on partitions sorted by ``keys``: the kernel rows of each group.
 
     A group may continue into the next Arrow batch, so the rows of the last group of a batch are held back
-    until the keys change; a task holds at most one group plus one batch.
+    until the keys change; a task holds at most one group plus one batch.  Groups of up to ``whole`` rows are
+    kept as they are.
     """
     def kernels(pdf: pd.DataFrame) -> pd.DataFrame:
         starts = _group_starts(pdf, keys)
         ends = np.append(starts[1:], len(pdf))
         feats = pdf[features].to_numpy(dtype=float)
         ids = pdf["reading_id"].to_numpy()
-        picked = []
-        for start, end in zip(starts, ends):
+        sizes = ends - starts
+        picked = [np.flatnonzero(np.repeat(sizes <= whole, sizes))]
+        for start, end in zip(starts[sizes > whole], ends[sizes > whole]):
             order = np.argsort(ids[start:end], kind="stable") + start
             picked.append(order[kernel_indices(feats[order], eps)])
         return pdf.iloc[np.concatenate(picked)][columns]

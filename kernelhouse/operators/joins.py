@@ -27,8 +27,3 @@ def node_zone_labels(nodes: DataFrame, zones: DataFrame, node_cols=("node_code",
     """Nodes with their zone's attributes (inner join, as the reports require)."""
     z = bounded_broadcast(zones.select("zone_id", *zone_cols))
     return nodes.select("node_id", "zone_id", *node_cols).join(z, "zone_id")
-
-
-def attach_nodes(facts: DataFrame, nodes: DataFrame, cols=("zone_id",), how: str = "inner") -> DataFrame:
-    """Join per-reading or per-node rows to node attributes on ``node_id``."""
-    return facts.join(bounded_broadcast(nodes.select("node_id", *cols), NODE_DIMENSION_ROWS), "node_id", how)

@@ -5,11 +5,10 @@ aggregates: each direction contributes a few columns to one grouped aggregate, s
 and never multiplied by the number of directions.
 
 Kernel selection streams each task's partition, sorted by group, through NumPy geometry with
-``mapInPandas``.  A group larger than ``max_points`` is split into shards by a hash of ``reading_id``;
-each shard is reduced to a local kernel, shard kernels that are still too many for one task are split
-and reduced again, and each group's final union is reduced with eps/2 (see :func:`_merge_shards` for the
-error budget).  No task holds more than ``max_points`` rows of one group, and shards depend only on ids,
-so the result does not depend on how rows are partitioned.
+``mapInPandas``.  Every group goes through the same two steps, however large it is: it is dealt into ``SHARDS``
+parts by a hash of ``reading_id`` and each part is reduced to a local kernel; then the local kernels, whose
+number and size do not grow with the group, are reduced together.  Parts depend only on ids, so the result
+does not depend on how rows are partitioned.
 """
 
 from __future__ import annotations
@@ -34,8 +33,7 @@ cloudpickle.register_pickle_by_value(hull)
 
 GROUP = ("zone_id", "reading_date")
 DIRECTIONS_AT_ONCE = 64  # directions computed in one pass over the points; more take further passes
-MAX_POINTS_PER_TASK = 100_000
-MAX_MERGE_LEVELS = 12
+SHARDS = 1024  # parts in which every group is reduced first
 
 
 def kernel_points(readings: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -52,19 +50,12 @@ def probe_directions(directions: DataFrame) -> list[tuple[int, int, int, int]]:
     return sorted((r.direction_id, r.d_temperature, r.d_humidity, r.d_pressure) for r in rows)
 
 
-def projection_cents(d: tuple[int, int, int, int]) -> Column:
-    """Exact projection of a point on an integer direction, in hundredths, as a long.
+def _hundredths(name: str) -> Column:
+    """A measurement, which has two decimal places, as an exact whole number of hundredths.
 
-    The three measurements have two decimal places, so each is a whole number of hundredths; with 32-bit
-    direction components the sum stays far inside 64 bits.  Long arithmetic keeps the aggregates in
-    generated code, where wide decimals would fall back to arbitrary-precision objects.
+    Long arithmetic keeps the aggregates in generated code, where wide decimals would fall back to
+    arbitrary-precision objects.
     """
-    _, a, b, c = d
-    return (F.lit(a).cast("long") * _hundredths("temperature_c") + F.lit(b).cast("long") * _hundredths("humidity_pct")
-            + F.lit(c).cast("long") * _hundredths("pressure_hpa"))
-
-
-def _hundredths(name: str) -> Column:
     return (F.col(name) * F.lit(100)).cast("long")
 
 
@@ -78,7 +69,7 @@ def _projected(points: DataFrame, directions: list[tuple[int, int, int, int]], *
 
     The measurements are turned into long hundredths once and each projection is named once, which keeps
     the expressions small and planning fast with many directions; the optimizer folds both projections
-    into the scan stage.  Integer literals times longs stay longs, as in :func:`projection_cents`.
+    into the scan stage.  Integer literals times longs stay longs.
     """
     cents = points.select(*GROUP, *keep, *[_hundredths(c).alias(f"_{c}") for c in FEATURES])
     return cents.select(*GROUP, *keep, *[
@@ -176,89 +167,63 @@ _KERNEL_SCHEMA = T.StructType([
 ])
 
 
-def _reduce(rows: DataFrame, keys: list[str], eps: float, tasks: int) -> DataFrame:
-    """The kernel rows of each group of ``rows`` by ``keys``.
+def _reduce(rows: DataFrame, keys: list[str], eps: float, whole: int = 0) -> DataFrame:
+    """The kernel rows of each group of ``rows`` by ``keys``; groups of up to ``whole`` rows stay as they are.
 
     Rows are hash-partitioned on the keys and sorted by keys and reading id; each task streams its
     partition through the geometry in Arrow batches, so Python is called per batch rather than per group.
-    Whole groups stay in one partition, so the result does not depend on the number of tasks.
+    Selection is CPU-bound on little data, so groups are spread over at least two tasks per core.
     """
-    reducer = hull.sorted_group_reducer(eps, keys, list(FEATURES), _KERNEL_SCHEMA.fieldNames())
+    spark = rows.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    reducer = hull.sorted_group_reducer(eps, keys, list(FEATURES), _KERNEL_SCHEMA.fieldNames(), whole)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, "reading_id").mapInPandas(reducer, _KERNEL_SCHEMA)
 
 
-def _merge_shards(rows: DataFrame, eps: float, max_points: int, tasks: int) -> DataFrame:
-    """Kernels of groups too large for one task.
+def _kernels(points: DataFrame, epsilons: list[Decimal], shards: int) -> DataFrame:
+    """``epsilon, reading_id`` of every group's kernel for each error bound, fixed in the checkpoint folder.
 
-    Each group is split into shards by a hash of the reading id and every shard is reduced to a kernel;
-    while the union of a group's shard kernels is still larger than ``max_points`` it is split and reduced
-    again; finally each group's union is reduced once more.  Level ``l`` uses ``e_l = eps / 2^(l+3)`` and
-    keeps at least ``(1 - e_l) / (1 + e_l) >= 1 - 2 e_l`` of every width of its input, so all levels keep
-    more than ``1 - eps/2``; the last reduction with ``eps/2`` keeps ``1 - eps/2``, and the product is at
-    least ``1 - eps``.  Every level's output is checkpointed, so the levels are not recomputed.
+    Local kernels with error ``e`` keep at least ``(1 - e) / (1 + e) >= 1 - 2 e`` of every width.  With ``e`` a
+    quarter of the least bound and half of each bound left to its last step, a kernel keeps at least
+    ``(1 - epsilon / 2) ** 2 >= 1 - epsilon``.
     """
-    work = rows.withColumn("_shard", F.pmod(F.xxhash64("reading_id"), F.col("_shards"))).drop("_shards")
-    for level in range(MAX_MERGE_LEVELS):
-        work = _reduce(work, [*GROUP, "_shard"], eps / 2 ** (level + 3), tasks).checkpoint(eager=True)
-        counts = work.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"))
-        if (counts.agg(F.max("_n")).first()[0] or 0) <= max_points:
-            return _reduce(work, list(GROUP), eps / 2, tasks)
-        shards = counts.select(*GROUP, F.ceil(F.col("_n") / F.lit(max_points)).cast("long").alias("_shards"))
-        work = work.join(bounded_broadcast(shards, 1_000_000), list(GROUP)).withColumn(
-            "_shard", F.pmod(F.xxhash64("reading_id", F.lit(level + 1)), F.col("_shards"))).drop("_shards")
-    raise ValueError(f"shard kernels still exceed {max_points} points after {MAX_MERGE_LEVELS} levels")
-
-
-def _kernel_ids(points: DataFrame, eps: float, max_points: int, min_shards: int) -> DataFrame:
-    spark = points.sparkSession
-    checkpoint_root(spark)
-    feats = points.select("reading_id", *GROUP, *[F.col(c).cast("double").alias(c) for c in FEATURES])
-    # One row per group, fixed in the checkpoint folder: it decides the path each group takes and is
-    # attached by a broadcast, so the points are shuffled only once, by group (and shard).
-    sizes = feats.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n")).select(
-        *GROUP, F.greatest(F.lit(min_shards), F.ceil(F.col("_n") / F.lit(max_points))).cast("long").alias("_shards"),
-    ).checkpoint(eager=True)
-    sharded = feats.join(bounded_broadcast(sizes, 1_000_000), list(GROUP))
-    # Selection is CPU-bound on little data, so groups are spread over at least two tasks per core rather
-    # than packed by adaptive execution into a few partitions.
-    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    chosen = _reduce(sharded.where(F.col("_shards") == 1).drop("_shards"), list(GROUP), eps, tasks)
-    if sizes.where(F.col("_shards") > 1).limit(1).count():
-        chosen = chosen.unionByName(_merge_shards(sharded.where(F.col("_shards") > 1), eps, max_points, tasks))
-    return chosen.select("reading_id", F.lit(True).alias("in_kernel"))
-
-
-def select_kernel(points: DataFrame, eps: float = 0.05, eligible_only: bool = False,
-                  max_points: int = MAX_POINTS_PER_TASK, min_shards: int = 1) -> DataFrame:
+    checkpoint_root(points.sparkSession)
+    rows = points.select("reading_id", *GROUP, *[F.col(c).cast("double").alias(c) for c in FEATURES],
+                         F.pmod(F.xxhash64("reading_id"), F.lit(shards)).alias("_shard"))
+    local = _reduce(rows, [*GROUP, "_shard"], float(min(epsilons)) / 4, whole=4)
+    if len(epsilons) > 1:
+        local = local.checkpoint(eager=True)
+    chosen = [_reduce(local, list(GROUP), float(eps) / 2).select(F.lit(eps).cast("decimal(7,5)").alias("epsilon"), "reading_id")
+              for eps in epsilons]
+    return reduce(DataFrame.unionByName, chosen).distinct().checkpoint(eager=True)
+
+
+def select_kernel(points: DataFrame, eps: Decimal = Decimal("0.05"), eligible_only: bool = False, shards: int = SHARDS) -> DataFrame:
     """Every point with ``in_kernel``: whether it belongs to its group's epsilon-kernel.
 
     With ``eligible_only`` only points of nodes marked eligible may be chosen, and the width bound holds
-    against the group's eligible points.  ``min_shards > 1`` forces the sharded, merged path.
+    against the group's eligible points.
     """
     pool = points.where(F.col("is_kernel_capable") == F.lit(True)) if eligible_only else points
-    ids = _kernel_ids(pool, float(eps), max_points, min_shards)
-    return (points.select("reading_id", *GROUP).join(ids, "reading_id", "left")
+    chosen = _kernels(pool, [eps], shards).select("reading_id", F.lit(True).alias("in_kernel"))
+    return (points.select("reading_id", *GROUP).join(bounded_broadcast(chosen, 1_000_000), "reading_id", "left")
             .select("reading_id", *GROUP, F.coalesce("in_kernel", F.lit(False)).alias("in_kernel")))
 
 
 def kernel_tradeoff(points: DataFrame, epsilons=(Decimal("0.01"), Decimal("0.02"), Decimal("0.05"), Decimal("0.1")),
-                    max_points: int = MAX_POINTS_PER_TASK) -> DataFrame:
+                    shards: int = SHARDS) -> DataFrame:
     """For each error bound: groups, points, kernel size and the energy saved if only the kernel transmits."""
-    frames = []
-    energy = points.select("reading_id", *GROUP, "energy_consumed_nj")
-    for eps in epsilons:
-        chosen = select_kernel(points, float(eps), max_points=max_points).select("reading_id", "in_kernel")
-        per = energy.join(chosen, "reading_id").agg(
-            F.count_distinct(*GROUP).alias("groups"),
-            F.count(F.lit(1)).alias("points"),
-            F.count_if("in_kernel").alias("kernel_points"),
-            F.sum("energy_consumed_nj").cast("decimal(20,4)").alias("total_energy_nj"),
-            F.sum(F.when(F.col("in_kernel"), F.col("energy_consumed_nj"))).cast("decimal(20,4)").alias("kernel_energy_nj"),
-        )
-        frames.append(per.select(F.lit(eps).cast("decimal(7,5)").alias("epsilon"), "*"))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    total = points.agg(F.count_distinct(*GROUP).alias("groups"), F.count(F.lit(1)).alias("points"),
+                       F.sum("energy_consumed_nj").alias("energy")).first()
+    kept = (points.select("reading_id", "energy_consumed_nj")
+            .join(bounded_broadcast(_kernels(points, list(epsilons), shards), 1_000_000), "reading_id")
+            .groupBy("epsilon").agg(F.count(F.lit(1)).alias("kernel_points"),
+                                    F.sum("energy_consumed_nj").cast("decimal(20,4)").alias("kernel_energy_nj")))
+    bounds = points.sparkSession.createDataFrame([(eps,) for eps in epsilons], "epsilon decimal(7,5)")
+    out = bounds.join(kept, "epsilon", "left").select(
+        "epsilon", F.lit(total.groups).cast("long").alias("groups"), F.lit(total.points).cast("long").alias("points"),
+        F.coalesce("kernel_points", F.lit(0)).cast("long").alias("kernel_points"),
+        F.lit(total.energy).cast("decimal(20,4)").alias("total_energy_nj"), "kernel_energy_nj")
     return out.select(
         "epsilon", "groups", "points", "kernel_points",
         F.round(F.col("kernel_points") * F.lit(Decimal(100)) / F.nullif("points", F.lit(0)), 2).cast("decimal(6,2)").alias("kernel_share_pct"),

@@ -311,17 +311,17 @@ def kernel_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def select_kernel(spark: SparkSession, base: str) -> DataFrame:
     """An epsilon-kernel (eps 0.05) of every zone-day's points."""
-    return kernel.select_kernel(_points(spark, base), 0.05)
+    return kernel.select_kernel(_points(spark, base))
 
 
 def eligible_kernel_select(spark: SparkSession, base: str) -> DataFrame:
     """An epsilon-kernel of every zone-day's points chosen among eligible nodes only."""
-    return kernel.select_kernel(_points(spark, base), 0.05, eligible_only=True)
+    return kernel.select_kernel(_points(spark, base), eligible_only=True)
 
 
 def merge_kernels(spark: SparkSession, base: str) -> DataFrame:
-    """Sharded kernels merged into one kernel per zone-day within eps 0.05 overall."""
-    return kernel.select_kernel(_points(spark, base), 0.05, min_shards=4)
+    """Local kernels of every zone-day's shards merged into one within eps 0.05 overall, as every selection does."""
+    return kernel.select_kernel(_points(spark, base))
 
 
 def kernel_tradeoff(spark: SparkSession, base: str) -> DataFrame:

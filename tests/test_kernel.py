@@ -66,13 +66,13 @@ def _decimal_points(n, seed):
     return np.round(rng.normal(size=(n, 3)) * [5, 10, 3] + [20, 60, 1000], 2)
 
 
-@pytest.mark.parametrize("min_shards", [1, 4])
-def test_spark_selection_keeps_the_law_and_ignores_partitioning(spark, min_shards):
+@pytest.mark.parametrize("shards", [1, 4, 1024])
+def test_spark_selection_keeps_the_law_and_ignores_partitioning(spark, shards):
     pts = np.concatenate([_decimal_points(400, 1), _decimal_points(3, 2), _decimal_points(1, 3)])
     zones = [1] * 400 + [2] * 3 + [3]
     df = _points_df(spark, pts).withColumn("zone_id", F.array(*[F.lit(z) for z in zones])[F.col("reading_id") - 1].cast("long"))
-    a = {r.reading_id: r.in_kernel for r in kernel.select_kernel(df, 0.05, min_shards=min_shards).collect()}
-    b = {r.reading_id: r.in_kernel for r in kernel.select_kernel(df.repartition(7), 0.05, min_shards=min_shards).collect()}
+    a = {r.reading_id: r.in_kernel for r in kernel.select_kernel(df, shards=shards).collect()}
+    b = {r.reading_id: r.in_kernel for r in kernel.select_kernel(df.repartition(7), shards=shards).collect()}
     assert a == b and len(a) == len(pts)
     for zone in (1, 2, 3):
         rows = np.array([i for i, z in enumerate(zones) if z == zone])
@@ -82,24 +82,16 @@ def test_spark_selection_keeps_the_law_and_ignores_partitioning(spark, min_shard
         assert worst_loss(pts[rows], np.array([local[int(c)] for c in chosen])) <= 0.05 + 1e-9
 
 
-def test_small_shards_force_the_merge_path(spark):
-    pts = _decimal_points(600, 5)
-    out = kernel.select_kernel(_points_df(spark, pts), 0.05, max_points=100).collect()
-    chosen = np.array([r.reading_id - 1 for r in out if r.in_kernel])
-    assert 1 <= len(chosen) <= 2000
-    assert worst_loss(pts, chosen) <= 0.05 + 1e-9
-
-
 def test_only_eligible_points_are_chosen(spark):
     pts = _decimal_points(200, 9)
     eligible = np.arange(200) % 2 == 0
-    out = kernel.select_kernel(_points_df(spark, pts, eligible=eligible), 0.05, eligible_only=True).collect()
+    out = kernel.select_kernel(_points_df(spark, pts, eligible=eligible), eligible_only=True).collect()
     chosen = np.array([r.reading_id - 1 for r in out if r.in_kernel])
     assert eligible[chosen].all()
     pool = np.flatnonzero(eligible)
     local = {int(r): k for k, r in enumerate(pool)}
     assert worst_loss(pts[pool], np.array([local[int(c)] for c in chosen])) <= 0.05 + 1e-9
-    none = kernel.select_kernel(_points_df(spark, pts[:5], eligible=[False] * 5), 0.05, eligible_only=True).collect()
+    none = kernel.select_kernel(_points_df(spark, pts[:5], eligible=[False] * 5), eligible_only=True).collect()
     assert not any(r.in_kernel for r in none)
 
 
@@ -137,15 +129,26 @@ def test_small_and_incremental_hulls_bound_the_same_solid():
         assert (inside(small) == inside(full)).all()
 
 
-def test_shard_kernels_merge_over_several_levels(spark):
-    pts = _decimal_points(2000, 8)
-    out = kernel.select_kernel(_points_df(spark, pts), 0.05, max_points=150).collect()
+def test_one_large_group_keeps_the_law(spark):
+    pts = _decimal_points(20_000, 8)
+    out = kernel.select_kernel(_points_df(spark, pts)).collect()
     chosen = np.array([r.reading_id - 1 for r in out if r.in_kernel])
-    assert len(out) == 2000
+    assert len(out) == len(pts)
     assert 1 <= len(chosen) <= 500
     assert worst_loss(pts, chosen) <= 0.05 + 1e-9
 
 
+def test_tradeoff_counts_what_each_bound_keeps(spark):
+    # A straight line keeps its two ends, whatever the bound; every reading cost 100.
+    pts = np.outer(np.arange(40.0), [1, 1, 1])
+    rows = {r.epsilon: r for r in kernel.kernel_tradeoff(_points_df(spark, pts), (D("0.01"), D("0.1"))).collect()}
+    assert {(r.groups, r.points, r.kernel_points, r.kernel_share_pct, r.energy_saving_pct) for r in rows.values()} == {
+        (1, 40, 2, D("5.00"), D("95.00"))}
+    assert set(rows) == {D("0.01000"), D("0.10000")}
+    empty = kernel.kernel_tradeoff(_points_df(spark, pts).where("false"), (D("0.05"),)).collect()
+    assert [(r.points, r.kernel_points, r.energy_saving_pct) for r in empty] == [(0, 0, None)]
+
+
 def test_group_geometry_runs_where_the_package_is_not_installed(tmp_path):
     import os
     import subprocess
