@@ -170,18 +170,21 @@ def hourly_trend(wh: Warehouse, periods: int = 3, frame: str = "rows") -> DataFr
 
 # ---------------------------------------------------------------- epsilon quality
 
-def exact_percentile(df: DataFrame, by: str, value: str, p=Decimal("0.95"), name: str = "percentile") -> DataFrame:
+def exact_percentile(df: DataFrame, by: str, value: str, p=Decimal("0.95"), name: str = "percentile",
+                     *more: Column) -> DataFrame:
     """Exact continuous percentile of ``value`` per ``by``, interpolated at rank ``p * (n - 1)``.
 
     Rows are first counted per distinct value (a map-side-combined aggregate), so the window that locates
     the two neighbouring ranks holds one row per distinct value of a group, never the group's readings.
-    The interpolation is done in exact decimals.
+    The interpolation is done in exact decimals.  ``more`` are further aggregates per ``by`` over these distinct
+    values and their ``_rows``, so that one read of ``df`` serves them all.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(by, value).agg(_count().alias("_c"))
+    counts = (df.groupBy(by, value).agg(_count().alias("_rows"))
+              .withColumn("_c", F.when(F.col(value).isNotNull(), F.col("_rows")).otherwise(F.lit(0))))
     w_run = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     w_all = Window.partitionBy(by)
     located = counts.select(
-        by, value, "_c",
+        by, value, "_c", "_rows",
         F.sum("_c").over(w_run).alias("_end"),
         F.sum("_c").over(w_all).alias("_n"),
     ).withColumn("_rank", (F.col("_n") - 1).cast("decimal(20,0)") * dec(p))
@@ -190,25 +193,25 @@ def exact_percentile(df: DataFrame, by: str, value: str, p=Decimal("0.95"), name
     picked = located.groupBy(by).agg(
         F.max(F.when((start <= F.col("_lo")) & (F.col("_lo") < F.col("_end")), F.col(value))).alias("_x_lo"),
         F.max(F.when((start <= F.col("_hi")) & (F.col("_hi") < F.col("_end")), F.col(value))).alias("_x_hi"),
-        F.max("_rank").alias("_rank"), F.max("_lo").alias("_lo"),
+        F.max("_rank").alias("_rank"), F.max("_lo").alias("_lo"), *more,
     )
     frac = F.col("_rank") - F.col("_lo").cast("decimal(20,0)")
-    return picked.select(by, (F.col("_x_lo") + frac * (F.col("_x_hi") - F.col("_x_lo"))).alias(name))
+    return picked.withColumn(name, F.col("_x_lo") + frac * (F.col("_x_hi") - F.col("_x_lo"))).drop("_x_lo", "_x_hi", "_rank", "_lo")
 
 
 def epsilon_quality(wh: Warehouse, threshold=Decimal("0.02"), p=Decimal("0.95")) -> DataFrame:
     """Distribution of the error bound and its threshold violations per node, sorted by the rounded mean."""
-    r = wh.readings
-    stats = r.groupBy("node_id").agg(
-        _count().alias("total_readings"),
-        F.sum("epsilon_bound").alias("_e_sum"),
-        F.min("epsilon_bound").alias("min_epsilon"),
-        F.max("epsilon_bound").alias("max_epsilon"),
-        F.count_if(F.col("epsilon_bound") > dec(threshold)).alias("violation_count"),
+    eps, rows = F.col("epsilon_bound"), F.col("_rows")
+    stats = exact_percentile(
+        wh.readings, "node_id", "epsilon_bound", p, "_p",
+        F.sum(rows).alias("total_readings"),
+        F.sum(eps * rows.cast("decimal(12,0)")).cast("decimal(20,5)").alias("_e_sum"),
+        F.min(eps).alias("min_epsilon"),
+        F.max(eps).alias("max_epsilon"),
+        F.sum(F.when(eps > dec(threshold), rows).otherwise(F.lit(0))).alias("violation_count"),
     )
-    p95 = exact_percentile(r, "node_id", "epsilon_bound", p, "_p")
     labels = node_zone_labels(wh.nodes, wh.zones, node_cols=("node_code",), zone_cols=("zone_name",))
-    out = stats.join(p95, "node_id", "left").join(labels, "node_id")
+    out = stats.join(labels, "node_id")
     return (out.select(
         "node_id", "node_code", "zone_name", "total_readings",
         exact_mean(F.col("_e_sum"), F.col("total_readings"), 5).cast("decimal(7,5)").alias("avg_epsilon"),

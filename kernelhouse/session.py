@@ -7,7 +7,6 @@ fresh folder of its own so that tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,8 +54,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, empty sub-folder of the shared checkpoint folder for one run of one job."""
-    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A new sub-folder of the shared checkpoint folder for one run of one job; writing to it creates it."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -85,8 +85,3 @@ def seed_warehouse(spark: SparkSession) -> Warehouse:
         calendar=spark.createDataFrame(SEED_DAYS, CALENDAR),
         readings=spark.createDataFrame(readings, READINGS),
     )
-
-
-def values_source(spark: SparkSession, rows: list[tuple], schema) -> DataFrame:
-    """A relation from literal rows with a declared schema."""
-    return spark.createDataFrame(rows, schema)

@@ -7,33 +7,33 @@ folder of files (such as the fact partitioned by ``date_key``), found at ``<base
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kernelhouse.schema import TABLES
 
 
-def table_path(base: str, name: str) -> str:
-    """Where table ``name`` lives under ``base``: ``<name>.parquet`` if present, else ``<name>``."""
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Where table ``name`` lives under ``base``, on whatever storage: ``<name>.parquet`` if present, else ``<name>``."""
     base = base.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    local = candidate.replace("file:", "")
-    if "://" in candidate and not candidate.startswith("file:"):
-        return candidate
-    return candidate if os.path.exists(local) else f"{base}/{name}"
+    try:
+        spark.read.schema(TABLES[name].schema).parquet(f"{base}/{name}.parquet")
+    except AnalysisException:  # no such path
+        return f"{base}/{name}"
+    return f"{base}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one warehouse table with its declared schema."""
-    return spark.read.schema(TABLES[name].schema).parquet(table_path(base, name))
+    return spark.read.schema(TABLES[name].schema).parquet(table_path(spark, base, name))
 
 
 def read_present(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table with only those declared columns that its files have, so that absent ones can get defaults."""
-    stored = spark.read.parquet(table_path(base, name))
+    stored = spark.read.parquet(table_path(spark, base, name))
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].schema.fields if f.name in stored.columns])
 
 
@@ -46,7 +46,7 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger
     reader = spark.readStream.schema(TABLES[name].schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(base, name)
+    path = table_path(spark, base, name)
     if path.endswith(".parquet"):
         return reader.option("basePath", base).parquet(f"{base.rstrip('/')}/{name}*.parquet")
     return reader.parquet(path)
@@ -69,15 +69,6 @@ class Warehouse:
         return Warehouse(self.zones, self.nodes, self.calendar, readings,
                          self.zone_limits, self.base_stations, self.directions)
 
-    def register_views(self, prefix: str = "") -> None:
-        """Expose the tables as temporary views for Spark SQL users."""
-        for name, df in (("sensor_zones", self.zones), ("sensor_nodes", self.nodes),
-                         ("calendar_days", self.calendar), ("kernel_readings", self.readings),
-                         ("zone_limits", self.zone_limits), ("base_stations", self.base_stations),
-                         ("probe_directions", self.directions)):
-            if df is not None:
-                df.createOrReplaceTempView(prefix + name)
-
 
 def load_warehouse(spark: SparkSession, base: str, readings_path: str | None = None) -> Warehouse:
     """Open every table under ``base``; ``readings_path`` points the fact elsewhere if given."""

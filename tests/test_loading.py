@@ -12,6 +12,7 @@ from kernelhouse.operators.sequence import assign_sequence
 from kernelhouse.plans import loading, reports
 from kernelhouse.schema import FEED, NODES, READING_COLUMNS, ZONES
 from kernelhouse.sources.seed import seed_warehouse
+from kernelhouse.sources.tables import read_table
 
 T0 = dt.datetime(2026, 5, 1, 10, 0, 0)
 
@@ -70,6 +71,15 @@ def test_loads_leave_other_days_files_alone(spark, fact):
     assert loading.read_fact(spark, path).count() == 42
 
 
+def test_tables_are_found_with_and_without_their_ending(spark, tmp_path):
+    wh = seed_warehouse(spark)
+    wh.zones.write.parquet(str(tmp_path / "sensor_zones"))
+    wh.nodes.write.parquet(str(tmp_path / "sensor_nodes.parquet"))
+    for base in (str(tmp_path), f"file://{tmp_path}/"):
+        assert read_table(spark, base, "sensor_zones").count() == 3
+        assert read_table(spark, base, "sensor_nodes").count() == 10
+
+
 def test_reload_renumbers_and_is_repeatable(spark, fact):
     wh, path = fact
     first = sorted(map(tuple, loading.reload_readings(_feed(spark), wh.nodes, path).collect()))
