@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kernelhouse.llm import jobs, line_quality, mixing, packing, repeats, simhash
-from kernelhouse.llm.common import materialize, read
+from kernelhouse.llm.common import materialize, read, unused_name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
-    scored = line_quality.score_quality(docs, jobs.quality_model(spark, sf_dir))
-    return scored.where(F.col("score") >= jobs.QUALITY_THRESHOLD).select(docs.columns)
+    score = unused_name(docs, "score")
+    scored = line_quality.score_quality(docs, jobs.quality_model(spark, sf_dir), into=score)
+    return scored.where(F.col(score) >= jobs.QUALITY_THRESHOLD).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +27,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents hold; documents of which nothing is left go."""
-    left = repeats.remove_repeats(docs).where("n_removed = 0 OR n_removed < n_words")
-    return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    words, removed = unused_name(docs, "n_words"), unused_name(docs, "n_removed")
+    left = repeats.remove_repeats(docs, counts=(words, removed)).where((F.col(removed) == 0) | (F.col(removed) < F.col(words)))
+    return left.withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
                            .cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

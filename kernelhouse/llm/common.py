@@ -31,6 +31,14 @@ def with_fields(df: DataFrame, **kinds: str) -> StructType:
     return StructType([*df.schema.fields, *(StructField(name, DataType.fromDDL(kind)) for name, kind in kinds.items())])
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def as_bytes(column) -> list[bytes | None]:
     """An Arrow text column as UTF-8 bytes, without decoding it."""
     import pyarrow as pa

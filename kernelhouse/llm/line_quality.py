@@ -183,17 +183,17 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
                 for r in sorted(rows, key=lambda r: (r.doc_id, r.quality))])
 
 
-def score_quality(docs: DataFrame, model: dict) -> DataFrame:
-    """``docs`` with a column ``score``: 0 to 1, higher for better documents.  Null and empty texts are one empty line.
+def score_quality(docs: DataFrame, model: dict, into: str = "score") -> DataFrame:
+    """``docs`` with a column ``into``: 0 to 1, higher for better documents.  Null and empty texts are one empty line.
 
-    A column already called ``score`` is replaced.
+    A column already called so is replaced; all others stay, and every row is scored by itself.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(into)
 
     def run(batches):
         for batch in batches:
             scores = pa.array(score(model, as_bytes(batch.column("text"))))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, into])
 
-    schema = with_fields(docs, score="double")
+    schema = with_fields(docs, **{into: "double"})
     return docs.mapInArrow(run, schema)

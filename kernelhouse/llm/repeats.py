@@ -146,7 +146,7 @@ def _trees(length: int):
     return run
 
 
-def _cut(length: int, names: list[str]):
+def _cut(length: int, names: list[str], counts: tuple[str, str]):
     """Take the words covered by repeated suffix openings out of each text."""
     def run(batches):
         for batch in batches:
@@ -169,7 +169,7 @@ def _cut(length: int, names: list[str]):
                 totals.append(len(spans))
                 removed.append(int(gone.sum()))
             new = {"text": pa.array(texts, pa.large_binary()).cast(pa.large_string()).cast(batch.schema.field("text").type),
-                   "n_words": pa.array(totals, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
+                   counts[0]: pa.array(totals, pa.int64()), counts[1]: pa.array(removed, pa.int64())}
             yield pa.RecordBatch.from_arrays([new[n] if n in new else batch.column(n) for n in names], names)
     return run
 
@@ -205,21 +205,21 @@ def repeated_openings(docs: DataFrame, length: int) -> DataFrame:
     return small.union(crowded).union(copies.withColumn("starts", F.array(F.lit(-1).cast("long"))))
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, counts: tuple[str, str] = ("n_words", "n_removed")) -> DataFrame:
     """``docs`` without passages of ``length`` or more words that a document with a smaller ``doc_id`` also holds.
 
     A word goes if any ``length`` consecutive words around it also occur in a smaller document as given; matching
     is exact, and word boundaries are ASCII white space.  Returns all columns, with white space between kept words
-    as it was, and ``n_words`` before and ``n_removed``, which replace columns of these names.  Null texts stay null
+    as it was, and two ``counts``, of words before and of words removed, which replace columns of these names.  Null texts stay null
     and count no words; repeats within one document, under one ``doc_id`` or in a row without ``doc_id`` remove
     nothing.
     """
-    docs = docs.drop("n_words", "n_removed")
+    docs = docs.drop(*counts)
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"))
     starts = (repeated_openings(texts.where("doc_id IS NOT NULL"), length)
               .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts")))
-    schema = with_fields(docs, n_words="long", n_removed="long")
+    schema = with_fields(docs, **dict.fromkeys(counts, "long"))
     found = docs.alias("d").join(starts.alias("s"), (F.col("d.doc_id") == F.col("s.doc_id"))
                                  & (F.xxhash64("d.text") == F.col("s.version")), "left")
     return (found.select(*(F.col(f"d.`{c}`") for c in docs.columns), F.col("s.starts").alias("starts of repeats"))
-            .mapInArrow(_cut(length, schema.names), schema))
+            .mapInArrow(_cut(length, schema.names, counts), schema))
