@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kernelhouse.operators import checks, conform, kernel
-from kernelhouse.plans import loading, monitoring, reports
+from kernelhouse.plans import loading, monitoring, reports, transmission
 from kernelhouse.session import new_work_dir
 from kernelhouse.sources.tables import load_warehouse, read_present, read_table
 
@@ -274,6 +274,13 @@ def load_nodes(spark: SparkSession, base: str) -> DataFrame:
         f"{work}/nodes", f"{work}/nodes_quarantine")
 
 
+def build_warehouse(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Build zones, nodes, calendar and readings from scratch under ``path``; rows read, written and refused."""
+    return loading.build_warehouse(
+        read_table(spark, base, "sensor_zones"), read_present(spark, base, "sensor_nodes"), read_table(spark, base, "calendar_days"),
+        read_table(spark, base, "kernel_readings"), path or new_work_dir(spark, "warehouse"))
+
+
 def build_calendar(spark: SparkSession, base: str) -> DataFrame:
     """A calendar row for every day from the earliest to the latest reading day."""
     return loading.build_calendar(read_table(spark, base, "kernel_readings"))
@@ -329,8 +336,33 @@ def kernel_tradeoff(spark: SparkSession, base: str) -> DataFrame:
     return kernel.kernel_tradeoff(_points(spark, base))
 
 
+def kernel_drift_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Share of zone-days per ISO week whose stored kernel flags keep the width bound."""
+    return transmission.kernel_drift_weekly(load_warehouse(spark, base))
+
+
+def kernel_trend_error(spark: SparkSession, base: str) -> DataFrame:
+    """Error of each zone's hourly trend if only kernel readings are sent."""
+    return transmission.kernel_trend_error(load_warehouse(spark, base))
+
+
+def next_round_kernel(spark: SparkSession, base: str) -> DataFrame:
+    """The nodes of each zone that transmit in the next round."""
+    return transmission.next_round_kernel(load_warehouse(spark, base))
+
+
 # ---------------------------------------------------------------- monitoring
 
+def battery_depletion_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Days until each node's battery reaches the critical level."""
+    return monitoring.battery_depletion(load_warehouse(spark, base))
+
+
+def limit_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Consecutive readings beyond a limit, merged into incidents."""
+    return monitoring.limit_incidents(load_warehouse(spark, base))
+
+
 def kernel_energy_saving(spark: SparkSession, base: str) -> DataFrame:
     """Share of stored energy spent by kernel readings per zone and day."""
     return monitoring.kernel_energy_saving(load_warehouse(spark, base))

@@ -244,6 +244,51 @@ def load_registry(conformed: DataFrame, table_path: str, quarantine_path: str) -
     return conformed
 
 
+def conform_days(calendar: DataFrame) -> DataFrame:
+    """Every calendar row with the first broken constraint: name_too_long or date_repeated (the lowest key keeps a date)."""
+    long_name = F.coalesce(F.char_length("month_name") > 10, F.lit(False))
+    holder = F.min(F.when(~long_name, F.col("date_key"))).over(Window.partitionBy("full_date"))
+    reason = F.when(long_name, F.lit("name_too_long")).when(F.col("date_key") != holder, F.lit("date_repeated"))
+    return calendar.select(*calendar.columns, reason.alias("reject_reason"))
+
+
+def conform_readings(readings: DataFrame, nodes: DataFrame, days: DataFrame) -> DataFrame:
+    """Every reading with the first broken constraint: node_unknown, day_unknown or hop_count_out_of_range."""
+    known_nodes = bounded_broadcast(nodes.select("node_id", F.lit(True).alias("_node")).distinct(), 1_000_000)
+    known_days = bounded_broadcast(days.select("date_key", F.lit(True).alias("_day")).distinct())
+    reason = (F.when(F.col("_node").isNull(), F.lit("node_unknown")).when(F.col("_day").isNull(), F.lit("day_unknown"))
+              .when(~F.col("hop_count").between(0, 255), F.lit("hop_count_out_of_range")))
+    return (readings.join(known_nodes, "node_id", "left").join(known_days, "date_key", "left")
+            .select(*READING_COLUMNS, reason.alias("reject_reason")))
+
+
+def build_warehouse(zones: DataFrame, nodes: DataFrame, calendar: DataFrame, readings: DataFrame, path: str) -> DataFrame:
+    """Write the four tables under ``path``, each checked against the accepted rows of those it refers to.
+
+    A refused zone refuses its nodes, and they their readings.  Refused rows go to ``quarantine/<table>`` with their
+    reasons.  Everything is replaced, so a rerun leaves the same tables.  Returns the rows read, written and refused.
+    """
+    spark = readings.sparkSession
+    checkpoint_root(spark)
+
+    def accepted(name: str, conformed: DataFrame) -> DataFrame:
+        load_registry(conformed, f"{path}/{name}", f"{path}/quarantine/{name}")
+        return spark.read.schema(TABLES[name].schema).parquet(f"{path}/{name}")
+
+    accepted("sensor_zones", conform_zones(zones))
+    known_nodes = accepted("sensor_nodes", conform_nodes(nodes, zones))
+    known_days = accepted("calendar_days", conform_days(calendar))
+    checked = conform_readings(readings, known_nodes, known_days)
+    _write_fact(checked.where("reject_reason IS NULL"), f"{path}/kernel_readings", "overwrite")
+    checked.where("reject_reason IS NOT NULL").write.mode("overwrite").parquet(f"{path}/quarantine/kernel_readings")
+    counts = []
+    for label, name, source in (("zones", "sensor_zones", zones), ("nodes", "sensor_nodes", nodes),
+                                ("calendar", "calendar_days", calendar), ("readings", "kernel_readings", readings)):
+        stored = [spark.read.schema(TABLES[name].schema).parquet(f"{path}/{part}{name}") for part in ("", "quarantine/")]
+        counts.append((label, *[rows.count() for rows in (source, *stored)]))
+    return spark.createDataFrame(counts, "table_name string, input_rows long, written_rows long, rejected_rows long")
+
+
 # ---------------------------------------------------------------- derived dimensions and views
 
 def build_calendar(readings: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kernelhouse.functions.columns import dec, epoch_day, exact_mean, exact_ratio_pct, haversine_m, hour_bucket
 from kernelhouse.operators.joins import NODE_DIMENSION_ROWS, bounded_broadcast
+from kernelhouse.operators.limits import incidents
 from kernelhouse.operators.sampling import bernoulli_sample, stratified_sample
 from kernelhouse.plans.reports import node_day_energy
 from kernelhouse.sources.tables import Warehouse
@@ -180,6 +181,35 @@ def silent_nodes(wh: Warehouse, hours: int = 24) -> DataFrame:
         "node_id", "node_code", "zone_id", "last_seen", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"))
 
 
+def battery_depletion(wh: Warehouse, critical: int = 20) -> DataFrame:
+    """Days until each node's battery reaches the ``critical`` level, from the slope of its daily lowest level.
+
+    The least-squares sums run over whole hundredths, so a level battery has a slope of exactly 0.  Days are NULL for
+    a battery that does not fall.
+    """
+    day = F.col("reading_time").cast("date")
+    daily = (wh.readings.where(F.col("battery_level_pct").isNotNull()).groupBy("node_id", day.alias("last_date"))
+             .agg(F.min("battery_level_pct").alias("level")))
+    x, y = epoch_day(F.col("last_date")).cast("long"), (F.col("level") * 100).cast("long")
+    sums = daily.groupBy("node_id").agg(
+        _count().alias("days"), F.max(F.struct("last_date", "level")).alias("last"), F.sum(x).alias("x"), F.sum(y).alias("y"),
+        F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy"))
+    slope = ((F.col("days") * F.col("xy") - F.col("x") * F.col("y"))
+             / F.nullif(100 * (F.col("days") * F.col("xx") - F.col("x") * F.col("x")), F.lit(0)))
+    nodes = bounded_broadcast(wh.nodes.select("node_id", "node_code", "zone_id"), NODE_DIMENSION_ROWS)
+    level = F.col("last_min_battery_pct")
+    return sums.join(nodes, "node_id").select(
+        "node_id", "node_code", "zone_id", "days", "last.last_date", F.col("last.level").alias("last_min_battery_pct"),
+        slope.alias("slope_pct_per_day")).withColumn(
+        "days_to_critical", F.when(level <= critical, F.lit(0.0)).when(
+            F.col("slope_pct_per_day") < 0, (level - critical).cast("double") / -F.col("slope_pct_per_day")))
+
+
+def limit_incidents(wh: Warehouse) -> DataFrame:
+    """Each node's consecutive readings beyond a limit of its zone type, as one row from start to end."""
+    return incidents(wh.readings, wh.nodes, wh.zones, wh.zone_limits)
+
+
 # ---------------------------------------------------------------- approximate and sampled views
 
 def approx_active_nodes(wh: Warehouse, rsd: float = 0.01) -> DataFrame:

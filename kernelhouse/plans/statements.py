@@ -397,7 +397,71 @@ s AS (
 SELECT * FROM s WHERE abs(temp_z) > 3 OR abs(humidity_z) > 3
 """
 
+BATTERY_DEPLETION_BY_NODE = """
+WITH d AS (
+  SELECT node_id, CAST(reading_time AS DATE) AS day, min(battery_level_pct) AS y
+  FROM kernel_readings WHERE battery_level_pct IS NOT NULL GROUP BY ALL
+), s AS (
+  SELECT node_id, count(*) AS days, max(day) AS last_date, arg_max(y, day) AS last_min,
+         count(*) * sum(date_diff('day', DATE '1970-01-01', day) * CAST(y * 100 AS HUGEINT))
+           - sum(date_diff('day', DATE '1970-01-01', day)) * sum(CAST(y * 100 AS HUGEINT)) AS up,
+         count(*) * sum(date_diff('day', DATE '1970-01-01', day) * date_diff('day', DATE '1970-01-01', day))
+           - sum(date_diff('day', DATE '1970-01-01', day)) * sum(date_diff('day', DATE '1970-01-01', day)) AS across
+  FROM d GROUP BY node_id
+)
+SELECT s.node_id, n.node_code, n.zone_id, s.days, s.last_date, s.last_min AS last_min_battery_pct,
+  CAST(up AS DOUBLE) / nullif(100 * CAST(across AS DOUBLE), 0) AS slope_pct_per_day,
+  CASE WHEN last_min <= 20 THEN 0.0::DOUBLE
+       WHEN up < 0 THEN CAST(last_min - 20 AS DOUBLE) * 100 * CAST(across AS DOUBLE) / -CAST(up AS DOUBLE) END AS days_to_critical
+FROM s JOIN sensor_nodes n ON n.node_id = s.node_id
+"""
+
+RUNS_BEYOND_LIMITS = """
+WITH v AS (
+  SELECT r.reading_id, r.node_id, n.zone_id, r.reading_time, u.rule, u.value, coalesce(u.broken, false) AS broken
+  FROM kernel_readings r JOIN sensor_nodes n ON n.node_id = r.node_id
+  JOIN sensor_zones z ON z.zone_id = n.zone_id JOIN zone_limits l ON l.zone_type = z.zone_type,
+  LATERAL (VALUES ('epsilon', CAST(epsilon_bound AS DECIMAL(9,5)), epsilon_bound > max_epsilon),
+                  ('battery', CAST(battery_level_pct AS DECIMAL(9,5)), battery_level_pct < min_battery_pct),
+                  ('temperature', CAST(temperature_c AS DECIMAL(9,5)), temperature_c > max_temperature_c)) u(rule, value, broken)
+  WHERE u.value IS NOT NULL
+), g AS (
+  SELECT *, count(*) FILTER (WHERE NOT broken) OVER (PARTITION BY node_id, zone_id, rule ORDER BY reading_time, reading_id
+                                                     ROWS UNBOUNDED PRECEDING) AS run,
+         count(*) FILTER (WHERE NOT broken) OVER (PARTITION BY node_id, zone_id, rule) AS last_run
+  FROM v
+)
+SELECT rule, arg_min(reading_id, (reading_time, reading_id)) AS first_reading_id, node_id, zone_id,
+  min(reading_time) AS first_time, max(reading_time) AS last_time, count(*) AS readings,
+  CASE WHEN rule = 'battery' THEN min(value) ELSE max(value) END AS worst_value, run = last_run AS is_open
+FROM g WHERE broken GROUP BY rule, node_id, zone_id, run, last_run
+"""
+
+_HOURLY_MEANS = """
+  SELECT n.zone_id, z.zone_name, date_trunc('hour', r.reading_time) AS hour,
+    {temperature} AS t, {humidity} AS h
+  FROM kernel_readings r JOIN sensor_nodes n ON n.node_id = r.node_id JOIN sensor_zones z ON z.zone_id = n.zone_id
+  WHERE r.temperature_c IS NOT NULL AND {readings} GROUP BY ALL
+"""
+_MEANS = {"temperature": rdiv("sum(r.temperature_c)", 2, "count(*)", 2, 10),
+          "humidity": rdiv("sum(r.humidity_pct)", 2, "nullif(count(r.humidity_pct), 0)", 2, 9)}
+
+TREND_ERROR_BY_ZONE = f"""
+WITH f AS ({_HOURLY_MEANS.format(readings="true", **_MEANS)}), k AS ({_HOURLY_MEANS.format(readings="r.is_kernel_node", **_MEANS)}),
+e AS (
+  SELECT f.zone_id, f.zone_name, k.zone_id IS NULL AS missing, abs(f.t - k.t) AS t, abs(f.h - k.h) AS h
+  FROM f LEFT JOIN k ON k.zone_id = f.zone_id AND k.zone_name = f.zone_name AND k.hour = f.hour
+)
+SELECT zone_id, zone_name, count(*) AS hours, count(*) FILTER (WHERE missing) AS missing_hours,
+  {rdiv("sum(t)", 2, "nullif(count(t), 0)", 4, 10)} AS mean_temp_error_c, max(t) AS max_temp_error_c,
+  {rdiv("sum(h)", 2, "nullif(count(h), 0)", 4, 9)} AS mean_humidity_error_pct, max(h) AS max_humidity_error_pct
+FROM e GROUP BY zone_id, zone_name
+"""
+
 CHECK_AND_MONITORING_STATEMENTS = {
+    "battery_depletion_forecast": BATTERY_DEPLETION_BY_NODE,
+    "limit_incidents": RUNS_BEYOND_LIMITS,
+    "kernel_trend_error": TREND_ERROR_BY_ZONE,
     "check_required_values": REQUIRED_VALUES_PER_COLUMN,
     "check_primary_keys": PRIMARY_KEY_VIOLATIONS,
     "check_duplicate_messages": REPEATED_FEED_MESSAGES,

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from kernelhouse.functions.columns import battery_status, exact_mean, hour_bucket, recency_id, recency_key, recency_time
 from kernelhouse.operators import conform
 from kernelhouse.operators.joins import NODE_DIMENSION_ROWS, bounded_broadcast
+from kernelhouse.operators.limits import alert_rows
 from kernelhouse.plans import loading
 from kernelhouse.schema import READING_COLUMNS, READINGS
 from kernelhouse.session import checkpoint_root
@@ -81,28 +82,6 @@ def battery_status_stream(readings: DataFrame, out: str, checkpoint: str, trigge
     return _start(rows, checkpoint, "update", change_log_writer(out), trigger)
 
 
-ALERT_RULES = (
-    ("epsilon", "epsilon_bound", "max_epsilon", lambda v, lim: v > lim),
-    ("battery", "battery_level_pct", "min_battery_pct", lambda v, lim: v < lim),
-    ("temperature", "temperature_c", "max_temperature_c", lambda v, lim: v > lim),
-)
-
-
-def alert_rows(readings: DataFrame, nodes: DataFrame, zones: DataFrame, limits: DataFrame) -> DataFrame:
-    """One row per reading and broken limit of its zone type (works on batch and streaming input)."""
-    node_limits = (nodes.select("node_id", "zone_id")
-                   .join(bounded_broadcast(zones.select("zone_id", "zone_type")), "zone_id")
-                   .join(bounded_broadcast(limits), "zone_type"))
-    j = readings.join(bounded_broadcast(node_limits, NODE_DIMENSION_ROWS), "node_id")
-    hits = F.array(*[
-        F.when(F.col(col).isNotNull() & test(F.col(col), F.col(lim)), F.struct(
-            F.lit(rule).alias("rule"), F.col(col).try_cast("decimal(8,5)").alias("value"),
-            F.col(lim).try_cast("decimal(8,5)").alias("limit_value")))
-        for rule, col, lim, test in ALERT_RULES])
-    return (j.select("reading_id", "node_id", "zone_id", "reading_time", F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
-            .select("reading_id", "node_id", "zone_id", "reading_time", "h.rule", "h.value", "h.limit_value"))
-
-
 def threshold_alerts_stream(readings: DataFrame, nodes: DataFrame, zones: DataFrame, limits: DataFrame, out: str,
                             checkpoint: str, trigger: dict | None = None):
     """Alerts appended as readings arrive; a replayed batch rewrites only its own alerts."""
