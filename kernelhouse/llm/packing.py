@@ -49,18 +49,17 @@ class WordEncoder:
         """Encode words that consist of letters many at a time, all others by themselves."""
         letters, others = [], []
         for word in words:
-            text = word.decode()
-            (letters if text.isalpha() else others).append((word, text))
+            (letters if word.isalpha() or word.decode().isalpha() else others).append(word)
         for at in range(0, len(letters), 1000):
             part = letters[at:at + 1000]
-            ids = self._ids([" ".join(text for _, text in part)])[0]
+            ids = self._ids([b" ".join(part).decode()])[0]
             cuts = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
             if len(cuts) != len(part):  # lower case turned a letter into several signs
                 others += part
                 continue
             raw = ids.tobytes()
-            self.known.update((word, raw[a:b]) for (word, _), a, b in zip(part, [0, *cuts], cuts))
-        self.known.update((word, ids.tobytes()) for (word, _), ids in zip(others, self._ids([t for _, t in others])))
+            self.known.update(zip(part, [raw[a:b] for a, b in zip([0, *cuts], cuts)]))
+        self.known.update((word, ids.tobytes()) for word, ids in zip(others, self._ids([w.decode() for w in others])))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         out = []
@@ -69,13 +68,15 @@ class WordEncoder:
             split = [(text if b"<|" in text else text.lower()).split() for text in (t or b"" for t in texts[at:at + 256])]
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            cores = {}
-            for word in {word for words in split for word in words} - self.known.keys():
-                core = word.rstrip(_CLOSING)
-                cores[word] = (core, word[len(core):]) if core[-1:].isalnum() else (word, b"")
-            self._learn(list({part for parts in cores.values() for part in parts if part} - self.known.keys()))
             known = self.known
-            known.update([(word, known[core] + known[rest]) for word, (core, rest) in cores.items() if rest])
+            # Unlike a subtraction of keys, this looks at the new words only, not at all known ones.
+            new = set().union(*split).difference(known)
+            closed = [(word, core, word[len(core):]) for word in new
+                      if (core := word.rstrip(_CLOSING)) != word and core[-1:].isalnum()]
+            new.difference_update([word for word, _, _ in closed])
+            new.update([core for _, core, _ in closed], [rest for _, _, rest in closed])
+            self._learn(list(new.difference(known)))
+            known.update([(word, known[core] + known[rest]) for word, core, rest in closed])
             out += [b"".join(map(known.__getitem__, words)) for words in split]
         return out
 
