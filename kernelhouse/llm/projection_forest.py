@@ -31,7 +31,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def fit_splits(sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 5) -> list[tuple[np.ndarray, list[np.ndarray]]]:
     """Per tree, a direction for each level and a threshold for each node.
 
-    Below nodes that hold too little of the sample, the level's overall median is used.
+    Nodes that hold too little of the sample use the level's overall median, the single threshold of all levels that
+    are too deep for the sample to tell nodes apart.
     """
     rng = np.random.default_rng(seed)
     depth = max(0, int(np.ceil(np.log2(max(1, rows) / LEAF))))
@@ -43,7 +44,7 @@ def fit_splits(sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 5)
         for level in range(depth):
             value = sample @ directions[:, level]
             middle = float(np.median(value))
-            cuts = np.full(1 << min(level, 12), middle)
+            cuts = np.full(1 << level if level <= 12 else 1, middle)
             if level <= 12:
                 order = np.argsort(at, kind="stable")
                 nodes, first, count = np.unique(at[order], return_index=True, return_counts=True)
@@ -63,7 +64,7 @@ def leaves(forest, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
         value = vectors @ directions
         for level, cuts in enumerate(levels):
-            gap = value[row, level] - (cuts[node] if len(cuts) > 1 or level == 0 else cuts[0])
+            gap = value[row, level] - (cuts[node] if len(cuts) > 1 else cuts[0])
             left, right = gap <= OVERLAP, gap > -OVERLAP
             row, node = np.concatenate((row[left], row[right])), np.concatenate((2 * node[left], 2 * node[right] + 1))
         rows.append(row)

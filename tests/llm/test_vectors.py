@@ -69,3 +69,12 @@ def test_few_and_no_rows(spark):
     assert {(r.vec_id, r.n_links, r.component_id) for r in projection_forest.near_duplicates(rows).collect()} == {(20, 1, 1), (1, 1, 1), (2, 0, 2)}
     assert prefix_forest.nearest(rows.where("false"), rows, 5).count() == 0
     assert projection_forest.near_duplicates(rows.where("false")).count() == 0
+
+
+def test_forest_for_many_rows():
+    sample = projection_forest.unit(np.random.default_rng(4).normal(size=(5000, 32)))
+    forest = projection_forest.fit_splits(sample, 20_000_000, trees=2)
+    assert [len(levels) for _, levels in forest] == [15, 15]
+    row, leaf = projection_forest.leaves(forest, sample)
+    assert set(row[leaf < 1 << 48]) == set(row[leaf >= 1 << 48]) == set(range(5000))
+    assert (leaf % (1 << 48)).max() >= 1 << 14
