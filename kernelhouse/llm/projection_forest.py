@@ -1,8 +1,11 @@
 """Near-duplicate vectors by a forest of random-projection trees.
 
-A tree splits the vectors recursively at the median of a random projection; those close to a split go to both sides.
-Vectors are compared within leaves only, over many trees.  A pair is counted in the first leaf that its two vectors
-share, which each task can tell from the leaves that travel with the vectors, so no list of pairs is ever built.
+A tree splits the vectors recursively by random projections; those close to a split go to both sides.  Splits run
+where they leave the fewest pairs, and nodes no wider than the overlap stay whole, so that groups of close vectors are
+not copied to both sides over and over.  Vectors are compared within leaves only, over many trees; a leaf that holds
+such a group is dealt into blocks, and each two blocks are compared in a task of their own.  A pair is counted in the
+first leaf that its two vectors share, which each task can tell from the leaves that travel with the vectors, so no
+list of pairs is ever built.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ TREES = 8
 LEAF = 1000        # vectors in a leaf, about
 OVERLAP = 0.035    # distance from a split within which a unit vector goes to both sides
 SAMPLE = 20_000    # vectors on which the splits are fitted, about
+BLOCK = 16_000      # vectors of a leaf that one task compares with each other or with another block, about
+WORTH = 0.95       # a split must leave at most this share of a node's pairs
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -28,11 +33,21 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def best_cut(values: np.ndarray) -> float:
+    """The threshold that leaves the fewest pairs within the two sides, overlap included; infinity for no split."""
+    values = np.sort(values)
+    cuts = values[np.linspace(0, len(values) - 1, min(len(values), 65)).astype(int)]
+    left = np.searchsorted(values, cuts + OVERLAP, side="right")
+    right = len(values) - np.searchsorted(values, cuts - OVERLAP, side="right")
+    pairs = (left / len(values)) ** 2 + (right / len(values)) ** 2
+    return float(cuts[pairs.argmin()]) if pairs.min() <= WORTH else np.inf
+
+
 def fit_splits(sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 5) -> list[tuple[np.ndarray, list[np.ndarray]]]:
     """Per tree, a direction for each level and a threshold for each node.
 
     Nodes that hold too little of the sample use the level's overall median, the single threshold of all levels that
-    are too deep for the sample to tell nodes apart.
+    are too deep for the sample to tell nodes apart.  All vectors of a node with an infinite threshold stay together.
     """
     rng = np.random.default_rng(seed)
     depth = max(0, int(np.ceil(np.log2(max(1, rows) / LEAF))))
@@ -50,7 +65,7 @@ def fit_splits(sample: np.ndarray, rows: int, trees: int = TREES, seed: int = 5)
                 nodes, first, count = np.unique(at[order], return_index=True, return_counts=True)
                 for node, start, n in zip(nodes, first, count):
                     if n >= 8:
-                        cuts[node] = np.median(value[order[start:start + n]])
+                        cuts[node] = best_cut(value[order[start:start + n]])
                 at = 2 * at + (value > cuts[at])
             levels.append(cuts)
         forest.append((directions, levels))
@@ -72,8 +87,21 @@ def leaves(forest, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found)
 
 
-def _deal(forest):
+def _sizes(forest):
+    """How many vectors of each batch a leaf gets."""
+    def run(batches):
+        for batch in batches:
+            vectors = matrix(batch.column("vector"))
+            if len(vectors):
+                leaf, n = np.unique(leaves(forest.value, unit(vectors))[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(n)], ["leaf", "n"])
+    return run
+
+
+def _deal(forest, crowded):
+    """Every vector once for each of its leaves, with the leaf's number of blocks."""
     def run(batches):
+        large, blocks = crowded.value
         for batch in batches:
             vectors = unit(matrix(batch.column("vector")))
             if not len(vectors):
@@ -84,36 +112,44 @@ def _deal(forest):
             ends = np.cumsum(np.bincount(row, minlength=len(vectors)))
             own = [part.tobytes() for part in np.split(leaf, ends[:-1])]
             raw = [v.tobytes() for v in vectors]
+            split = np.ones(len(leaf), np.int64)
+            if len(large):
+                place = np.searchsorted(large, leaf).clip(max=len(large) - 1)
+                split = np.where(large[place] == leaf, blocks[place], 1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(leaf), batch.column("node").take(row), batch.column("copies").take(row),
-                 pa.array([raw[r] for r in row], pa.binary()), pa.array([own[r] for r in row], pa.binary())],
-                ["leaf", "node", "copies", "vector", "leaves"])
+                 pa.array([raw[r] for r in row], pa.binary()), pa.array([own[r] for r in row], pa.binary()), pa.array(split)],
+                ["leaf", "node", "copies", "vector", "leaves", "blocks"])
     return run
 
 
 def _compare(threshold: float):
-    """Within each leaf, count the links first seen there and connect linked vectors."""
+    """Within a leaf's block or between two, count the links first seen in this leaf and connect linked vectors."""
     def run(keys, table):
-        leaf = keys[0].as_py()
+        leaf, low, high = (key.as_py() for key in keys)
         node = table.column("node").to_numpy()
         copies = table.column("copies").to_numpy()
         vectors = np.frombuffer(b"".join(table.column("vector").to_pylist()), float).reshape(len(node), -1)
-        own = [np.frombuffer(x, np.int64) for x in table.column("leaves").to_pylist()]
-        width = max(map(len, own))
+        before = [np.frombuffer(x, np.int64) for x in table.column("leaves").to_pylist()]
+        before = [x[x < leaf] for x in before]
+        width = max(map(len, before))
         # Leaves before this one, padded with numbers that match nothing.
-        before = np.stack([np.concatenate((x[x < leaf], np.full(width - (x < leaf).sum(), -1 - i))) for i, x in enumerate(own)])
+        before = np.stack([np.concatenate((x, np.full(width - len(x), -1 - i))) for i, x in enumerate(before)])
         links, label = np.zeros(len(node), np.int64), np.arange(len(node))
+        block = table.column("block").to_numpy()
+        one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
         step = max(1, 4_000_000 // len(node))
-        for at in range(0, len(node), step):
-            a, b = np.nonzero(vectors[at:at + step] @ vectors.T >= threshold)
-            a += at
-            a, b = a[a < b], b[a < b]
+        for at in range(0, len(one), step):
+            rest = other[at:] if low == high else other
+            a, b = np.nonzero(vectors[one[at:at + step]] @ vectors[rest].T >= threshold)
+            a, b = one[a + at], rest[b]
+            if low == high:
+                a, b = a[a < b], b[a < b]
             for part in range(0, len(a), 200_000):
                 x, y = a[part:part + 200_000], b[part:part + 200_000]
-                new = np.ones(len(x), bool)
                 for column in range(width):
-                    new &= ~(before[x, column, None] == before[y]).any(axis=1)
-                x, y = x[new], y[new]
+                    new = ~(before[x, column, None] == before[y]).any(axis=1)
+                    x, y = x[new], y[new]
                 links += np.bincount(x, copies[y], len(node)).astype(np.int64) + np.bincount(y, copies[x], len(node)).astype(np.int64)
                 label = local_components(len(node), np.concatenate((np.arange(len(node)), x)), np.concatenate((label, y)))
         some = links > 0
@@ -136,8 +172,17 @@ def near_duplicates(table: DataFrame, threshold: float = 0.9, id_col: str = "vec
     drawn = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < max(1, int(share * 1_000_000))).select("vector", "node")
     sample = np.array([r.vector for r in sorted(drawn.collect(), key=lambda r: r.node)]) if rows else np.empty((0, 1))
     forest = spark.sparkContext.broadcast(fit_splits(unit(sample), rows) if len(sample) else [])
-    found = materialize(nodes.mapInArrow(_deal(forest), "leaf long, node long, copies long, vector binary, leaves binary")
-                        .groupBy("leaf").applyInArrow(_compare(threshold), "node long, links long, other long"))
+    large = (nodes.select("vector").mapInArrow(_sizes(forest), "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n"))
+             .where(F.col("n") > BLOCK).orderBy("leaf").collect())
+    crowded = spark.sparkContext.broadcast((np.array([r.leaf for r in large], np.int64),
+                                            np.array([-(-r.n // BLOCK) for r in large], np.int64)))
+    # A vector meets every block of its leaf, its own included.
+    dealt = (nodes.mapInArrow(_deal(forest, crowded), "leaf long, node long, copies long, vector binary, leaves binary, blocks long")
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+             .withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "met")).withColumn("high", F.greatest("block", "met")).drop("blocks", "met"))
+    found = materialize(dealt.groupBy("leaf", "low", "high")
+                        .applyInArrow(_compare(threshold), "node long, links long, other long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "other"))
     one = F.lit(1)

@@ -78,3 +78,33 @@ def test_forest_for_many_rows():
     row, leaf = projection_forest.leaves(forest, sample)
     assert set(row[leaf < 1 << 48]) == set(row[leaf >= 1 << 48]) == set(range(5000))
     assert (leaf % (1 << 48)).max() >= 1 << 14
+
+
+def test_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(projection_forest, "LEAF", 100)
+    monkeypatch.setattr(projection_forest, "BLOCK", 150)
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(3000, 64))
+    vectors[:1000] = vectors[0] + rng.normal(size=(1000, 64)) * 0.2
+    unit = projection_forest.unit(vectors)
+    row, leaf = projection_forest.leaves(projection_forest.fit_splits(unit, len(unit)), unit)
+    assert (row < 1000).sum() <= 2 * 1000 * projection_forest.TREES
+
+    sizes, compare = spark.sparkContext.accumulator(0), projection_forest._compare
+
+    def watched(threshold):
+        run = compare(threshold)
+
+        def counted(keys, table):
+            sizes.add(table.num_rows > 450)
+            return run(keys, table)
+        return counted
+
+    monkeypatch.setattr(projection_forest, "_compare", watched)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in projection_forest.near_duplicates(rows).collect()}
+    links = (unit[:1000] @ unit[:1000].T >= 0.9).sum(axis=1) - 1
+    found = np.array([got[i].n_links for i in range(1000)])
+    assert (found <= links).all() and found.sum() >= 0.99 * links.sum()
+    assert {got[i].component_id for i in range(1000)} == {0}
+    assert sizes.value == 0
