@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from kernelhouse.llm.common import as_bytes, materialize, with_fields
 
 GRAM = 10            # words of an anchor
-GROUP_RUNS = 1000    # runs of text in one tree; more are divided by longer prefixes
+GROUP_RUNS = 1000    # documents in one tree; more are divided by longer prefixes
+GROUP_SUFFIXES = 40_000  # suffixes in one tree, likewise: a document that repeats itself has many under one anchor
+PIECE = 20_000       # suffixes of a crowded anchor that are gathered at once
 _SPAN = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
@@ -51,13 +53,20 @@ def anchors(words: list[bytes], length: int):
 
 
 def _anchor_rows(length: int):
+    """Each document's anchors and how many of its suffixes each one has."""
     def run(batches):
         for batch in batches:
-            hashes = [np.unique(anchors(text.split(), length)[0]) for text in as_bytes(batch.column("text"))]
+            hashes, suffixes = [], []
+            for text in as_bytes(batch.column("text")):
+                key, first, last = anchors(text.split(), length)
+                found, at = np.unique(key, return_inverse=True)
+                hashes.append(found)
+                suffixes.append(np.bincount(at, last - first + 1, len(found)).astype(np.int64))
             if hashes:
                 row = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("version").take(row),
-                                                  pa.array(np.concatenate(hashes))], ["doc_id", "version", "anchor"])
+                                                  pa.array(np.concatenate(hashes)), pa.array(np.concatenate(suffixes))],
+                                                 ["doc_id", "version", "anchor", "suffixes"])
     return run
 
 
@@ -91,12 +100,15 @@ def _runs(length: int):
                                                         None, None)):
                             column.append(value)
                         continue
-                    starts = defaultdict(list)
-                    for at in range(first, last + 1):
-                        starts[xxhash.xxh3_128_digest(b" ".join(words[at:at + length]))].append(at)
-                    for opening, places in starts.items():
-                        for column, value in zip(rows, (key, doc, version, first, None, opening, places)):
-                            column.append(value)
+                    for piece in range(first, last + 1, PIECE):
+                        starts = defaultdict(list)
+                        for at in range(piece, min(piece + PIECE, last + 1)):
+                            starts[xxhash.xxh3_128_digest(b" ".join(words[at:at + length]))].append(at)
+                        for opening, places in starts.items():
+                            for column, value in zip(rows, (key, doc, version, first, None, opening, places)):
+                                column.append(value)
+                        if len(rows[0]) > 20_000:
+                            yield flush()
                 if len(rows[0]) > 20_000:
                     yield flush()
             yield flush()
@@ -185,11 +197,13 @@ def repeated_openings(docs: DataFrame, length: int) -> DataFrame:
     digests = materialize(docs.select("doc_id", "version", F.md5("text").alias("digest")))
     original = digests.groupBy("digest").agg(F.min("doc_id").alias("least"))
     copies = materialize(digests.join(original, "digest").where("doc_id > least").select("doc_id", "version"))
-    found = materialize(docs.mapInArrow(_anchor_rows(length), "doc_id long, version long, anchor long")
+    found = materialize(docs.mapInArrow(_anchor_rows(length), "doc_id long, version long, anchor long, suffixes long")
                         .join(copies, ["doc_id", "version"], "left_anti"))
     shared = (found.groupBy("anchor")
-              .agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("n"))
-              .where("lo < hi").select("anchor", (F.col("n") > GROUP_RUNS).alias("crowded")))
+              .agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("n"),
+                   F.sum("suffixes").alias("suffixes"))
+              .where("lo < hi")
+              .select("anchor", ((F.col("n") > GROUP_RUNS) | (F.col("suffixes") > GROUP_SUFFIXES)).alias("crowded")))
     wanted = (found.join(shared, "anchor").groupBy("doc_id", "version")
               .agg(F.collect_list(F.struct("anchor", "crowded")).alias("w"))
               .select("doc_id", "version", F.col("w.anchor").alias("anchors"), F.col("w.crowded").alias("crowded")))

@@ -53,3 +53,27 @@ def test_empty_table_and_missing_ids(spark):
     got = sorted((str(r.doc_id), r.n_removed) for r in repeats.remove_repeats(docs, 5).collect())
     assert got == [("4", 0), ("5", 7), ("None", 0), ("None", 0)]
     assert repeats.remove_repeats(docs.where("false"), 5).count() == 0
+
+
+def test_documents_that_repeat_a_line_stay_out_of_the_trees(spark, monkeypatch):
+    sizes, trees = spark.sparkContext.accumulator(0), repeats._trees
+
+    def watched(length):
+        run = trees(length)
+
+        def counted(batches):
+            def seen():
+                for batch in batches:
+                    sizes.add(sum(len(text.split()) for text in batch.column("text").to_pylist()))
+                    yield batch
+            return run(seen())
+        return counted
+
+    monkeypatch.setattr(repeats, "_trees", watched)
+    line = "the same short line "
+    docs = [(3, line * 12_000), (1, "one " + line * 9000), (2, "a few words before " + line * 20 + "and after")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_words, r.n_removed, r.text.split()) for r in repeats.remove_repeats(df).collect()), key=str)
+    assert got == slow(docs, 50)
+    assert got[2][1:3] == (48_000, 48_000)
+    assert sizes.value < 1000
