@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kernelhouse.llm.common import WORD, materialize
-from kernelhouse.operators.joins import bounded_broadcast
+from kernelhouse.operators.joins import NODE_DIMENSION_ROWS, bounded_broadcast
 
 WEIGHTS = (5, 2, 1)
 LIMIT = 3             # most copies of a document, and of a source's words
@@ -63,14 +63,29 @@ def _tilts(sized: DataFrame, weights: tuple[int, ...]) -> DataFrame:
     return _targets(sources, weights).withColumn("tilt", F.expr(step)).drop("groups")
 
 
-def _rates(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    """Attach each document's source figures, its whole copies and its place in the order for one copy more."""
+def _alike():
+    """A number that rows share when the mix can't tell them apart."""
+    return F.xxhash64("doc_id", "size", "liking", "source").alias("alike")
+
+
+def _repeats(sized: DataFrame) -> DataFrame:
+    """How many ``times`` rows come that come more than once."""
+    return sized.groupBy(_alike()).agg(F.count("*").alias("times")).where("times > 1")
+
+
+def _rates(sized: DataFrame, sources: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Attach each document's source figures, its whole copies and its place in the order for one copy more.
+
+    Rows that are alike share a place and are taken together; ``bulk`` is the words of them all.
+    """
     rate = F.least(F.lit(float(LIMIT)), F.col("liking") * F.col("tilt"))
     unit = F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 11) / F.lit(float(1 << 53))
     # Documents come in the order of a uniform draw over their fraction, mapped to 24 bits.
     place = F.when((F.col("part") > 1e-9) & (F.col("size") > 0),
                    F.floor(unit / (unit + F.col("part")) * (1 << 24)).cast("long"))
     joined = sized.join(bounded_broadcast(sources.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
+    joined = (joined.withColumn("alike", _alike()).join(bounded_broadcast(repeats, NODE_DIMENSION_ROWS), "alike", "left")
+              .withColumn("bulk", F.col("size") * F.coalesce("times", F.lit(1))).drop("alike", "times"))
     return (joined.drop("of").withColumn("rate", rate).withColumn("whole", F.floor(F.col("rate") + 1e-9))
             .withColumn("part", F.col("rate") - F.col("whole")).withColumn("place", place))
 
@@ -86,12 +101,12 @@ def _reach(docs: DataFrame, gaps: DataFrame, unit: str) -> DataFrame:
 
 
 def _spend_fractions(docs: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source, an array of (gap, cut): in each pass, documents no larger than the gap and placed below the cut
-    get one copy more.  Every pass looks for smaller documents to fill what the last one left."""
+    """Per source, an array of (gap, cut): in each pass, documents no larger than the gap, repeats included, and placed
+    below the cut get one copy more.  Every pass looks for smaller documents to fill what the last one left."""
     gaps = materialize(docs.groupBy("source_no").agg((F.first("target") - F.sum(F.col("whole") * F.col("size"))).alias("gap"))
                        .withColumn("cuts", F.expr("CAST(array() AS array<struct<gap: double, cut: bigint>>)")))
     for _ in range(PASSES):
-        near = docs.join(bounded_broadcast(gaps), "source_no").where(f"size <= gap AND place IS NOT NULL AND NOT {_TAKEN}")
+        near = docs.join(bounded_broadcast(gaps), "source_no").where(f"bulk <= gap AND place IS NOT NULL AND NOT {_TAKEN}")
         near = near.select("source_no", "size", "place")
         # Two rounds over 4,096 counters each narrow the place down without ordering the documents.
         rough = materialize(_reach(near, gaps.select("source_no", "gap"), "shiftright(place, 12)"))
@@ -105,19 +120,19 @@ def _spend_fractions(docs: DataFrame, sources: DataFrame) -> DataFrame:
     return gaps.select("source_no", "cuts")
 
 
-_TAKEN = "exists(cuts, c -> size <= c.gap AND place < c.cut)"
+_TAKEN = "exists(cuts, c -> bulk <= c.gap AND place < c.cut)"
 
 
-def _plan(sized: DataFrame, weights: tuple[int, ...]) -> tuple[DataFrame, DataFrame]:
-    """The per-source tables that settle how often each document is taken."""
-    sources = materialize(_tilts(sized, weights))
-    return sources, _spend_fractions(_rates(sized, sources), sources)
+def _plan(sized: DataFrame, weights: tuple[int, ...]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The tables of sources and of repeated rows that settle how often each document is taken."""
+    sources, repeats = materialize(_tilts(sized, weights)), materialize(_repeats(sized))
+    return sources, repeats, _spend_fractions(_rates(sized, sources, repeats), sources)
 
 
-def _copies(sized: DataFrame, sources: DataFrame, cuts: DataFrame) -> DataFrame:
-    """``sized`` with its source's figures and ``copies``; needs no shuffle while the sources are few."""
+def _copies(sized: DataFrame, sources: DataFrame, repeats: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``sized`` with its source's figures and ``copies``; needs no shuffle while sources and repeated rows are few."""
     extra = F.coalesce(F.expr(_TAKEN), F.lit(False)).cast("int")
-    return (_rates(sized, sources).join(bounded_broadcast(cuts), "source_no")
+    return (_rates(sized, sources, repeats).join(bounded_broadcast(cuts), "source_no")
             .withColumn("copies", (F.col("whole") + extra).cast("int")))
 
 

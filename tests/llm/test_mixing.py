@@ -57,3 +57,15 @@ def test_empty_and_wordless_tables(spark):
     docs = spark.createDataFrame([(1, None, None), (2, " ", "a")], "doc_id long, text string, source string")
     assert {(r.doc_id, r.target) for r in mixing.mix(docs).collect()} == {(1, 0.0), (2, 0.0)}
     assert mixing.mix(docs.where("false")).count() == 0
+
+
+def test_repeated_rows_do_not_keep_others_out(spark):
+    rows = []
+    for source in range(12):
+        ids = [1000 * source + i for i in range(100)]
+        rows += [(i, "word " * 10, f"s{source:02}") for i in ids + [1000 * source + 500] * 50]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(7, 3)).collect()
+    taken = defaultdict(int)
+    for r in got:
+        taken[r.source] += r.size * r.copies
+    assert taken == {f"s{source:02}": (2100, 900)[source % 2] for source in range(12)}
