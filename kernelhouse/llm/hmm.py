@@ -22,7 +22,7 @@ from kernelhouse.llm.common import as_bytes, materialize
 STATES = 6
 FREQUENT = 60_000      # words that are symbols of their own
 CLASSES = 1024         # spelling classes of all other words
-START_DOCS = 1500      # documents, about, on which the first states are found; training then covers all
+START_STRETCHES = 1500  # stretches, about, from all parts of the documents, on which the first states are found
 ROUNDS = 2             # Baum-Welch rounds over the whole training corpus
 STRETCH = 512          # training reads documents in stretches of this many words; scoring reads them whole
 DISCOUNT = 0.75        # taken from every rare word's count and left to unseen words of its class
@@ -163,7 +163,7 @@ def _blocks(column, tokens_at_once: int = 1_000_000):
 
 
 def _first_states(texts: list[bytes], overall: np.ndarray) -> dict:
-    """States found on a small sample, from a seeded random division of its documents."""
+    """States found on a small sample, from a seeded random division of its stretches."""
     symbols, counts = _stretches(texts)
     rng = np.random.default_rng(11)
     model = _model(np.ones(STATES), np.eye(STATES) * 200.0,
@@ -233,9 +233,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     overall = np.concatenate((known, np.zeros(FREQUENT - len(known)), mass)) + 0.01
     overall /= overall.sum()
 
-    share = min(1.0, START_DOCS / max(1, symbols.where("NOT held_out").count()))
-    sample = symbols.where("NOT held_out").where(F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < int(share * 1_000_000))
-    sample = [bytes(r.symbols)[:2 * STRETCH] for r in sample.select("symbols", "row").orderBy("row").collect()]
+    training, size = symbols.where("NOT held_out"), 2 * STRETCH
+    pieces = F.expr(f"(length(symbols) - 1) div {size} + 1")
+    share = min(1.0, START_STRETCHES / max(1, training.agg(F.sum(pieces)).first()[0] or 0))
+    drawn = F.filter(F.sequence(F.lit(0).cast("long"), pieces - 1),
+                     lambda piece: F.pmod(F.xxhash64("row", piece), F.lit(1_000_000)) < int(share * 1_000_000))
+    stretch = F.transform(drawn, lambda piece: F.struct(
+        piece.alias("piece"), F.substring("symbols", (piece * size + 1).cast("int"), F.lit(size)).alias("symbols")))
+    sample = [bytes(r.symbols) for r in training.select("row", F.inline(stretch)).orderBy("row", "piece").collect()]
     model = _first_states(sample, overall) if sample else _model(np.ones(STATES), np.eye(STATES), np.ones((SYMBOLS, STATES)), overall)
     for _ in range(ROUNDS if sample else 0):
         model = _train_round(symbols, model, overall)

@@ -74,3 +74,18 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", True), (2, None, None)], "doc_id long, text string, held_out boolean")
     assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in hmm.score_texts(docs).collect()} == {(1, 3, 0, 0), (2, 1, 0, 0)}
     assert hmm.score_texts(docs.where("false")).count() == 0
+
+
+def test_first_states_see_all_parts_of_long_texts(spark, monkeypatch):
+    seen, first_states = [], hmm._first_states
+
+    def watched(texts, overall):
+        seen.extend(texts)
+        return first_states(texts, overall)
+
+    monkeypatch.setattr(hmm, "_first_states", watched)
+    docs = spark.createDataFrame([(i, "a b " * 300 + "c d " * 400, False) for i in range(3)],
+                                 "doc_id long, text string, held_out boolean")
+    assert hmm.score_texts(docs).count() == 3
+    assert sorted(len(text) // 2 for text in seen) == [377] * 3 + [hmm.STRETCH] * 6
+    assert len(set(np.frombuffer(b"".join(seen), "<u2"))) == 5
