@@ -2,8 +2,9 @@
 
 In each tree every vector has a long string of hash bits, and the tree is the sorted array of these strings.  A query
 descends to its longest matching prefixes and then climbs in all trees at once, one bit at a time, until the
-prefixes reached hold enough candidates.  Arrays are cut into ranges that tasks sort and search; what is "enough" is
-measured beforehand by comparing some queries with all vectors.
+prefixes reached hold enough candidates.  Arrays are cut into ranges that tasks sort and search; a range crowded by
+vectors with one string is dealt into blocks, and its queries visit each of them.  What is "enough" is measured
+beforehand by comparing some queries with all vectors.
 """
 
 from __future__ import annotations
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from kernelhouse.llm.common import materialize
 from kernelhouse.llm.vectors import distinct_vectors, matrix
+from kernelhouse.operators.joins import bounded_broadcast
 
 TREES = 10
 BITS = 48
 RANGE = 4000         # vectors in one range of a sorted array, about
+BLOCK = 16_000       # vectors of a range that one task searches, about
 SAMPLE = 20_000      # vectors on which thresholds and ranges are fitted, about
 TRIALS = 100         # queries, about, compared with all vectors to settle the number of candidates
 RECALL = 0.95        # share of true neighbours that the candidates of these queries must hold
@@ -139,6 +142,15 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "ve
     model["enough"] = max(_settle(nodes, model, trials, own, k), min(1.0, 2 * k / rows)) if len(trials) else 1.0
     shared = spark.sparkContext.broadcast(model)
 
+    def sizes(batches):
+        model = shared.value
+        for batch in batches:
+            vectors = matrix(batch.column("vector"))
+            hashes = strings(model, vectors) if len(vectors) else np.empty((0, TREES), np.int64)
+            for tree in range(TREES):
+                cell, n = np.unique(np.searchsorted(model["bounds"][tree], hashes[:, tree], side="right"), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cell + (tree << 32)), pa.array(n)], ["cell", "n"])
+
     def index(batches):
         model = shared.value
         for batch in batches:
@@ -189,7 +201,14 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "ve
 
     stored = nodes.mapInArrow(index, "cell long, hash long, node long, vector array<double>")
     asked = asking.mapInArrow(ask, "cell long, low long, high long, query long, vector array<double>")
-    pairs = (stored.groupBy("cell").cogroup(asked.groupBy("cell")).applyInArrow(search, "query long, node long, score double")
+    crowded = bounded_broadcast(materialize(
+        nodes.select("vector").mapInArrow(sizes, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+        .where(F.col("n") > BLOCK).select("cell", F.ceil(F.col("n") / BLOCK).alias("blocks"))))
+    blocks = F.coalesce("blocks", F.lit(1).cast("long"))
+    stored = stored.join(crowded, "cell", "left").withColumn("block", F.pmod(F.xxhash64("node"), blocks)).drop("blocks")
+    asked = (asked.join(crowded, "cell", "left")
+             .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).drop("blocks"))
+    pairs = (stored.groupBy("cell", "block").cogroup(asked.groupBy("cell", "block")).applyInArrow(search, "query long, node long, score double")
              .groupBy("query", "node").agg(F.max("score").alias("score")))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     pairs = pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= 2 * k + 2).drop("place")

@@ -108,3 +108,28 @@ def test_group_of_near_copies(spark, monkeypatch):
     assert (found <= links).all() and found.sum() >= 0.99 * links.sum()
     assert {got[i].component_id for i in range(1000)} == {0}
     assert sizes.value == 0
+
+
+def test_nearest_among_vectors_with_one_string(spark, monkeypatch):
+    monkeypatch.setattr(prefix_forest, "RANGE", 10)
+    monkeypatch.setattr(prefix_forest, "BLOCK", 15)
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(2000, 16))
+    vectors[:60] = vectors[0] + rng.normal(size=(60, 16)) * 1e-5
+    largest, top = spark.sparkContext.accumulator(0), prefix_forest._top
+
+    def watched(queries, stored, k):
+        largest.add(len(queries) == 3 and 45 < len(stored) < 2000)
+        return top(queries, stored, k)
+
+    monkeypatch.setattr(prefix_forest, "_top", watched)
+    # Every tree offers all vectors, so that the answers are exact.
+    monkeypatch.setattr(prefix_forest, "_settle", lambda *_: float(prefix_forest.TREES))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(4)
+    got = prefix_forest.nearest(rows, rows.where("vec_id < 3"), 10).collect()
+    products = vectors[:3] @ vectors.T
+    for query in range(3):
+        products[query, query] = -np.inf
+        scores = sorted((r.score for r in got if r.query_id == query), reverse=True)
+        assert scores == pytest.approx(np.sort(products[query])[:-11:-1], rel=1e-12)
+    assert largest.value == 0
