@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import assert_same
+from helpers import assert_same
 from kernelhouse.plans import jobs
 from kernelhouse.plans.statements import sql_statements
 

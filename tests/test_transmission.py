@@ -10,7 +10,7 @@ from decimal import Decimal as D
 import numpy as np
 import pytest
 
-from conftest import data_dir, rows_of
+from helpers import data_dir, rows_of
 from kernelhouse.plans import jobs, loading, transmission
 from kernelhouse.schema import CALENDAR, NODES, READINGS, ZONES
 from kernelhouse.sources.seed import reading_row
