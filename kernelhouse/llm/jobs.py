@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelhouse.llm import chat, hmm, language, line_quality, mixing, packing, prefix_forest, projection_forest, repeats, simhash
+from kernelhouse.llm import (chat, hmm, interleaving, language, line_quality, manifest, mixing, packing, prefix_forest, projection_forest,
+                             repeats, resampling, simhash)
 from kernelhouse.llm.common import read
 
 QUALITY_THRESHOLD = 0.3  # documents scoring below it are bad
@@ -92,3 +93,27 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format all conversations and report, read back from the token ids, what each one says and trains on."""
     file = tokenizer_path("byte_bpe_50k.json")
     return chat.read_back(chat.format_conversations(conversations, file), file)
+
+
+def mixed_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Shard and slot of every document, so that 8 shards of as many documents hold the same mixture of sources."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read(spark, base, "documents").select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                                 F.crc32(text).alias("text_crc32"))
+    return interleaving.interleave(docs, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def benchmark_like(spark: SparkSession, base: str) -> DataFrame:
+    """Weight and score of every document by its likeness to the benchmark, and the rank of those drawn."""
+    return (resampling.resample(read(spark, base, "documents"), read(spark, base, "benchmark"))
+            .select("doc_id", "n_features", "weight", "score", "rank", "n_words"))
+
+
+def manifest_checks(docs: DataFrame, found: str) -> DataFrame:
+    """The manifest of ``docs``, and whether the texts in column ``found`` still lead to its root."""
+    leaf = manifest.leaf_digest()
+    claimed = F.when(~F.col(found).eqNullSafe(F.col("text")), manifest.leaf_digest(text=F.col(found))).otherwise(leaf)
+    return manifest.prove(docs.select("doc_id", "source", leaf.alias("leaf"), claimed.alias("claimed"))).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified", "source")
