@@ -175,11 +175,12 @@ def _farthest_from_affine_hull(y: np.ndarray, chosen: list[int]) -> int:
     return int(np.argmax(np.linalg.norm(resid, axis=1)))
 
 
-def kernel_indices(points: np.ndarray, eps: float) -> np.ndarray:
+def kernel_indices(points: np.ndarray, eps: float, held: int = 0) -> np.ndarray:
     """Row positions of an epsilon-kernel of ``points`` (n x d, n >= 1), ascending.
 
     Ties between equal points go to the lowest position, so sorting rows by id first makes the result
-    independent of input order.
+    independent of input order.  The first ``held`` points belong to a kernel already: the result's hull covers theirs,
+    so that whatever they stood for stays covered, and holds only points on its surface.
     """
     n = len(points)
     if n == 0:
@@ -190,7 +191,7 @@ def kernel_indices(points: np.ndarray, eps: float) -> np.ndarray:
         return np.array([0])
     if dim == 1:
         return np.unique([int(np.argmin(y[:, 0])), int(np.argmax(y[:, 0]))])
-    chosen = sorted({int(i) for i in np.argmax(y @ _start_directions(dim).T, axis=0)})
+    chosen = sorted({int(i) for i in np.argmax(y @ _start_directions(dim).T, axis=0)} | set(range(held)))
     grow = 1.0 / (1.0 - eps)
     candidates = np.arange(n)
     hull = _hull2d if dim == 2 else _hull3d
@@ -221,7 +222,8 @@ def kernel_indices(points: np.ndarray, eps: float) -> np.ndarray:
         candidates = np.concatenate(keep) if keep else candidates[:0]
         added = {int(i) for i in best_idx if i >= 0} - set(chosen)
         if not added:
-            return np.array(chosen)
+            on_surface = ((y[chosen] @ normals.T - offsets) > -_TOL).any(axis=1)
+            return np.array(chosen)[on_surface] if held else np.array(chosen)
         chosen = sorted(set(chosen) | added)
 
 

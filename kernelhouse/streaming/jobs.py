@@ -9,7 +9,7 @@ from kernelhouse.plans import loading
 from kernelhouse.session import new_work_dir
 from kernelhouse.sources.tables import read_stream, read_table
 from kernelhouse.streaming import pipelines
-from kernelhouse.streaming.sinks import appended_rows, current_rows, run_available
+from kernelhouse.streaming.sinks import appended_rows, current_groups, current_rows, run_available
 
 
 def stream_hourly_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -30,6 +30,15 @@ def stream_zone_energy(spark: SparkSession, base: str) -> DataFrame:
     return current_rows(spark, f"{work}/table", ["zone_id", "reading_date"])
 
 
+def stream_zone_kernel(spark: SparkSession, base: str) -> DataFrame:
+    """A current kernel (eps 0.05) of every zone-day from the readings stream."""
+    work = new_work_dir(spark, "stream-kernel")
+    q = pipelines.zone_kernel_stream(read_stream(spark, base, "kernel_readings"), read_table(spark, base, "sensor_nodes"),
+                                     f"{work}/table", f"{work}/checkpoint")
+    run_available(q)
+    return current_groups(spark, f"{work}/table", ["zone_id", "reading_date"])
+
+
 def stream_battery_status(spark: SparkSession, base: str) -> DataFrame:
     """Latest battery level and status per node from the readings stream."""
     work = new_work_dir(spark, "stream-battery")

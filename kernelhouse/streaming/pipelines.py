@@ -9,6 +9,8 @@ stop, which suits scheduled runs; pass another trigger for a continuously runnin
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,9 @@ from pyspark.sql import types as T
 from kernelhouse.functions.columns import battery_status, exact_mean, hour_bucket, recency_id, recency_key, recency_time
 from kernelhouse.operators import conform
 from kernelhouse.operators.joins import NODE_DIMENSION_ROWS, bounded_broadcast
+from kernelhouse.operators.kernel import kernel_points
 from kernelhouse.operators.limits import alert_rows
+from kernelhouse.operators.moving_kernel import moving_kernels
 from kernelhouse.plans import loading
 from kernelhouse.schema import READING_COLUMNS, READINGS
 from kernelhouse.session import checkpoint_root
@@ -109,6 +113,16 @@ def feed_hourly_stream(feed: DataFrame, nodes: DataFrame, out: str, checkpoint:
     return _start(rows, checkpoint, "append", change_log_writer(out), trigger)
 
 
+def zone_kernel_stream(readings: DataFrame, nodes: DataFrame, out: str, checkpoint: str, eps: Decimal = Decimal("0.05"),
+                       trigger: dict | None = None):
+    """A small kernel of every zone-day, written whole to a change log whenever a batch brings it new readings.
+
+    Readings may come in any order and none is dropped as late.  The checkpoint holds the kernels and point counts, never
+    the readings they were chosen from.
+    """
+    return _start(moving_kernels(kernel_points(readings, nodes), eps), checkpoint, "update", change_log_writer(out), trigger)
+
+
 ARRIVALS = T.StructType([*READINGS.fields, T.StructField("msg_id", T.LongType()),
                          T.StructField("received_at", T.TimestampNTZType()), T.StructField("replaces", T.BooleanType()),
                          T.StructField("_batch", T.LongType())])

@@ -41,6 +41,13 @@ def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_batch")
 
 
+def current_groups(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The rows that each group of a change log had when it was last written; groups are always written whole."""
+    log = spark.read.parquet(path)
+    newest = F.max("_batch").over(Window.partitionBy(*keys))
+    return log.withColumn("_newest", newest).where("_batch = _newest").drop("_newest", "_batch")
+
+
 def appended_rows(spark: SparkSession, path: str) -> DataFrame:
     """All rows of an append log."""
     return spark.read.parquet(path).drop("_batch")
