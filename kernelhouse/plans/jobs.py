@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kernelhouse.operators import checks, conform, kernel
-from kernelhouse.plans import loading, monitoring, reports, transmission
+from kernelhouse.plans import loading, monitoring, neighbours, reports, transmission
 from kernelhouse.session import new_work_dir
 from kernelhouse.sources.tables import load_warehouse, read_present, read_table
 
@@ -436,3 +436,20 @@ def hop_energy_profile(spark: SparkSession, base: str) -> DataFrame:
 def zone_day_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Zone-days whose mean temperature or humidity is more than three standard deviations from the zone's."""
     return monitoring.zone_day_anomalies(load_warehouse(spark, base))
+
+
+# ---------------------------------------------------------------- nodes and their neighbours
+
+def neighbour_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly mean difference between each node and its nearest neighbour."""
+    return neighbours.neighbour_drift(load_warehouse(spark, base))
+
+
+def neighbour_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Each node's daily mean temperature against that of the nodes around it."""
+    return neighbours.neighbour_outliers(load_warehouse(spark, base))
+
+
+def maintenance_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Nodes with low batteries grouped into trips."""
+    return neighbours.maintenance_visits(load_warehouse(spark, base))
