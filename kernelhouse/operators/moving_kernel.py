@@ -27,6 +27,7 @@ from kernelhouse.schema import FEATURES
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HELD_ROWS = 200_000  # rows that a task gathers before it reduces them
+FEW_ROWS = 256       # a zone-day's rows in a task are passed on as they are up to this number
 _VALUES = [f"{name}_cents" for name in FEATURES]
 _ROWS = "reading_id bigint, zone_id bigint, reading_date date, " + ", ".join(f"{v} bigint" for v in _VALUES) + ", points bigint"
 _STATE = "points bigint, reading_id array<bigint>, " + ", ".join(f"{v} array<bigint>" for v in _VALUES)
@@ -35,8 +36,10 @@ _STATE = "points bigint, reading_id array<bigint>, " + ", ".join(f"{v} array<big
 def _local_kernels(eps: float):
     """A ``mapInPandas`` function that leaves each zone-day's local kernel; its first row counts the points."""
     def reduce_rows(held: list[pd.DataFrame]) -> pd.DataFrame:
-        kept = []
-        for _, group in pd.concat(held).groupby(["zone_id", "reading_date"], sort=False):
+        rows = pd.concat(held)
+        many = rows.groupby(["zone_id", "reading_date"])["points"].transform("size") > FEW_ROWS
+        kept = [rows[~many]]
+        for _, group in rows[many].groupby(["zone_id", "reading_date"], sort=False):
             kernel = group.iloc[hull.kernel_indices(group[_VALUES].to_numpy(float), eps)].copy()
             kernel["points"] = [len(group), *[0] * (len(kernel) - 1)]
             kept.append(kernel)

@@ -52,7 +52,7 @@ def nearest_other(nodes: DataFrame, within: str, first_m: int = 100) -> DataFram
     """
     checkpoint_root(nodes.sparkSession)
     place = [within, "latitude", "longitude"]
-    placed = nodes.select("node_id", *place).dropna()
+    placed = nodes.select("node_id", *place).dropna().checkpoint(eager=True)
     lowest = placed.groupBy(*place).agg(F.min("node_id").alias("site_id"))
     second = (placed.join(lowest, place).where("node_id > site_id").groupBy("site_id").agg(F.min("node_id").alias("second_id")))
     sites = lowest.join(second, "site_id", "left").checkpoint(eager=True)

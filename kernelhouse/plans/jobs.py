@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kernelhouse.operators import checks, conform, kernel
-from kernelhouse.plans import loading, monitoring, neighbours, reports, transmission
+from kernelhouse.plans import loading, monitoring, neighbours, reports, summaries, timelines, transmission
 from kernelhouse.session import new_work_dir
 from kernelhouse.sources.tables import load_warehouse, read_present, read_table
 
@@ -453,3 +453,28 @@ def neighbour_outliers(spark: SparkSession, base: str) -> DataFrame:
 def maintenance_visits(spark: SparkSession, base: str) -> DataFrame:
     """Nodes with low batteries grouped into trips."""
     return neighbours.maintenance_visits(load_warehouse(spark, base))
+
+
+# ---------------------------------------------------------------- behaviour over time
+
+def node_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Each node's reporting sessions and the outages of 24 hours or more between them."""
+    return timelines.node_outages(read_table(spark, base, "kernel_readings"))
+
+
+def energy_level_shifts(spark: SparkSession, base: str) -> DataFrame:
+    """Lasting levels of each zone's hourly mean energy per reading."""
+    return timelines.energy_level_shifts(load_warehouse(spark, base))
+
+
+def energy_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Energy by zone, zone type and in all, per day, month, year and in all."""
+    return timelines.energy_totals(load_warehouse(spark, base))
+
+
+def quality_summaries(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Store summaries of the days that ``path`` lacks and report every zone's months from the stored ones."""
+    wh = load_warehouse(spark, base)
+    path = path or f"{new_work_dir(spark, 'summaries')}/zone_days"
+    summaries.add_summaries(wh.readings, wh.nodes, path)
+    return summaries.period_quality(spark.read.parquet(path))
