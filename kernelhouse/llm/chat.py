@@ -148,15 +148,18 @@ def read_back(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
                     state = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                 ids, mask = np.frombuffer(ids, "<u4"), np.frombuffer(mask, np.int8)
                 cuts = np.flatnonzero(ids >= reserved)
-                segments = [ids[a + 1:b] for a, b in zip(cuts, cuts[1:]) if ids[a] != reserved + 2]
-                trained = [bool(mask[a + 1:b].any()) for a, b in zip(cuts, cuts[1:]) if ids[a] == reserved + 1]
-                words = [unescape(t) for t in tokenizer.decode_batch([s.tolist() for s in segments], skip_special_tokens=False)]
-                for role, content, learn in zip(words[::2], words[1::2], trained):
+                segments = [(a + 1, b) for a, b in zip(cuts.tolist(), cuts[1:].tolist()) if ids[a] != reserved + 2]
+                # What is trained on is decoded from the ids under the mask, wherever they stand.
+                edges = np.flatnonzero(np.diff(np.concatenate(([0], mask, [0])))).tolist()
+                trained = list(zip(edges[::2], edges[1::2]))
+                spans = list(dict.fromkeys(segments + trained))
+                said = dict(zip(spans, map(unescape, tokenizer.decode_batch([ids[a:b].tolist() for a, b in spans], skip_special_tokens=False))))
+                for role, content in zip(segments[::2], segments[1::2]):
                     state[1] += 1
-                    state[2].update(f"{role}\n{content}\n".encode())
-                    if learn:
-                        state[3] += len(content)
-                        state[4].update(content.encode())
+                    state[2].update(f"{said[role]}\n{said[content]}\n".encode())
+                for content in map(said.__getitem__, trained):
+                    state[3] += len(content)
+                    state[4].update(content.encode())
                 state[5] += len(text)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)], names)
             rows.clear()

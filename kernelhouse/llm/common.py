@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from kernelhouse.session import checkpoint_root
@@ -26,6 +27,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def uniform(*columns) -> Column:
+    """A number from 0 up to 1 that depends on ``columns`` alone, fine enough to draw any share of any table."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
+
+
 def with_fields(df: DataFrame, **kinds: str) -> StructType:
     """``df``'s schema with further fields; the DataFrame's own is left alone."""
     return StructType([*df.schema.fields, *(StructField(name, DataType.fromDDL(kind)) for name, kind in kinds.items())])

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelhouse.llm.common import as_bytes, materialize
+from kernelhouse.llm.common import as_bytes, materialize, uniform
 
 STATES = 6
 FREQUENT = 60_000      # words that are symbols of their own
@@ -61,6 +61,22 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word", "class").agg(F.sum("n").alias("n")))
 
 
+def _most_frequent(words: DataFrame, limit: int) -> list:
+    """The ``limit`` words with the highest counts, equal counts in the words' order.
+
+    Counts fall into a few bands, of which only those that hold the wanted words are put in order; the driver gets the
+    final list and no list of any task's own.
+    """
+    band = F.floor(F.log2("n") * 16)
+    held, lowest = 0, 0
+    for row in sorted(words.groupBy(band.alias("band")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        held, lowest = held + row.words, row.band
+        if held >= limit:
+            break
+    top = materialize(words.where(band >= lowest).orderBy(F.desc("n"), "word").limit(limit))
+    return sorted(top.collect(), key=lambda r: (-r.n, bytes(r.word)))
+
+
 def _symbols(frequent):
     """Each document's symbols and, separately, the words that are not symbols of their own."""
     def run(batches):
@@ -215,7 +231,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     # The end of a text is always a symbol of its own, before the most frequent words.
     ended = counts.where(F.col("word") == F.lit(END)).select("n").first()
     words = counts.where(F.col("word") != F.lit(END))
-    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT - 1).collect()
+    top = _most_frequent(words, FREQUENT - 1)
     frequent = [END, *(bytes(r.word) for r in top)]
     known = np.array([ended.n if ended else 0, *(r.n for r in top)], float)
     listed = spark.sparkContext.broadcast(frequent)
@@ -237,7 +253,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     pieces = F.expr(f"(length(symbols) - 1) div {size} + 1")
     share = min(1.0, START_STRETCHES / max(1, training.agg(F.sum(pieces)).first()[0] or 0))
     drawn = F.filter(F.sequence(F.lit(0).cast("long"), pieces - 1),
-                     lambda piece: F.pmod(F.xxhash64("row", piece), F.lit(1_000_000)) < int(share * 1_000_000))
+                     lambda piece: uniform("row", piece) < share)
     stretch = F.transform(drawn, lambda piece: F.struct(
         piece.alias("piece"), F.substring("symbols", (piece * size + 1).cast("int"), F.lit(size)).alias("symbols")))
     sample = [bytes(r.symbols) for r in training.select("row", F.inline(stretch)).orderBy("row", "piece").collect()]

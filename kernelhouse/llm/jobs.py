@@ -30,7 +30,7 @@ def id_remainder(modulus: int) -> Column:
 
 def simhash_groups(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(read(spark, base, "documents"))
+    return simhash.near_duplicates(read(spark, base, "documents")).drop("text_key")
 
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:

@@ -8,19 +8,17 @@ distinct word's code lengths are computed once per task and a text's length is t
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelhouse.llm.common import as_bytes
+from kernelhouse.llm.common import as_bytes, uniform
 
 SAMPLE_DOCS = 400        # documents learned from per language, about
 ORDER = 3                # bytes of the longest context
 CACHED_WORDS = 400_000   # words whose code lengths a task keeps
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _contexts(words: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -99,7 +97,7 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextT
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_docs / n))])
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.element_at(share, F.col("lang")) * 1_000_000
+    drawn = uniform("doc_id") < F.element_at(share, F.col("lang"))
     samples: dict[str, list[bytes]] = {lang: [] for lang in counts}
     for row in known.where(drawn).select("lang", "text").collect():
         samples[row.lang].append(row.text.encode())
@@ -121,7 +119,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
             langs, scores = [], []
             texts = as_bytes(batch.column("text"))
             for at in range(0, len(texts), 256):
-                some = [t if t is not None and trees and _LETTER.search(t.decode()) else None for t in texts[at:at + 256]]
+                some = [t if t is not None and trees and any(map(str.isalpha, t.decode())) else None for t in texts[at:at + 256]]
                 split = [normal(t) if t else [] for t in some]
                 if used > CACHED_WORDS or not used:
                     place, costs, used = {}, np.empty((0, len(trees.languages) if trees else 0)), 0

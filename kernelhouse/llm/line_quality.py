@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kernelhouse.llm.common import as_bytes, with_fields
+from kernelhouse.llm.common import as_bytes, uniform, with_fields
 
 SAMPLE_DOCS = 4000  # labelled documents that the model is fitted on, at most about this many
 
@@ -167,7 +167,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     """
     marked = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)")
     share = min(1.0, sample_docs / max(1, marked.count()))
-    chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = marked.where(uniform("doc_id") < share)
 
     def shapes(batches):
         for batch in batches:

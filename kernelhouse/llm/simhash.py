@@ -40,7 +40,7 @@ def fingerprint(words: list[bytes], shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp`` (the fingerprint's bits as a signed long) of every document's whole text.
+    """``doc_id``, ``text_key`` (a hash of the text) and ``fp`` (the fingerprint's bits as a signed long) of every whole text.
 
     Letters A-Z are lower-cased; a null, empty or blank text has fingerprint zero, a text of fewer words than a
     shingle is hashed whole.
@@ -49,9 +49,10 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
         for batch in batches:
             values = [fingerprint((text or b"").lower().split(), shingle) for text in as_bytes(batch.column("text"))]
             fp = np.array(values, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(fp)], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(fp)], ["doc_id", "text_key", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fp long")
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+            .mapInArrow(run, "doc_id long, text_key long, fp long"))
 
 
 def _match(max_bits: int):
@@ -143,13 +144,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     groups = (nodes.join(found, "node", "left")
               .select("fp", F.coalesce("component", "node").alias("component_id")))
     return (prints.join(groups, "fp", "left")
-            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document, the smallest ``doc_id``, of each group of near-duplicates.
 
-    All columns stay as they are.  Rows that repeat the kept ``doc_id`` and rows without one stay too.
+    All columns stay as they are.  Rows that repeat the kept ``doc_id`` and rows without one stay too.  Of several texts
+    under one ``doc_id``, only those go that copy a smaller one's.
     """
-    copies = near_duplicates(docs, shingle, max_bits).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicates(docs, shingle, max_bits).where("doc_id != component_id").select(
+        F.col("doc_id").alias("copy_id"), F.col("text_key").alias("copy_key"))
+    return docs.join(copies, (docs["doc_id"] == F.col("copy_id")) & (F.xxhash64(docs["text"]) == F.col("copy_key")), "left_anti")

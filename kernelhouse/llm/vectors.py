@@ -12,7 +12,7 @@ from kernelhouse.llm.common import materialize
 def distinct_vectors(table: DataFrame, id_col: str, vector_col: str, members: int = 0) -> DataFrame:
     """``node`` (smallest id), ``copies``, ``vector`` (doubles) and the ``members`` smallest ids of equal vectors.
 
-    Vectors that are null, zero or hold a null or non-finite component are left out.
+    Vectors that are null, zero or hold a null or non-finite component are left out; the others must be equally long.
     """
     vector = F.transform(F.col(vector_col), lambda x: x.cast("double") + F.lit(0.0))
     usable = (F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -25,7 +25,11 @@ def distinct_vectors(table: DataFrame, id_col: str, vector_col: str, members: in
             F.slice(F.sort_array(F.collect_set("id")), 1, members).alias("ids"))
         grouped = chunks.groupBy("vector").agg(F.slice(F.sort_array(F.flatten(F.collect_list("ids"))), 1, members).alias("ids"))
         grouped = grouped.withColumn("node", F.col("ids")[0])
-    return materialize(grouped)
+    distinct = materialize(grouped)
+    shortest, longest = distinct.agg(F.min(F.size("vector")), F.max(F.size("vector"))).first()
+    if shortest != longest:
+        raise ValueError(f"vectors have {shortest} to {longest} components; all need the same number")
+    return distinct
 
 
 def matrix(column) -> np.ndarray:

@@ -40,3 +40,15 @@ def test_round_trip(spark):
         ids = np.frombuffer(r.ids, "<u4")
         assert (ids == tokenizer.get_vocab_size()).sum() == r.n_turns == r.formatted.count(chat.START)
     assert chat.read_back(chat.format_conversations(df.where("false"), file), file).count() == 0
+
+
+def test_a_shifted_mask_is_seen(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up turns.
+    df = spark.createDataFrame([(1, 0, "user", "one two three"), (1, 1, "assistant", "four five six")], "conv_id long, turn long, role string, text string")
+    formatted = chat.format_conversations(df, file)
+    row = formatted.first().asDict()
+    row["loss_mask"] = bytes(row["loss_mask"][1:]) + b"\0"
+    shifted = spark.createDataFrame([tuple(row.values())], formatted.schema)
+    right, wrong = (chat.read_back(d, file).first() for d in (formatted, shifted))
+    assert right.turns_sha256 == wrong.turns_sha256 and right.loss_sha256 != wrong.loss_sha256

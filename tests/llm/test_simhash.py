@@ -84,3 +84,9 @@ def test_long_chain_is_one_component(spark):
     n = 200
     edges = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1000), (None, 3), (7, 6)], "x long, y long")
     assert {(r.node, r.component) for r in connected_components(edges).collect()} == {(i, 0) for i in range(n + 1)}
+
+
+def test_another_text_under_a_copys_id_stays(spark):
+    docs = spark.createDataFrame([(1, "some words that two documents share"), (2, "some words that two documents share"), (2, "quite another text, found nowhere else")],
+                                 "doc_id long, text string")
+    assert {(r.doc_id, r.text[:5]) for r in simhash.drop_near_duplicates(docs).collect()} == {(1, "some "), (2, "quite")}

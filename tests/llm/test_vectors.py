@@ -133,3 +133,9 @@ def test_nearest_among_vectors_with_one_string(spark, monkeypatch):
         scores = sorted((r.score for r in got if r.query_id == query), reverse=True)
         assert scores == pytest.approx(np.sort(products[query])[:-11:-1], rel=1e-12)
     assert largest.value == 0
+
+
+def test_vectors_of_unequal_length_are_refused(spark):
+    table = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(ValueError, match="1 to 2 components"):
+        prefix_forest.nearest(table, table, k=1)
