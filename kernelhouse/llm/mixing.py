@@ -1,9 +1,9 @@
 """Mixing of document sources to target word counts by entropy balancing.
 
-Each source gets a target from its weight.  Document rates are the ones that meet the targets while staying closest,
-in entropy per word, to the preference each document came with: ``preference * exp(multiplier of the source)``, at
-most ``limit``.  The multipliers solve the convex dual by Newton steps over sums that Spark combines per source and
-preference.  Rates are then rounded to whole copies, with the fractions spent so that each source meets its target.
+Each source gets a target from its weight.  Document rates are the ones that meet the targets while staying closest, in
+entropy per document, to the preference each document came with: ``preference * exp(multiplier * size)``, at most
+``LIMIT``, with one multiplier per source.  The multipliers solve the convex dual by Newton steps over distributed sums.
+Rates are then rounded to whole copies, with the fractions spent so that each source meets its target.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from kernelhouse.operators.joins import NODE_DIMENSION_ROWS, bounded_broadcast
 
 WEIGHTS = (5, 2, 1)
 LIMIT = 3             # most copies of a document, and of a source's words
-STEPS = 40            # Newton steps; each is exact once no further document reaches the limit
+STEPS = 60            # Newton steps at most; ten or so reach the precision
+PRECISION = 1e-9      # share of a target that the rates may miss before they are rounded
 PASSES = 5            # rounds that close the gap left by rounding
 PREFERENCE_GRID = 100  # preferences are rounded to this fraction, which bounds the groups per source
 
@@ -51,16 +52,47 @@ def _targets(sources: DataFrame, weights: tuple[int, ...]) -> DataFrame:
             .drop("level", "weight"))
 
 
-def _tilts(sized: DataFrame, weights: tuple[int, ...]) -> DataFrame:
-    """Per source: its words, target and ``tilt``, the exponential of its multiplier."""
-    groups = sized.groupBy("source", "liking").agg(F.sum("size").alias("words"))
-    sources = groups.groupBy("source").agg(F.sum("words").alias("source_size"),
-                                           F.collect_list(F.struct("liking", "words")).alias("groups"))
-    # A Newton step of the dual in terms of the tilt: words still missing over words that grow with the tilt.
-    step = f"""aggregate(sequence(1, {STEPS}), 0D, (tilt, i) -> tilt + coalesce(
-        (target - aggregate(groups, 0D, (s, g) -> s + g.words * least({LIMIT}D, g.liking * tilt)))
-        / nullif(aggregate(groups, 0D, (s, g) -> s + if(g.liking * tilt < {LIMIT}, g.words * g.liking, 0D)), 0D), 0D))"""
-    return _targets(sources, weights).withColumn("tilt", F.expr(step)).drop("groups")
+def _rate():
+    """Copies of a document at its source's ``multiplier``, before rounding."""
+    tilted = F.col("liking") * F.exp(F.col("multiplier") * F.col("size"))
+    return F.least(F.lit(float(LIMIT)), F.when(F.col("size") == 0, F.col("liking")).otherwise(tilted))
+
+
+def _multipliers(sized: DataFrame, weights: tuple[int, ...]) -> DataFrame:
+    """Per source: its words, target and the ``multiplier`` at which its documents' rates add up to the target.
+
+    Each step adds up, over the documents of all sources, the words taken at the present multipliers and how fast they
+    grow, and moves every source's multiplier by Newton's rule.  A step that would leave the bracket known to hold the
+    solution goes to its middle instead.  Documents equal in source, size and preference are added up once.
+    """
+    alike = materialize(sized.where("size > 0").groupBy("source", "size", "liking").agg(F.count("*").alias("docs")))
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    # A source that has to give all it may has no finite multiplier.
+    full = F.col("target") >= LIMIT * F.col("source_size") * (1 - 1e-12)
+    state = materialize(_targets(sources, weights).withColumns({
+        "multiplier": F.when(full & (F.col("source_size") > 0), float("inf")).otherwise(0.0),
+        "low": F.lit(float("-inf")), "high": F.lit(float("inf"))}))
+    numbers = state.select(F.col("source").alias("of"), "source_no")
+    alike = materialize(alike.join(bounded_broadcast(numbers), F.col("source").eqNullSafe(F.col("of"))).select("source_no", "size", "liking", "docs"))
+    words = F.col("docs") * F.col("size")
+    for _ in range(STEPS):
+        open_sources = state.where(~full)
+        sums = (alike.join(bounded_broadcast(open_sources.select("source_no", "multiplier")), "source_no").withColumn("rate", _rate())
+                .groupBy("source_no").agg(F.sum(words * F.col("rate")).alias("taken"),
+                                          F.sum(F.when(F.col("rate") < LIMIT, words * F.col("size") * F.col("rate"))).alias("slope")))
+        moved = state.join(sums, "source_no", "left")
+        over, here = F.col("taken") > F.col("target"), F.col("multiplier")
+        moved = moved.withColumns({"low": F.when(over, F.col("low")).otherwise(here), "high": F.when(over, here).otherwise(F.col("high"))})
+        newton = here + (F.col("target") - F.col("taken")) / F.nullif("slope", F.lit(0.0))
+        inside = (newton >= F.col("low")) & (newton <= F.col("high"))
+        step = F.when(F.col("taken").isNull(), here).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2)
+        off = F.abs(F.col("taken") - F.col("target")) / F.col("target")
+        done = F.coalesce(off < PRECISION, F.lit(True))
+        state = materialize(moved.select("source", "source_size", "source_no", "target", F.when(done, here).otherwise(step).alias("multiplier"),
+                                         "low", "high", done.alias("done")))
+        if state.where("NOT done").isEmpty():
+            break
+    return state.drop("low", "high", "done")
 
 
 def _alike():
@@ -78,7 +110,6 @@ def _rates(sized: DataFrame, sources: DataFrame, repeats: DataFrame) -> DataFram
 
     Rows that are alike share a place and are taken together; ``bulk`` is the words of them all.
     """
-    rate = F.least(F.lit(float(LIMIT)), F.col("liking") * F.col("tilt"))
     unit = F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 11) / F.lit(float(1 << 53))
     # Documents come in the order of a uniform draw over their fraction, mapped to 24 bits.
     place = F.when((F.col("part") > 1e-9) & (F.col("size") > 0),
@@ -86,7 +117,7 @@ def _rates(sized: DataFrame, sources: DataFrame, repeats: DataFrame) -> DataFram
     joined = sized.join(bounded_broadcast(sources.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
     joined = (joined.withColumn("alike", _alike()).join(bounded_broadcast(repeats, NODE_DIMENSION_ROWS), "alike", "left")
               .withColumn("bulk", F.col("size") * F.coalesce("times", F.lit(1))).drop("alike", "times"))
-    return (joined.drop("of").withColumn("rate", rate).withColumn("whole", F.floor(F.col("rate") + 1e-9))
+    return (joined.drop("of").withColumn("rate", _rate()).withColumn("whole", F.floor(F.col("rate") + 1e-9))
             .withColumn("part", F.col("rate") - F.col("whole")).withColumn("place", place))
 
 
@@ -125,7 +156,7 @@ _TAKEN = "exists(cuts, c -> bulk <= c.gap AND place < c.cut)"
 
 def _plan(sized: DataFrame, weights: tuple[int, ...]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The tables of sources and of repeated rows that settle how often each document is taken."""
-    sources, repeats = materialize(_tilts(sized, weights)), materialize(_repeats(sized))
+    sources, repeats = _multipliers(sized, weights), materialize(_repeats(sized))
     return sources, repeats, _spend_fractions(_rates(sized, sources, repeats), sources)
 
 

@@ -1,5 +1,6 @@
 """Targets against repeated resharing; taken words against the targets."""
 
+import math
 import random
 from collections import defaultdict
 
@@ -69,3 +70,23 @@ def test_repeated_rows_do_not_keep_others_out(spark):
     for r in got:
         taken[r.source] += r.size * r.copies
     assert taken == {f"s{source:02}": (2100, 900)[source % 2] for source in range(12)}
+
+
+def test_rates_solve_the_constraints_directly(spark):
+    """Every source's rates follow one exponential of the size, found here by bisection."""
+    rng = random.Random(3)
+    rows = [(i, int(rng.paretovariate(1.1) * 4) % 4000 + 1, rng.choice("aabbbbbbbbc"), rng.choice([1.0, 0.5])) for i in range(900)]
+    sized = spark.createDataFrame(rows, "doc_id long, size long, source string, liking double").repartition(3)
+    for source in mixing._multipliers(sized, (5, 2, 1)).collect():
+        members = [(size, liking) for _, size, of, liking in rows if of == source.source]
+
+        def taken(multiplier):
+            return sum(size * min(3.0, liking * math.exp(min(700.0, multiplier * size))) for size, liking in members)
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            low, high = ((low + high) / 2, high) if taken((low + high) / 2) < source.target else (low, (low + high) / 2)
+        if source.target < 3 * source.source_size:
+            assert source.multiplier == pytest.approx(high, rel=1e-6, abs=1e-12)
+            assert taken(source.multiplier) == pytest.approx(source.target, rel=1e-8)
+        else:
+            assert source.multiplier == math.inf
