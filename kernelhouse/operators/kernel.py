@@ -4,11 +4,11 @@ A reading's point is its (temperature, humidity, pressure).  Widths along the pr
 aggregates: each direction contributes a few columns to one grouped aggregate, so the fact is read once
 and never multiplied by the number of directions.
 
-Kernel selection streams each task's partition, sorted by group, through NumPy geometry with
-``mapInPandas``.  Every group goes through the same two steps, however large it is: it is dealt into ``SHARDS``
-parts by a hash of ``reading_id`` and each part is reduced to a local kernel; then the local kernels, whose
-number and size do not grow with the group, are reduced together.  Parts depend only on ids, so the result
-does not depend on how rows are partitioned.
+Kernel selection first finds each group's extreme points along a few directions with combining aggregates.  Points
+strictly inside the hull of these can't change any width, so only the others are shuffled.  They stream, sorted by
+group, through NumPy geometry with ``mapInPandas``, in the same two steps for groups of any size: a group is dealt into
+``SHARDS`` parts by a hash of ``reading_id`` and each part is reduced to a local kernel; then the local kernels are
+reduced together.  Nothing depends on how rows are partitioned.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ cloudpickle.register_pickle_by_value(hull)
 GROUP = ("zone_id", "reading_date")
 DIRECTIONS_AT_ONCE = 64  # directions computed in one pass over the points; more take further passes
 SHARDS = 1024  # parts in which every group is reduced first
+# Directions, in both senses, of the extremes that span a group's first hull.
+HULL_DIRECTIONS = ((1, 0, 0), (0, 1, 0), (0, 0, 1), (1, 1, 1), (1, 1, -1), (1, -1, 1), (-1, 1, 1))
 
 
 def kernel_points(readings: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -89,23 +91,24 @@ def directional_width(points: DataFrame, directions: list[tuple[int, int, int, i
 def _widths(points: DataFrame, directions: list[tuple[int, int, int, int]]) -> DataFrame:
     """Per group and direction: points, width and the readings at the largest and smallest projection.
 
-    The extreme readings come from the maximum of (projection, -reading_id) and the minimum of
-    (projection, reading_id), so equal projections go to the lowest reading id without a second pass.
+    The extremes are found first and then the lowest reading id at each of them.  Both passes are hash aggregates over
+    whole numbers; one pass over (projection, id) pairs would have to sort all points.
     """
     projected = _projected(points, directions, "reading_id")
-    aggs = [F.count(F.lit(1)).alias("points")]
-    for d in directions:
-        proj = F.col(f"_p{d[0]}")
-        aggs += [
-            F.max(F.struct(proj.alias("v"), (-F.col("reading_id")).alias("r"))).alias(f"_hi_{d[0]}"),
-            F.min(F.struct(proj.alias("v"), F.col("reading_id").alias("r"))).alias(f"_lo_{d[0]}"),
-        ]
-    wide = projected.groupBy(*GROUP).agg(*aggs)
+    ids = [d[0] for d in directions]
+    extremes = projected.groupBy(F.col("zone_id").alias("_zone"), F.col("reading_date").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_points"), *(end(f"_p{i}").alias(f"_{name}{i}") for i in ids for name, end in (("hi", F.max), ("lo", F.min))))
+    same = F.col("zone_id").eqNullSafe(F.col("_zone")) & (F.col("reading_date") == F.col("_day"))
+    wide = projected.join(bounded_broadcast(extremes), same).groupBy(*GROUP).agg(
+        F.max("_points").alias("points"),
+        *(value for i in ids for name in ("hi", "lo") for value in (
+            F.max(f"_{name}{i}").alias(f"_{name}_{i}"),
+            F.min(F.when(F.col(f"_p{i}") == F.col(f"_{name}{i}"), F.col("reading_id"))).alias(f"_{name}_id_{i}"))))
     per_dir = F.array(*[F.struct(
         F.lit(d[0]).cast("long").alias("direction_id"),
-        _from_hundredths(F.col(f"_hi_{d[0]}.v") - F.col(f"_lo_{d[0]}.v"), "decimal(12,2)").alias("width"),
-        (-F.col(f"_hi_{d[0]}.r")).alias("max_reading_id"),
-        F.col(f"_lo_{d[0]}.r").alias("min_reading_id"),
+        _from_hundredths(F.col(f"_hi_{d[0]}") - F.col(f"_lo_{d[0]}"), "decimal(12,2)").alias("width"),
+        F.col(f"_hi_id_{d[0]}").alias("max_reading_id"),
+        F.col(f"_lo_id_{d[0]}").alias("min_reading_id"),
     ) for d in directions])
     return wide.select(*GROUP, "points", F.inline(per_dir)).select(
         *GROUP, "direction_id", "points", "width", "max_reading_id", "min_reading_id")
@@ -180,6 +183,29 @@ def _reduce(rows: DataFrame, keys: list[str], eps: float, whole: int = 0) -> Dat
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, "reading_id").mapInPandas(reducer, _KERNEL_SCHEMA)
 
 
+def _outside_first_hull(points: DataFrame) -> DataFrame:
+    """``points`` without those strictly inside the hull of their group's extremes along ``HULL_DIRECTIONS``.
+
+    A point's three measurements are packed into one number, and equal extremes are told apart by a hash of it, so that each
+    extreme is a plain combining aggregate over whole numbers.
+    """
+    t, h, p = (_hundredths(c) for c in FEATURES)
+    spot = F.shiftleft(t, 43) + F.shiftleft(h + F.lit(1 << 17), 25) + p + F.lit(1 << 24)
+    spots = points.select(*GROUP, t.alias("t"), h.alias("h"), p.alias("p"), spot.alias("spot"))
+    spots = spots.withColumn("tie", F.pmod(F.xxhash64("spot"), F.lit(1 << 37)))
+    keys = [F.shiftleft(a * F.col("t") + b * F.col("h") + c * F.col("p"), 37) + F.col("tie") for a, b, c in HULL_DIRECTIONS]
+    ends = [end("spot", key).alias(f"{name}{i}") for i, key in enumerate(keys) for name, end in (("hi", F.max_by), ("lo", F.min_by))]
+    extremes = spots.groupBy(*GROUP).agg(*ends)
+    hulls = (extremes.select(*GROUP, F.array(*extremes.columns[len(GROUP):]).alias("spots"))
+             .mapInPandas(hull.first_hulls(list(GROUP)), "zone_id long, reading_date date, corner array<long>, planes array<array<long>>")
+             .select(F.col("zone_id").alias("_zone"), F.col("reading_date").alias("_day"), "corner", "planes").checkpoint(eager=True))
+    same = F.col("zone_id").eqNullSafe(F.col("_zone")) & (F.col("reading_date") == F.col("_day"))
+    x, y, z = (cents - F.col("corner")[i] for i, cents in enumerate((t, h, p)))
+    outside = F.exists("planes", lambda plane: plane[0] * x + plane[1] * y + plane[2] * z >= plane[3])
+    return (points.join(bounded_broadcast(hulls), same).where((F.size("planes") == 0) | outside)
+            .drop("_zone", "_day", "corner", "planes"))
+
+
 def _kernels(points: DataFrame, epsilons: list[Decimal], shards: int) -> DataFrame:
     """``epsilon, reading_id`` of every group's kernel for each error bound, fixed in the checkpoint folder.
 
@@ -188,7 +214,7 @@ def _kernels(points: DataFrame, epsilons: list[Decimal], shards: int) -> DataFra
     ``(1 - epsilon / 2) ** 2 >= 1 - epsilon``.
     """
     checkpoint_root(points.sparkSession)
-    rows = points.select("reading_id", *GROUP, *[F.col(c).cast("double").alias(c) for c in FEATURES],
+    rows = _outside_first_hull(points.select("reading_id", *GROUP, *FEATURES)).select("reading_id", *GROUP, *[F.col(c).cast("double").alias(c) for c in FEATURES],
                          F.pmod(F.xxhash64("reading_id"), F.lit(shards)).alias("_shard"))
     local = _reduce(rows, [*GROUP, "_shard"], float(min(epsilons)) / 4, whole=4)
     if len(epsilons) > 1:

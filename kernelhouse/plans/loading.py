@@ -17,7 +17,7 @@ from kernelhouse.operators.checks import fold_code
 from kernelhouse.operators.joins import bounded_broadcast
 from kernelhouse.operators.sequence import assign_sequence
 from kernelhouse.schema import READING_COLUMNS, READING_VALUES, READINGS, TABLES
-from kernelhouse.session import checkpoint_root
+from kernelhouse.session import checkpoint_root, new_work_dir
 
 MAX_RECORDS_PER_FILE = 5_000_000
 PAIR = ["node_id", "reading_time"]
@@ -182,14 +182,27 @@ def arrival_delay(feed: DataFrame, nodes: DataFrame, shares: tuple[float, ...] =
     """Percentiles of the seconds between reading time and first arrival, per zone and reading day.
 
     They show how long the streaming jobs must wait for late readings.  Delays are negative for readings dated after
-    their arrival.
+    their arrival.  Percentiles lie between the delays at the two nearest ranks.  Equal delays are counted before they are
+    put in order, so no task holds a zone-day's delays in memory.
     """
     delay = (ntz_micros(F.col("received_at")) - ntz_micros(F.col("reading_time"))) / F.lit(1_000_000.0)
     delays = (fed_readings(feed, nodes).join(bounded_broadcast(nodes.select("node_id", "zone_id"), 1_000_000), "node_id")
               .select("zone_id", F.col("reading_time").cast("date").alias("reading_date"), delay.alias("delay")))
-    return delays.groupBy("zone_id", "reading_date").agg(
-        F.count(F.lit(1)).alias("readings"), *[F.percentile("delay", q).alias(f"p{round(100 * q)}_delay_s") for q in shares],
-        F.max("delay").alias("max_delay_s"))
+    group = Window.partitionBy("zone_id", "reading_date")
+    ranked = (delays.groupBy("zone_id", "reading_date", "delay").agg(F.count(F.lit(1)).alias("n"))
+              .withColumns({"upto": F.sum("n").over(group.orderBy("delay")), "all": F.sum("n").over(group)}))
+
+    def at(rank: Column) -> Column:
+        """The delay at a rank counted from 0."""
+        return F.min(F.when(F.col("upto") > rank, F.col("delay")))
+
+    places = {f"p{round(100 * q)}_delay_s": (F.col("all") - 1) * F.lit(q) for q in shares}
+    found = ranked.groupBy("zone_id", "reading_date").agg(
+        F.max("all").alias("all"), F.max("delay").alias("max_delay_s"),
+        *(at(end(place)).alias(f"{side}_{name}") for name, place in places.items() for side, end in (("low", F.floor), ("high", F.ceil))))
+    between = [(F.col(f"low_{name}") + (place - F.floor(place)) * (F.col(f"high_{name}") - F.col(f"low_{name}"))).alias(name)
+               for name, place in places.items()]
+    return found.select("zone_id", "reading_date", F.col("all").alias("readings"), *between, "max_delay_s")
 
 
 # ---------------------------------------------------------------- registries
@@ -278,14 +291,19 @@ def build_warehouse(zones: DataFrame, nodes: DataFrame, calendar: DataFrame, rea
     accepted("sensor_zones", conform_zones(zones))
     known_nodes = accepted("sensor_nodes", conform_nodes(nodes, zones))
     known_days = accepted("calendar_days", conform_days(calendar))
+    # The readings are checked once and stored with their reasons; tables and counts come from there.
+    staged = f"{new_work_dir(spark, 'checked')}/readings"
     checked = conform_readings(readings, known_nodes, known_days)
+    checked.write.parquet(staged)
+    checked = spark.read.schema(checked.schema).parquet(staged)
     _write_fact(checked.where("reject_reason IS NULL"), f"{path}/kernel_readings", "overwrite")
     checked.where("reject_reason IS NOT NULL").write.mode("overwrite").parquet(f"{path}/quarantine/kernel_readings")
     counts = []
-    for label, name, source in (("zones", "sensor_zones", zones), ("nodes", "sensor_nodes", nodes),
-                                ("calendar", "calendar_days", calendar), ("readings", "kernel_readings", readings)):
+    for label, name, source in (("zones", "sensor_zones", zones), ("nodes", "sensor_nodes", nodes), ("calendar", "calendar_days", calendar)):
         stored = [spark.read.schema(TABLES[name].schema).parquet(f"{path}/{part}{name}") for part in ("", "quarantine/")]
         counts.append((label, *[rows.count() for rows in (source, *stored)]))
+    total, refused = checked.agg(F.count(F.lit(1)), F.count("reject_reason")).first()
+    counts.append(("readings", total, total - refused, refused))
     return spark.createDataFrame(counts, "table_name string, input_rows long, written_rows long, rejected_rows long")
 
 

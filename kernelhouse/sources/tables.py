@@ -16,19 +16,23 @@ from pyspark.sql import functions as F
 from kernelhouse.schema import TABLES
 
 
-def table_path(spark: SparkSession, base: str, name: str) -> str:
-    """Where table ``name`` lives under ``base``, on whatever storage: ``<name>.parquet`` if present, else ``<name>``."""
-    base = base.rstrip("/")
+def _open(spark: SparkSession, base: str, name: str) -> tuple[str, DataFrame]:
+    """Table ``name`` under ``base``, on whatever storage, and its path: ``<name>.parquet`` if present, else ``<name>``."""
+    reader, path = spark.read.schema(TABLES[name].schema), f"{base.rstrip('/')}/{name}"
     try:
-        spark.read.schema(TABLES[name].schema).parquet(f"{base}/{name}.parquet")
+        return f"{path}.parquet", reader.parquet(f"{path}.parquet")
     except AnalysisException:  # no such path
-        return f"{base}/{name}"
-    return f"{base}/{name}.parquet"
+        return path, reader.parquet(path)
+
+
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Where table ``name`` lives under ``base``."""
+    return _open(spark, base, name)[0]
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one warehouse table with its declared schema."""
-    return spark.read.schema(TABLES[name].schema).parquet(table_path(spark, base, name))
+    return _open(spark, base, name)[1]
 
 
 def read_present(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import numpy as np
 import pytest
 
 from kernelhouse.operators import conform
@@ -97,3 +98,15 @@ def test_dedupe_of_a_hot_pair_matches_brute_force(spark, nodes):
     first = min(hot, key=lambda r: (r[11], r[0]))
     expected = {(0, first[0], len({r[0] for r in hot}))} | {(k, 100 + k, 1) for k in range(1, 4)}
     assert out == expected
+
+
+def test_arrival_delays_between_ranks(spark):
+    noon = dt.datetime(2026, 5, 1, 12)
+    delays = [0.5, 10, 10, 10, 40, 3600, -5]
+    feed = spark.createDataFrame([msg(i, time=f"{noon + dt.timedelta(minutes=i)}.000", received=noon + dt.timedelta(minutes=i, seconds=delay))
+                                  for i, delay in enumerate(delays)], FEED)
+    nodes = spark.createDataFrame([(1, 7)], "node_id long, zone_id long")
+    row = loading.arrival_delay(feed, nodes).first()
+    ordered = np.array(sorted(delays))
+    assert (row.zone_id, row.reading_date, row.readings, row.max_delay_s) == (7, noon.date(), 7, 3600)
+    assert [row.p50_delay_s, row.p95_delay_s, row.p99_delay_s] == pytest.approx([np.percentile(ordered, q) for q in (50, 95, 99)])
