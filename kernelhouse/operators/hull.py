@@ -165,43 +165,6 @@ def _hull3d(pts: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
     return normals, offsets
 
 
-def whole_number_facets(points: np.ndarray) -> np.ndarray:
-    """Planes ``(a, b, c, d)`` with ``a x + b y + c z <= d`` for all of a few points, exact in whole numbers.
-
-    They bound the points' hull: what is below ``d`` for every plane lies strictly inside.  Points in one plane have only
-    that plane, twice, and nothing inside; points on one line have none.
-    """
-    i, j, k = _triples(len(points))
-    normal = np.cross(points[j] - points[i], points[k] - points[i])
-    offset = np.einsum("ij,ij->i", normal, points[i])
-    side = points @ normal.T - offset
-    planes = np.c_[normal, offset]
-    planes = np.concatenate([planes[(side <= 0).all(axis=0)], -planes[(side >= 0).all(axis=0)]])
-    planes = planes[planes[:, :3].any(axis=1)]
-    return np.unique(planes // np.gcd.reduce(planes[:, :3], axis=1)[:, None], axis=0) if len(planes) else planes
-
-
-def first_hulls(keys: list[str]):
-    """The function ``mapInPandas`` runs on groups with their extreme ``spots``: the planes around these points.
-
-    Planes hold for coordinates counted from ``corner``.  Where measurements lie too far apart for exact 64-bit
-    arithmetic there are no planes, and every point counts as outside.
-    """
-    def run(batches):
-        for pdf in batches:
-            corners, planes = [], []
-            for spots in pdf["spots"]:
-                packed = np.unique(np.asarray(spots, np.int64))
-                points = np.stack([packed >> 43, (packed >> 25 & (1 << 18) - 1) - (1 << 17), (packed & (1 << 25) - 1) - (1 << 24)], axis=1)
-                corner = points.min(axis=0)
-                points = points - corner
-                exact = 6.0 * np.prod(np.maximum(points.max(axis=0), 1).astype(float)) < 2.0 ** 62
-                corners.append(corner.tolist())
-                planes.append(whole_number_facets(points).tolist() if exact and len(points) > 3 else [])
-            yield pdf[keys].assign(corner=corners, planes=planes)
-    return run
-
-
 def _farthest_from_affine_hull(y: np.ndarray, chosen: list[int]) -> int:
     base = y[chosen[0]]
     span = y[chosen] - base

@@ -175,20 +175,6 @@ def test_group_geometry_runs_where_the_package_is_not_installed(tmp_path):
     assert done.stdout.decode().strip() == "[1, 2]"
 
 
-@pytest.mark.parametrize("shape", ["cloud", "grid", "plane", "line", "spot"])
-def test_only_points_outside_the_first_hull_are_shuffled(spark, shape):
-    rng = np.random.default_rng(6)
-    pts = {"cloud": _decimal_points(3000, 4), "grid": np.array([[x, y, z] for x in range(9) for y in range(9) for z in range(9)], float),
-           "plane": np.round(rng.normal(size=(400, 3)) * [5, 9, 0] + [0, 50, 1000], 2),
-           "line": np.outer(np.arange(60.0), [1, -1, 2]) + [0, 60, 0], "spot": np.full((9, 3), 5.0)}[shape]
-    df = _points_df(spark, pts)
-    left = np.array([r.reading_id - 1 for r in kernel._outside_first_hull(df).collect()])
-    # Nothing that goes away can matter: all widths stay exactly as they were.
-    assert worst_loss(pts, left) <= 1e-12
-    if shape in ("cloud", "grid"):
-        assert len(left) < len(pts) * (0.5 if shape == "cloud" else 0.6)
-
-
 def test_widths_sort_no_points(spark):
     plan = kernel.directional_width(_points_df(spark, _decimal_points(20, 1)), [(1, 1, 0, 0), (2, 0, 1, -1)])
     assert "SortAggregate" not in plan._jdf.queryExecution().toString()
