@@ -22,10 +22,11 @@ def interleave(docs: DataFrame, shards: int, seed: int = SEED) -> DataFrame:
     """``docs`` with ``shard``, from 0 to ``shards - 1``, and ``slot``, the row's place in its shard, without gaps from 0.
 
     Shards differ by one row at most.  Any run of slots holds the sources in nearly their overall proportions; null is
-    a source like any other.  Reruns agree, and another ``seed`` shuffles anew.  Rows that share a ``doc_id`` are ordered by their other columns; fully
-    equal rows are interchangeable.  All columns travel with their row through two sorts, so leave out long texts that
-    the result does not need.  If ``docs`` has a ``shard`` or ``slot`` of its own, the new column's name gets ``_``
-    appended.
+    a source like any other.  Reruns agree, and another ``seed`` shuffles anew.  Rows that share a ``doc_id`` are ordered
+    by their other columns; fully equal rows are interchangeable.  An empty table gives an empty result.
+
+    All columns travel with their row through two sorts, so leave out long texts that the result does not need.  If
+    ``docs`` has a ``shard`` or ``slot`` of its own, the new column's name gets ``_`` appended.
     """
     shard, slot = unused_name(docs, "shard"), unused_name(docs, "slot")
     comparable = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
