@@ -2,7 +2,8 @@
 
 A tree splits the vectors recursively by random projections; those close to a split go to both sides.  Splits run
 where they leave the fewest pairs, and nodes no wider than the overlap stay whole, so that groups of close vectors are
-not copied to both sides over and over.  Vectors are compared within leaves only, over many trees; a leaf that holds
+not copied to both sides over and over.  On its way down a vector goes to both sides a few times at most, so trees of any
+depth hold a bounded number of its copies.  Vectors are compared within leaves only, over many trees; a leaf that holds
 such a group is dealt into blocks, and each two blocks are compared in a task of their own.  A pair is counted in the
 first leaf that its two vectors share, which each task can tell from the leaves that travel with the vectors, so no
 list of pairs is ever built.
@@ -22,6 +23,7 @@ from kernelhouse.llm.vectors import distinct_vectors, matrix
 TREES = 8
 LEAF = 1000        # vectors in a leaf, about
 OVERLAP = 0.035    # distance from a split within which a unit vector goes to both sides
+SPILLS = 3         # splits at which a path goes to both sides, at most: a tree holds up to 2 ** 3 copies of a vector
 SAMPLE = 20_000    # vectors on which the splits are fitted, about
 BLOCK = 16_000      # vectors of a leaf that one task compares with each other or with another block, about
 WORTH = 0.95       # a split must leave at most this share of a node's pairs
@@ -77,11 +79,15 @@ def leaves(forest, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rows, found = [], []
     for tree, (directions, levels) in enumerate(forest):
         row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+        spills = np.full(len(vectors), SPILLS)
         value = vectors @ directions
         for level, cuts in enumerate(levels):
             gap = value[row, level] - (cuts[node] if len(cuts) > 1 else cuts[0])
-            left, right = gap <= OVERLAP, gap > -OVERLAP
-            row, node = np.concatenate((row[left], row[right])), np.concatenate((2 * node[left], 2 * node[right] + 1))
+            both = (np.abs(gap) <= OVERLAP) & (spills > 0)
+            left, right = both | (gap <= 0), both | (gap > 0)
+            spills = spills - both
+            row, node, spills = (np.concatenate((row[left], row[right])), np.concatenate((2 * node[left], 2 * node[right] + 1)),
+                                 np.concatenate((spills[left], spills[right])))
         rows.append(row)
         found.append((tree << 48) + node)
     return np.concatenate(rows), np.concatenate(found)

@@ -80,6 +80,20 @@ def test_forest_for_many_rows():
     assert (leaf % (1 << 48)).max() >= 1 << 14
 
 
+@pytest.mark.parametrize("rows", [50_000, 1_000_000_000])
+def test_trees_of_any_depth_hold_few_copies_and_find_pairs(rows):
+    rng = np.random.default_rng(8)
+    forest = projection_forest.fit_splits(projection_forest.unit(rng.normal(size=(5000, 64))), rows)
+    one = projection_forest.unit(rng.normal(size=(1000, 64)))
+    aside = rng.normal(size=one.shape)
+    aside = projection_forest.unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    other = 0.9 * one + np.sqrt(1 - 0.9 ** 2) * aside
+    held = [set(zip(*(part.tolist() for part in projection_forest.leaves(forest, side)))) for side in (one, other)]
+    in_tree = np.array([(row, leaf >> 48) for row, leaf in held[0]])
+    assert np.unique(in_tree, axis=0, return_counts=True)[1].max() <= 8
+    assert len({row for row, _ in held[0] & held[1]}) > 950
+
+
 def test_group_of_near_copies(spark, monkeypatch):
     monkeypatch.setattr(projection_forest, "LEAF", 100)
     monkeypatch.setattr(projection_forest, "BLOCK", 150)
