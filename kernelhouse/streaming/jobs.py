@@ -9,7 +9,7 @@ from kernelhouse.plans import loading
 from kernelhouse.session import new_work_dir
 from kernelhouse.sources.tables import read_stream, read_table
 from kernelhouse.streaming import pipelines
-from kernelhouse.streaming.sinks import appended_rows, current_groups, current_rows, run_available
+from kernelhouse.streaming.sinks import appended_rows, current_rows, newest, run_available
 
 
 def stream_hourly_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_zone_kernel(spark: SparkSession, base: str) -> DataFrame:
     q = pipelines.zone_kernel_stream(read_stream(spark, base, "kernel_readings"), read_table(spark, base, "sensor_nodes"),
                                      f"{work}/table", f"{work}/checkpoint")
     run_available(q)
-    return current_groups(spark, f"{work}/table", ["zone_id", "reading_date"])
+    return current_rows(spark, f"{work}/table", ["zone_id", "reading_date"])
 
 
 def stream_battery_status(spark: SparkSession, base: str) -> DataFrame:
@@ -76,4 +76,4 @@ def stream_ingest_readings(spark: SparkSession, base: str, fact: str | None = No
     q = pipelines.ingest_feed_stream(read_stream(spark, base, "reading_feed"), read_table(spark, base, "sensor_nodes"),
                                      fact, f"{work}/arrivals", f"{work}/quarantine", f"{work}/checkpoint")
     run_available(q)
-    return current_rows(spark, f"{work}/arrivals", ["reading_id"]).select(*loading.READING_COLUMNS)
+    return newest(spark.read.parquet(f"{work}/arrivals"), ["reading_id"]).select(*loading.READING_COLUMNS)

@@ -25,7 +25,7 @@ from kernelhouse.operators.moving_kernel import moving_kernels
 from kernelhouse.plans import loading
 from kernelhouse.schema import READING_COLUMNS, READINGS
 from kernelhouse.session import checkpoint_root
-from kernelhouse.streaming.sinks import change_log_writer, write_batch
+from kernelhouse.streaming.sinks import append_writer, update_writer, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -58,7 +58,7 @@ def hourly_trend_stream(readings: DataFrame, nodes: DataFrame, zones: DataFrame,
         exact_mean(F.col("t_sum"), F.col("readings"), 2).cast("decimal(10,2)").alias("hourly_avg_temp_c"),
         exact_mean(F.col("h_sum"), F.col("h_n"), 2).cast("decimal(9,2)").alias("hourly_avg_humidity_pct"),
         "readings")
-    return _start(out_rows, checkpoint, "update", change_log_writer(out), trigger)
+    return _start(out_rows, checkpoint, "update", update_writer(out, ["zone_id", "hour_bucket"]), trigger)
 
 
 def zone_energy_stream(readings: DataFrame, nodes: DataFrame, out: str, checkpoint: str, trigger: dict | None = None):
@@ -70,7 +70,7 @@ def zone_energy_stream(readings: DataFrame, nodes: DataFrame, out: str, checkpoi
            .groupBy("zone_id", "reading_date").agg(
                F.count(F.lit(1)).alias("readings"), F.count_if(F.col("is_kernel_node")).alias("kernel_readings"),
                F.sum("energy_consumed_nj").cast("decimal(20,4)").alias("energy_nj")))
-    return _start(agg, checkpoint, "update", change_log_writer(out), trigger)
+    return _start(agg, checkpoint, "update", update_writer(out, ["zone_id", "reading_date"]), trigger)
 
 
 def battery_status_stream(readings: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -83,13 +83,13 @@ def battery_status_stream(readings: DataFrame, out: str, checkpoint: str, trigge
     rows = agg.select(
         "node_id", recency_id(F.col("_key")).alias("reading_id"), recency_time(F.col("_key")).alias("last_seen"),
         "battery_level_pct", battery_status(F.col("battery_level_pct"), critical, warning).alias("battery_status"))
-    return _start(rows, checkpoint, "update", change_log_writer(out), trigger)
+    return _start(rows, checkpoint, "update", update_writer(out, ["node_id"]), trigger)
 
 
 def threshold_alerts_stream(readings: DataFrame, nodes: DataFrame, zones: DataFrame, limits: DataFrame, out: str,
                             checkpoint: str, trigger: dict | None = None):
     """Alerts appended as readings arrive; a replayed batch rewrites only its own alerts."""
-    return _start(alert_rows(readings, nodes, zones, limits), checkpoint, "append", change_log_writer(out), trigger)
+    return _start(alert_rows(readings, nodes, zones, limits), checkpoint, "append", append_writer(out), trigger)
 
 
 def feed_hourly_stream(feed: DataFrame, nodes: DataFrame, out: str, checkpoint: str, lateness: str = "2 hours",
@@ -110,7 +110,7 @@ def feed_hourly_stream(feed: DataFrame, nodes: DataFrame, out: str, checkpoint:
                .agg(F.count(F.lit(1)).alias("readings")))
     rows = counted.select("zone_id", F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
                           F.col("w.end").cast("timestamp_ntz").alias("hour_end"), "readings")
-    return _start(rows, checkpoint, "append", change_log_writer(out), trigger)
+    return _start(rows, checkpoint, "append", append_writer(out), trigger)
 
 
 def zone_kernel_stream(readings: DataFrame, nodes: DataFrame, out: str, checkpoint: str, eps: Decimal = Decimal("0.05"),
@@ -120,7 +120,8 @@ def zone_kernel_stream(readings: DataFrame, nodes: DataFrame, out: str, checkpoi
     Readings may come in any order and none is dropped as late.  The checkpoint holds the kernels and point counts, never
     the readings they were chosen from.
     """
-    return _start(moving_kernels(kernel_points(readings, nodes), eps), checkpoint, "update", change_log_writer(out), trigger)
+    return _start(moving_kernels(kernel_points(readings, nodes), eps), checkpoint, "update",
+                  update_writer(out, ["zone_id", "reading_date"]), trigger)
 
 
 ARRIVALS = T.StructType([*READINGS.fields, T.StructField("msg_id", T.LongType()),
@@ -142,7 +143,7 @@ def ingest_feed_stream(feed: DataFrame, nodes: DataFrame, fact: str, arrivals: s
 
     def decide(batch: DataFrame, log: DataFrame) -> DataFrame:
         arrived = conform.dedupe(conform.accepted(conform.conform_feed(batch, nodes))).checkpoint(eager=True)
-        held = (log.join(arrived.select(*loading.PAIR), loading.PAIR, "left_semi").groupBy(*loading.PAIR)
+        held = (loading.stored_matches(log, arrived).groupBy(*loading.PAIR)
                 .agg(F.min("reading_id").alias("reading_id"), F.min(order).alias("_held")))
         fresh = loading.number_absent(arrived.join(held, loading.PAIR, "left_anti"), loading.read_fact(spark, fact))
         earlier = arrived.join(held, loading.PAIR).where(order < F.col("_held"))

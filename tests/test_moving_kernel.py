@@ -10,7 +10,7 @@ import numpy as np
 
 from kernelhouse.schema import READINGS
 from kernelhouse.streaming import pipelines
-from kernelhouse.streaming.sinks import current_groups, run_available
+from kernelhouse.streaming.sinks import current_rows, run_available
 
 BATCHES = 6
 
@@ -49,7 +49,7 @@ def test_law_holds_after_every_batch_and_restart(spark, tmp_path):
         stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
         run_available(pipelines.zone_kernel_stream(stream, nodes, out, state))
         kernels = defaultdict(list)
-        for r in current_groups(spark, out, ["zone_id", "reading_date"]).collect():
+        for r in current_rows(spark, out, ["zone_id", "reading_date"]).collect():
             assert r.points == len(seen[r.zone_id])
             kernels[r.zone_id].append((float(r.temperature_c), float(r.humidity_pct), float(r.pressure_hpa)))
         assert set(kernels) == {1, 2, 3, 4}

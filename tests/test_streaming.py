@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from kernelhouse.plans import loading, reports
 from kernelhouse.schema import FEED, READINGS
 from kernelhouse.sources.seed import seed_warehouse
-from kernelhouse.streaming import pipelines
-from kernelhouse.streaming.sinks import appended_rows, current_rows, run_available
+from kernelhouse.streaming import pipelines, sinks
+from kernelhouse.streaming.sinks import appended_rows, current_rows, newest, run_available
 
 
 def _drop_files(spark, df, folder, parts):
@@ -49,6 +49,31 @@ def test_hourly_and_battery_streams_restart_without_double_counting(spark, tmp_p
     assert battery[5] == (15, D("73.50"), "OK") and len(battery) == 10
 
 
+def test_zone_energy_after_many_batches_reads_few_of_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FULL_EVERY", 3)
+    src, out, chk = (str(tmp_path / name) for name in ("src", "energy", "chk"))
+    nodes = spark.createDataFrame([(1, 10), (2, 20)], "node_id long, zone_id long")
+    columns = "reading_id long, node_id long, reading_time timestamp_ntz, is_kernel_node boolean, energy_consumed_nj decimal(14,4)"
+    # Zone 20 reports in the first file only, and node 3 is unknown.
+    rows = [(1, 2, dt.datetime(2026, 5, 1), True, D("7.5"))]
+    rows += [(i, 1, dt.datetime(2026, 5, 1 + i % 2, 23, 59), i < 5, D(i)) for i in range(2, 10)] + [(10, 3, dt.datetime(2026, 5, 1), True, D(1))]
+    for row in rows:
+        spark.createDataFrame([row], columns).coalesce(1).write.mode("append").parquet(src)
+    run_available(pipelines.zone_energy_stream(_stream(spark, src, spark.read.parquet(src).schema), nodes, out, chk))
+    got = {(r.zone_id, r.reading_date.day): (r.readings, r.kernel_readings, r.energy_nj)
+           for r in current_rows(spark, out, ["zone_id", "reading_date"]).collect()}
+    assert got == {(20, 1): (1, 1, D("7.5")), (10, 1): (4, 2, D(2 + 4 + 6 + 8)), (10, 2): (4, 1, D(3 + 5 + 7 + 9))}
+    written = spark.read.parquet(out).select("_batch").distinct().count()
+    assert written >= 9 and sinks.live_log(spark, out).select("_batch").distinct().count() <= 3
+
+    # A batch that is repeated after a stop, a whole table among them, leaves the same rows.
+    changed = spark.createDataFrame([(10, dt.date(2026, 5, 1), 5, 2, D(30))], sinks.live_log(spark, out).drop("_batch").schema)
+    for batch in (12, 12, 13, 13):
+        sinks.update_writer(out, ["zone_id", "reading_date"])(changed, batch)
+    again = {(r.zone_id, r.reading_date.day): r.energy_nj for r in current_rows(spark, out, ["zone_id", "reading_date"]).collect()}
+    assert again == {(20, 1): D("7.5"), (10, 1): D(30), (10, 2): D(24)}
+
+
 def test_alert_stream_emits_each_alert_once(spark, tmp_path):
     wh = seed_warehouse(spark)
     limits = spark.createDataFrame([("Industrial", D("0.01000"), D("75.00"), D("40.00"))],
@@ -113,7 +138,7 @@ def test_ingest_stream_takes_the_earliest_arrival_whatever_the_batches(spark, tm
     stored = {r.reading_id: r for r in loading.read_fact(spark, fact).collect()}
     assert len(stored) == 22 and [stored[i].temperature_c for i in (21, 22)] == [D("20.00"), D("7.00")]
     assert stored[1] == next(r for r in wh.readings.collect() if r.reading_id == 1)
-    log = current_rows(spark, args[2], ["reading_id"]).select(*READINGS.fieldNames()).collect()
+    log = newest(spark.read.parquet(args[2]), ["reading_id"]).select(*READINGS.fieldNames()).collect()
     assert {r.reading_id: r for r in log} == {i: stored[i] for i in (21, 22)}
 
 
