@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from kernelhouse.plans import reports
+from kernelhouse.plans import jobs, loading, reports
+from kernelhouse.schema import FEED, TABLES
 from kernelhouse.sources.seed import seed_warehouse
 
 
@@ -93,3 +96,35 @@ def test_report_schemas_survive_an_empty_fact(wh):
         df = report(empty)
         assert df.count() == 0
         assert df.schema == report(wh).schema
+
+
+def test_calendar_summary_year(spark, wh):
+    # Node 1 of the forest zone reports once more in the next year, without an energy value and not for the kernel.
+    day = wh.calendar.limit(1).withColumns({"date_key": F.lit(20270101), "full_date": F.lit(dt.date(2027, 1, 1)),
+                                            "year": F.lit(2027).cast("short"), "month": F.lit(1).cast(wh.calendar.schema["month"].dataType)})
+    late = wh.readings.where("reading_id = 1").withColumns({
+        "reading_id": F.lit(99).cast("long"), "date_key": F.lit(20270101), "is_kernel_node": F.lit(False),
+        "energy_consumed_nj": F.lit(None).cast(wh.readings.schema["energy_consumed_nj"].dataType)})
+    both = replace(wh, calendar=wh.calendar.unionByName(day), readings=wh.readings.unionByName(late))
+    assert [tuple(r) for r in reports.calendar_summary_year(both).collect()] == [
+        ("Forest Sector A", 2026, 6, 4, D("1132.1000"), D("188.68333333"), D("203.2000"), D("33.33")),
+        ("Industrial Plant B", 2026, 6, 4, D("1870.3000"), D("311.71666667"), D("322.4000"), D("33.33")),
+        ("Urban Campus C", 2026, 8, 6, D("1311.0000"), D("163.87500000"), D("168.7000"), D("25.00")),
+        ("Forest Sector A", 2027, 1, 0, None, None, None, D("100.00")),
+    ]
+
+
+def test_refresh_warehouse_counts_the_rows_of_each_report(spark, wh, tmp_path):
+    base, fact = str(tmp_path / "tables"), str(tmp_path / "fact")
+    # Raw radio messages made up for the test: a new hour, a reading that is stored already and one of an unknown node.
+    feed = [(number, node, time, "20.5", "50", "1000", True, "0.01", 1, "100", "90", dt.datetime(2026, 5, 1, 12))
+            for number, node, time in [(1, 1, "2026-05-01 10:00:00"), (2, 1, "2026-05-01 08:00:00"), (3, 99, "2026-05-01 11:00:00")]]
+    tables = {"sensor_zones": wh.zones, "sensor_nodes": wh.nodes, "calendar_days": wh.calendar, "kernel_readings": wh.readings,
+              "reading_feed": spark.createDataFrame(feed, FEED)}
+    for name, table in ({name: spark.createDataFrame([], t.schema) for name, t in TABLES.items()} | tables).items():
+        table.write.parquet(f"{base}/{name}.parquet")
+    loading.write_fact_partitioned(wh.readings, fact)
+    for _ in range(2):  # a rerun adds nothing
+        assert {r.report: r.rows for r in jobs.refresh_warehouse(spark, base, fact=fact).collect()} == {
+            "energy_audit": 3, "hourly_trend": 7, "epsilon_quality": 10, "battery_forecast": 10, "zone_dashboard": 3}
+        assert loading.read_fact(spark, fact).count() == 21
