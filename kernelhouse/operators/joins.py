@@ -1,7 +1,7 @@
 """Joins whose broadcast side has a proven size bound.
 
-A dimension is broadcast only after counting, with an early-stopping ``limit``, that it holds at most
-``max_rows`` rows.  Beyond the bound the plain DataFrame is returned and Spark plans a shuffle join, which
+A dimension is broadcast only after a look past its first ``max_rows`` rows has found no more; that look stops early
+and shuffles nothing.  Beyond the bound the plain DataFrame is returned and Spark plans a shuffle join, which
 adaptive execution can still turn into a broadcast or split on skewed keys.  Facts are reduced by node
 before labels are attached wherever a report allows it, so the joined side stays small.
 """
@@ -19,8 +19,7 @@ NODE_DIMENSION_ROWS = 1_000_000
 
 def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
     """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df`` unchanged."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if df.offset(max_rows).isEmpty() else df
 
 
 def node_zone_labels(nodes: DataFrame, zones: DataFrame, node_cols=("node_code",), zone_cols=("zone_name",)) -> DataFrame:

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from kernelhouse.operators import checks, kernel
+from kernelhouse.operators.joins import bounded_broadcast
 from kernelhouse.plans import jobs, reports
 from kernelhouse.schema import CALENDAR, FEED, NODES, READINGS, ZONES
 from kernelhouse.sources.seed import reading_row, seed_warehouse
@@ -83,3 +84,10 @@ def test_hourly_counts_ignore_resends_and_wrong_clocks(spark, tmp_path):
             assert appended_rows(spark, f"{tmp_path}/out").count() == 0
     got = {r.hour_start.hour: r.readings for r in appended_rows(spark, f"{tmp_path}/out").where(F.dayofmonth("hour_start") == 1).collect()}
     assert got == {8: 2, 15: 1}
+
+
+def test_only_sides_within_the_bound_are_broadcast(spark):
+    def hinted(rows, most):
+        plan = bounded_broadcast(spark.range(0, rows, 1, 3), most)._jdf.queryExecution().analyzed().toString()
+        return "broadcast" in plan
+    assert [hinted(0, 5), hinted(5, 5), hinted(6, 5)] == [True, True, False]
