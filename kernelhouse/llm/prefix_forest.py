@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kernelhouse.llm.common import materialize
+from kernelhouse.llm.common import materialize, uniform
 from kernelhouse.llm.vectors import distinct_vectors, matrix
 from kernelhouse.operators.joins import bounded_broadcast
 
@@ -22,7 +22,7 @@ TREES = 10
 BITS = 48
 RANGE = 4000         # vectors in one range of a sorted array, about
 BLOCK = 16_000       # vectors of a range that one task searches, about
-SAMPLE = 20_000      # vectors on which thresholds and ranges are fitted, about
+SAMPLE = 20_000      # vectors on which hash thresholds are fitted, about; ranges take more in large tables
 TRIALS = 100         # queries, about, compared with all vectors to settle the number of candidates
 RECALL = 0.95        # share of true neighbours that the candidates of these queries must hold
 
@@ -46,16 +46,34 @@ def strings(model: dict, vectors: np.ndarray, query: bool = False) -> np.ndarray
     return bits @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
 
 
-def fit(sample: np.ndarray, longest: float, rows: int, seed: int = 9) -> dict:
-    """Hash planes, and per tree the sorted strings of the sample and the bounds of the ranges."""
+def fit(sample: np.ndarray, longest: float, seed: int = 9) -> dict:
+    """Hash planes and the thresholds that halve the sample."""
     rng = np.random.default_rng(seed)
-    model = {"longest": longest, "planes": rng.normal(size=(sample.shape[1] + 1, TREES * BITS)), "rows": rows}
+    model = {"longest": longest, "planes": rng.normal(size=(sample.shape[1] + 1, TREES * BITS))}
     model["cuts"] = np.median(lifted(sample, longest) @ model["planes"], axis=0)
-    model["sorted"] = np.sort(strings(model, sample), axis=0)
+    return model
+
+
+def lay_out(model: dict, drawn: np.ndarray, rows: int) -> None:
+    """Per tree, the sorted strings of the vectors drawn from all ``rows`` and the bounds of the ranges."""
+    model["sorted"] = np.sort(drawn, axis=0)
     ranges = max(1, rows // RANGE)
-    at = (np.arange(1, ranges) * len(sample) // ranges).clip(0, len(sample) - 1)
+    at = (np.arange(1, ranges) * len(drawn) // ranges).clip(0, len(drawn) - 1)
     model["bounds"] = [np.unique(model["sorted"][at, tree]) for tree in range(TREES)]
-    return model
+
+
+def _strings_of(nodes: DataFrame, model: dict, size: int, rows: int) -> np.ndarray:
+    """The hash strings of about ``size`` of the vectors."""
+    shared = nodes.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                hashes = strings(shared.value, matrix(batch.column("vector")))
+                yield pa.RecordBatch.from_arrays([pa.array([h.tobytes() for h in hashes], pa.binary())], ["hashes"])
+
+    some = nodes.where(uniform("node") < size / rows).select("vector").mapInArrow(run, "hashes binary").toArrow()
+    return np.frombuffer(b"".join(some.column("hashes").to_pylist()), np.int64).reshape(-1, TREES)
 
 
 def offered(model: dict, queries: np.ndarray) -> np.ndarray:
@@ -120,7 +138,7 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "ve
 
     Nearest is the largest inner product in double precision, ties going to the smaller id; a query is no neighbour
     of its own id.  Vectors that are null, zero or hold null or non-finite components neither ask nor answer.  Equal
-    vectors are indexed once and all answer.  All rows are indexed; a bounded sample only shapes the index.
+    vectors are indexed once and all answer.  All rows are indexed; samples only shape the index.
     """
     spark = table.sparkSession
     nodes = distinct_vectors(table, id_col, vector_col, members=k + 1)
@@ -137,7 +155,11 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "ve
         found = sorted(found, key=lambda r: r.node) or df.select("node", "vector").limit(1).collect()
         return np.array([r.node for r in found]), np.array([r.vector for r in found], float)
 
-    model = fit(drawn(nodes, SAMPLE, rows)[1], longest, rows)
+    sample = drawn(nodes, SAMPLE, rows)[1]
+    model = fit(sample, longest)
+    # One string a range at least, so that neither ranges nor candidates grow with the table.
+    hashes = _strings_of(nodes, model, max(SAMPLE, rows // RANGE), rows)
+    lay_out(model, hashes if len(hashes) else strings(model, sample), rows)
     own, trials = drawn(asking, TRIALS, asking.count())
     model["enough"] = max(_settle(nodes, model, trials, own, k), min(1.0, 2 * k / rows)) if len(trials) else 1.0
     shared = spark.sparkContext.broadcast(model)
