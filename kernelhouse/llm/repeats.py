@@ -1,17 +1,22 @@
 """Removal of long passages that earlier documents already hold, by suffix trees over partitions of the text.
 
-Only suffixes whose first ``length`` words occur again matter, and trees are needed no deeper than that.  Suffixes
-are dealt into trees by an *anchor*: the 10-word sequence with the smallest hash among the first ``length`` words, so
-equal openings always meet in one tree, and neighbouring suffixes, which mostly share an anchor, travel as one run
-of text.  Anchors found in a single document can have no repeat and are dropped before any text moves.  Where an
-anchor is too frequent for one task, its suffixes are divided further by longer prefixes, up to all ``length``
-words; suffixes equal that far are one node, of which only the smallest document is kept.
+Only suffixes whose first ``length`` words, their *opening*, occur again matter, and trees are needed no deeper than
+that.  Suffixes are dealt into trees that fit one task's memory:
+
+* first by an *anchor*, the 10-word sequence with the smallest hash in the opening.  Equal openings share it, and so do
+  most neighbouring suffixes, which therefore travel as one run of text;
+* where an anchor has too many suffixes for one tree, by their first words, ``STEP`` more each time, until each group
+  fits.  A group that no prefix short of the whole opening makes fit consists of single deep nodes, whose smallest
+  document is found by a combining aggregate.
+
+Groups found in a single document can have no repeat and are dropped before any text moves.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,105 +27,116 @@ from pyspark.sql import functions as F
 from kernelhouse.llm.common import as_bytes, materialize, with_fields
 
 GRAM = 10            # words of an anchor
-GROUP_RUNS = 1000    # documents in one tree; more are divided by longer prefixes
+STEP = 25            # words by which the prefixes of crowded groups grow
+GROUP_RUNS = 1000    # runs of text in one tree; more are divided by longer prefixes
 GROUP_SUFFIXES = 40_000  # suffixes in one tree, likewise: a document that repeats itself has many under one anchor
-PIECE = 20_000       # suffixes of a crowded anchor that are gathered at once
+PIECE = 20_000       # suffixes of crowded groups that travel as one text
+BATCH_BYTES = 8_000_000  # text gathered before it is passed on
 _SPAN = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
-def anchors(words: list[bytes], length: int):
-    """``(hash, first, last)`` of each run: the suffixes ``first..last`` whose opening has this anchor."""
-    n = len(words) - length + 1
-    if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    gram = min(GRAM, length)
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    sums = np.zeros(len(h) - gram + 1, np.uint64)
-    for i in range(gram):
+def _sequences(h: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` consecutive words, from the hashes of the words."""
+    sums = np.zeros(len(h) - width + 1, np.uint64)
+    for i in range(width):
         sums = sums * np.uint64(0x9E3779B97F4A7C15) + h[i:i + len(sums)]
     sums ^= sums >> np.uint64(29)
     sums *= np.uint64(0xBF58476D1CE4E5B9)
-    sums ^= sums >> np.uint64(32)
+    return sums ^ (sums >> np.uint64(32))
+
+
+def group_keys(words: list[bytes], length: int, depth: int) -> np.ndarray:
+    """The group of each suffix of at least ``length`` words: by its first ``depth`` words, or by its anchor if 0."""
+    n = len(words) - length + 1
+    if n < 1:
+        return np.empty(0, np.int64)
+    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    if depth:
+        return _sequences(h, depth)[:n].view(np.int64)
+    gram = min(GRAM, length)
     # The smallest of each stretch of ``span`` values, by doubling.
-    span, low, width = length - gram + 1, sums, 1
+    span, low, width = length - gram + 1, _sequences(h, gram), 1
     while 2 * width <= span:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
-    low = np.minimum(low[:n], low[span - width:span - width + n])
-    first = np.flatnonzero(np.concatenate(([True], low[1:] != low[:-1])))
-    last = np.concatenate((first[1:], [n])) - 1
-    return low[first].view(np.int64), first, last
+    return np.minimum(low[:n], low[span - width:span - width + n]).view(np.int64)
 
 
-def _anchor_rows(length: int):
-    """Each document's anchors and how many of its suffixes each one has."""
+def _group_rows(length: int, depth: int):
+    """The groups in each text and how many of its suffixes each one has."""
     def run(batches):
         for batch in batches:
-            hashes, suffixes = [], []
-            for text in as_bytes(batch.column("text")):
-                key, first, last = anchors(text.split(), length)
-                found, at = np.unique(key, return_inverse=True)
-                hashes.append(found)
-                suffixes.append(np.bincount(at, last - first + 1, len(found)).astype(np.int64))
-            if hashes:
-                row = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(row), batch.column("version").take(row),
-                                                  pa.array(np.concatenate(hashes)), pa.array(np.concatenate(suffixes))],
-                                                 ["doc_id", "version", "anchor", "suffixes"])
+            found = [np.unique(group_keys(text.split(), length, depth), return_counts=True)
+                     for text in as_bytes(batch.column("text"))]
+            if found:
+                row = np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found])
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(name).take(pa.array(row)) for name in ("doc_id", "version", "first")),
+                     *(pa.array(np.concatenate(part).astype(np.int64)) for part in zip(*found))],
+                    ["doc_id", "version", "first", "key", "suffixes"])
     return run
 
 
-def _runs(length: int):
-    """Runs of text for the trees; a crowded anchor's suffixes come singly, named by a digest of their opening."""
-    fields = [("anchor", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int64()), ("first", pa.int64()),
-              ("text", pa.binary()), ("opening", pa.binary()), ("starts", pa.list_(pa.int64()))]
+def _deal(length: int, depth: int):
+    """Text for the trees, with its group's ``key``; stretches that need longer prefixes come without one.
+
+    ``starts`` are the places in the document at which the text begins.  The first ``depth`` words, which a group has
+    in common, travel as one digest.
+    """
+    fields = [("key", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int64()), ("starts", pa.list_(pa.int64())),
+              ("text", pa.binary())]
+
+    def dealt(words, first, wanted, crowded):
+        key = group_keys(words, length, depth)
+        order = np.argsort(wanted)
+        wanted, crowded = np.array(wanted)[order], np.array(crowded)[order]
+        at = np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)
+        kind = np.where(wanted[at] == key, 1 + crowded[at], 0)  # 0: in this document alone, 1: fits, 2: crowded
+        edges = np.flatnonzero((kind[1:] != kind[:-1]) | ((kind[1:] == 1) & (key[1:] != key[:-1]))) + 1
+        openings = defaultdict(list)
+        for start, end in pairwise([0, *edges.tolist(), len(key)]):
+            if kind[start] == 2:
+                for piece in range(start, end, PIECE):
+                    yield None, [first + piece], b" ".join(words[piece:min(piece + PIECE, end) + length - 1])
+            elif kind[start] == 1 and not depth:
+                yield int(key[start]), [first + start], b" ".join(words[start:end + length - 1])
+            elif kind[start] == 1:
+                for place in range(start, end):
+                    common = xxhash.xxh3_128_hexdigest(b" ".join(words[place:place + depth])).encode()
+                    opening = b" ".join([common, *words[place + depth:place + length]])
+                    openings[int(key[start]), opening].append(first + place)
+        for (name, opening), starts in openings.items():
+            yield name, starts, opening
 
     def run(batches):
         for batch in batches:
-            rows = [[] for _ in fields]
-
-            def flush():
-                out = pa.RecordBatch.from_arrays([pa.array(r, t) for r, (_, t) in zip(rows, fields)],
-                                                 [name for name, _ in fields])
-                for r in rows:
-                    r.clear()
-                return out
-
-            for doc, version, text, wanted, crowded in zip(
-                    batch.column("doc_id").to_pylist(), batch.column("version").to_pylist(),
-                    as_bytes(batch.column("text")), batch.column("anchors").to_pylist(),
-                    batch.column("crowded").to_pylist()):
-                words = text.split()
-                crowded = dict(zip(wanted, crowded))
-                for key, first, last in zip(*(x.tolist() for x in anchors(words, length))):
-                    if key not in crowded:
-                        continue
-                    if not crowded[key]:
-                        for column, value in zip(rows, (key, doc, version, first, b" ".join(words[first:last + length]),
-                                                        None, None)):
-                            column.append(value)
-                        continue
-                    for piece in range(first, last + 1, PIECE):
-                        starts = defaultdict(list)
-                        for at in range(piece, min(piece + PIECE, last + 1)):
-                            starts[xxhash.xxh3_128_digest(b" ".join(words[at:at + length]))].append(at)
-                        for opening, places in starts.items():
-                            for column, value in zip(rows, (key, doc, version, first, None, opening, places)):
-                                column.append(value)
-                        if len(rows[0]) > 20_000:
-                            yield flush()
-                if len(rows[0]) > 20_000:
-                    yield flush()
-            yield flush()
+            rows, size = [], 0
+            columns = (batch.column(name).to_pylist() for name in ("doc_id", "version", "first", "keys", "crowded"))
+            for text, doc, version, first, wanted, crowded in zip(as_bytes(batch.column("text")), *columns):
+                for key, starts, part in dealt(text.split(), first, wanted, crowded):
+                    rows.append((key, doc, version, starts, part))
+                    size += len(part)
+                    if size > BATCH_BYTES:
+                        yield _batch(rows, fields)
+                        rows, size = [], 0
+            yield _batch(rows, fields)
     return run
 
 
+def _batch(rows: list[tuple], fields) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(fields)
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields)],
+                                      [name for name, _ in fields])
+
+
 def _trees(length: int):
     """Per tree, the suffixes below a node at depth ``length`` that also has a leaf in a smaller document."""
+    fields = [("doc_id", pa.int64()), ("version", pa.int64()), ("starts", pa.list_(pa.int64()))]
+
     def repeated(group):
         found = defaultdict(list)
         leaves = []
-        for number, (_, _, _, text) in enumerate(group):
+        for number, (*_, text) in enumerate(group):
             words = text.split(b" ")
             leaves += [(words[at:at + length], number, at) for at in range(len(words) - length + 1)]
         # Sorted suffixes are the tree's leaves in order; those equal in ``length`` words hang below one deep node.
@@ -133,28 +149,42 @@ def _trees(length: int):
                 least = min(group[number][0] for _, number, _ in leaves[start:end])
                 for _, number, at in leaves[start:end]:
                     if group[number][0] > least:
-                        found[number].append(group[number][2] + at)
+                        found[number] += [place + at for place in group[number][2]]
             start = end
         return [(*group[number][:2], starts) for number, starts in found.items()]
 
     def run(batches):
         key, group = None, []
-
-        def result(found):
-            kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 3, kinds)],
-                                              ["doc_id", "version", "starts"])
-
         for batch in batches:
             found = []
-            numbers = (batch.column(name).to_pylist() for name in ("anchor", "doc_id", "version", "first"))
-            for anchor, *row in zip(*numbers, as_bytes(batch.column("text"))):
-                if anchor != key:
+            columns = (batch.column(name).to_pylist() for name in ("key", "doc_id", "version", "starts"))
+            for name, *row in zip(*columns, as_bytes(batch.column("text"))):
+                if name != key:
                     found += repeated(group)
-                    key, group = anchor, []
+                    key, group = name, []
                 group.append(row)
-            yield result(found)
-        yield result(repeated(group))
+            yield _batch(found, fields)
+        yield _batch(repeated(group), fields)
+    return run
+
+
+def _nodes(length: int):
+    """The different openings in each text, by digest, with the places of their suffixes."""
+    fields = [("opening", pa.binary()), ("doc_id", pa.int64()), ("version", pa.int64()), ("starts", pa.list_(pa.int64()))]
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            columns = (batch.column(name).to_pylist() for name in ("doc_id", "version", "first"))
+            for text, doc, version, first in zip(as_bytes(batch.column("text")), *columns):
+                words, places = text.split(b" "), defaultdict(list)
+                for at in range(len(words) - length + 1):
+                    places[xxhash.xxh3_128_digest(b" ".join(words[at:at + length]))].append(first + at)
+                rows += [(opening, doc, version, starts) for opening, starts in places.items()]
+                if len(rows) > 20_000:
+                    yield _batch(rows, fields)
+                    rows = []
+            yield _batch(rows, fields)
     return run
 
 
@@ -197,26 +227,32 @@ def repeated_openings(docs: DataFrame, length: int) -> DataFrame:
     digests = materialize(docs.select("doc_id", "version", F.md5("text").alias("digest")))
     original = digests.groupBy("digest").agg(F.min("doc_id").alias("least"))
     copies = materialize(digests.join(original, "digest").where("doc_id > least").select("doc_id", "version"))
-    found = materialize(docs.mapInArrow(_anchor_rows(length), "doc_id long, version long, anchor long, suffixes long")
-                        .join(copies, ["doc_id", "version"], "left_anti"))
-    shared = (found.groupBy("anchor")
-              .agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("n"),
-                   F.sum("suffixes").alias("suffixes"))
-              .where("lo < hi")
-              .select("anchor", ((F.col("n") > GROUP_RUNS) | (F.col("suffixes") > GROUP_SUFFIXES)).alias("crowded")))
-    wanted = (found.join(shared, "anchor").groupBy("doc_id", "version")
-              .agg(F.collect_list(F.struct("anchor", "crowded")).alias("w"))
-              .select("doc_id", "version", F.col("w.anchor").alias("anchors"), F.col("w.crowded").alias("crowded")))
-    runs = materialize(docs.join(wanted, ["doc_id", "version"]).mapInArrow(
-        _runs(length), "anchor long, doc_id long, version long, first long, text binary, opening binary, "
-                       "starts array<long>"))
-    small = (runs.where("opening IS NULL").select("anchor", "doc_id", "version", "first", "text")
-             .repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(_trees(length), "doc_id long, version long, starts array<long>"))
-    single = runs.where("opening IS NOT NULL").select("opening", "doc_id", "version", "starts")
-    least = single.groupBy("opening").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    crowded = single.join(least.drop("most"), "opening").where("doc_id > least").select("doc_id", "version", "starts")
-    return small.union(crowded).union(copies.withColumn("starts", F.array(F.lit(-1).cast("long"))))
+    repeated = copies.withColumn("starts", F.array(F.lit(-1).cast("long")))
+
+    texts = docs.withColumn("first", F.lit(0).cast("long"))
+    for depth in range(0, length, STEP):
+        found = texts.mapInArrow(_group_rows(length, depth),
+                                 "doc_id long, version long, first long, key long, suffixes long")
+        found = materialize(found if depth else found.join(copies, ["doc_id", "version"], "left_anti"))
+        shared = (found.groupBy("key")
+                  .agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("n"),
+                       F.sum("suffixes").alias("suffixes"))
+                  .where("lo < hi")
+                  .select("key", ((F.col("n") > GROUP_RUNS) | (F.col("suffixes") > GROUP_SUFFIXES)).alias("crowded")))
+        wanted = (found.join(shared, "key").groupBy("doc_id", "version", "first")
+                  .agg(F.collect_set(F.struct("key", "crowded")).alias("w"))
+                  .select("doc_id", "version", "first", F.col("w.key").alias("keys"), F.col("w.crowded").alias("crowded")))
+        dealt = materialize(texts.join(wanted, ["doc_id", "version", "first"]).mapInArrow(
+            _deal(length, depth), "key long, doc_id long, version long, starts array<long>, text binary"))
+        repeated = repeated.union(dealt.where("key IS NOT NULL").repartition("key").sortWithinPartitions("key")
+                                  .mapInArrow(_trees(length - depth + 1 if depth else length),
+                                              "doc_id long, version long, starts array<long>"))
+        texts = dealt.where("key IS NULL").select("doc_id", "version", F.col("starts")[0].alias("first"), "text")
+        if texts.isEmpty():
+            return repeated
+    nodes = materialize(texts.mapInArrow(_nodes(length), "opening binary, doc_id long, version long, starts array<long>"))
+    least = nodes.groupBy("opening").agg(F.min("doc_id").alias("least"))
+    return repeated.union(nodes.join(least, "opening").where("doc_id > least").select("doc_id", "version", "starts"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, counts: tuple[str, str] = ("n_words", "n_removed")) -> DataFrame:
