@@ -5,9 +5,9 @@ that.  Suffixes are dealt into trees that fit one task's memory:
 
 * first by an *anchor*, the 10-word sequence with the smallest hash in the opening.  Equal openings share it, and so do
   most neighbouring suffixes, which therefore travel as one run of text;
-* where an anchor has too many suffixes for one tree, by their first words, ``STEP`` more each time, until each group
-  fits.  A group that no prefix short of the whole opening makes fit consists of single deep nodes, whose smallest
-  document is found by a combining aggregate.
+* where an anchor has too many suffixes for one tree, by their first ``PREFIX`` words as well;
+* where these are still too many, by all words of the opening.  Such a group is one deep node, whose smallest document
+  is found by a combining aggregate.
 
 Groups found in a single document can have no repeat and are dropped before any text moves.
 """
@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from kernelhouse.llm.common import as_bytes, materialize, with_fields
 
 GRAM = 10            # words of an anchor
-STEP = 25            # words by which the prefixes of crowded groups grow
+PREFIX = 25          # first words that divide the suffixes of a crowded anchor
 GROUP_RUNS = 1000    # runs of text in one tree; more are divided by longer prefixes
 GROUP_SUFFIXES = 40_000  # suffixes in one tree, likewise: a document that repeats itself has many under one anchor
-PIECE = 20_000       # suffixes of crowded groups that travel as one text
+PIECE = 20_000       # suffixes of a crowded anchor that are gathered at once
 BATCH_BYTES = 8_000_000  # text gathered before it is passed on
 _SPAN = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
@@ -45,14 +45,11 @@ def _sequences(h: np.ndarray, width: int) -> np.ndarray:
     return sums ^ (sums >> np.uint64(32))
 
 
-def group_keys(words: list[bytes], length: int, depth: int) -> np.ndarray:
-    """The group of each suffix of at least ``length`` words: by its first ``depth`` words, or by its anchor if 0."""
-    n = len(words) - length + 1
+def anchors(h: np.ndarray, length: int) -> np.ndarray:
+    """The anchor of each suffix of at least ``length`` words, from the hashes of the words."""
+    n = len(h) - length + 1
     if n < 1:
         return np.empty(0, np.int64)
-    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    if depth:
-        return _sequences(h, depth)[:n].view(np.int64)
     gram = min(GRAM, length)
     # The smallest of each stretch of ``span`` values, by doubling.
     span, low, width = length - gram + 1, _sequences(h, gram), 1
@@ -62,59 +59,65 @@ def group_keys(words: list[bytes], length: int, depth: int) -> np.ndarray:
     return np.minimum(low[:n], low[span - width:span - width + n]).view(np.int64)
 
 
-def _group_rows(length: int, depth: int):
-    """The groups in each text and how many of its suffixes each one has."""
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _anchor_rows(length: int):
+    """Each document's anchors and how many of its suffixes each one has."""
     def run(batches):
         for batch in batches:
-            found = [np.unique(group_keys(text.split(), length, depth), return_counts=True)
+            found = [np.unique(anchors(_hashes(text.split()), length), return_counts=True)
                      for text in as_bytes(batch.column("text"))]
             if found:
-                row = np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found])
+                row = pa.array(np.repeat(np.arange(len(found)), [len(keys) for keys, _ in found]))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(name).take(pa.array(row)) for name in ("doc_id", "version", "first")),
+                    [batch.column("doc_id").take(row), batch.column("version").take(row),
                      *(pa.array(np.concatenate(part).astype(np.int64)) for part in zip(*found))],
-                    ["doc_id", "version", "first", "key", "suffixes"])
+                    ["doc_id", "version", "key", "suffixes"])
     return run
 
 
-def _deal(length: int, depth: int):
-    """Text for the trees, with its group's ``key``; stretches that need longer prefixes come without one.
+def _deal(length: int):
+    """Text for the trees: runs of suffixes by anchor or, where that is crowded, single openings by their first words.
 
-    ``starts`` are the places in the document at which the text begins.  The first ``depth`` words, which a group has
-    in common, travel as one digest.
+    ``starts`` are the places in the document at which the text begins.  The first words of a single opening, which its
+    group has in common, travel as one digest.
     """
-    fields = [("key", pa.int64()), ("doc_id", pa.int64()), ("version", pa.int64()), ("starts", pa.list_(pa.int64())),
-              ("text", pa.binary())]
+    fields = [("key", pa.int64()), ("single", pa.bool_()), ("doc_id", pa.int64()), ("version", pa.int64()),
+              ("starts", pa.list_(pa.int64())), ("text", pa.binary())]
+    prefix = min(PREFIX, length)
 
-    def dealt(words, first, wanted, crowded):
-        key = group_keys(words, length, depth)
+    def openings(words, keys, start, end):
+        found = defaultdict(list)
+        for at in range(start, end):
+            common = xxhash.xxh3_128_hexdigest(b" ".join(words[at:at + prefix])).encode()
+            found[int(keys[at]), b" ".join([common, *words[at + prefix:at + length]])].append(at)
+        return found.items()
+
+    def dealt(words, wanted, crowded):
+        h = _hashes(words)
+        key, first_words = anchors(h, length), _sequences(h, prefix).view(np.int64)
         order = np.argsort(wanted)
         wanted, crowded = np.array(wanted)[order], np.array(crowded)[order]
         at = np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)
         kind = np.where(wanted[at] == key, 1 + crowded[at], 0)  # 0: in this document alone, 1: fits, 2: crowded
         edges = np.flatnonzero((kind[1:] != kind[:-1]) | ((kind[1:] == 1) & (key[1:] != key[:-1]))) + 1
-        openings = defaultdict(list)
         for start, end in pairwise([0, *edges.tolist(), len(key)]):
-            if kind[start] == 2:
+            if kind[start] == 1:
+                yield int(key[start]), False, [start], b" ".join(words[start:end + length - 1])
+            elif kind[start] == 2:
                 for piece in range(start, end, PIECE):
-                    yield None, [first + piece], b" ".join(words[piece:min(piece + PIECE, end) + length - 1])
-            elif kind[start] == 1 and not depth:
-                yield int(key[start]), [first + start], b" ".join(words[start:end + length - 1])
-            elif kind[start] == 1:
-                for place in range(start, end):
-                    common = xxhash.xxh3_128_hexdigest(b" ".join(words[place:place + depth])).encode()
-                    opening = b" ".join([common, *words[place + depth:place + length]])
-                    openings[int(key[start]), opening].append(first + place)
-        for (name, opening), starts in openings.items():
-            yield name, starts, opening
+                    for (name, text), starts in openings(words, first_words, piece, min(piece + PIECE, end)):
+                        yield name, True, starts, text
 
     def run(batches):
         for batch in batches:
             rows, size = [], 0
-            columns = (batch.column(name).to_pylist() for name in ("doc_id", "version", "first", "keys", "crowded"))
-            for text, doc, version, first, wanted, crowded in zip(as_bytes(batch.column("text")), *columns):
-                for key, starts, part in dealt(text.split(), first, wanted, crowded):
-                    rows.append((key, doc, version, starts, part))
+            columns = (batch.column(name).to_pylist() for name in ("doc_id", "version", "keys", "crowded"))
+            for text, doc, version, wanted, crowded in zip(as_bytes(batch.column("text")), *columns):
+                for key, single, starts, part in dealt(text.split(), wanted, crowded):
+                    rows.append((key, single, doc, version, starts, part))
                     size += len(part)
                     if size > BATCH_BYTES:
                         yield _batch(rows, fields)
@@ -168,26 +171,6 @@ def _trees(length: int):
     return run
 
 
-def _nodes(length: int):
-    """The different openings in each text, by digest, with the places of their suffixes."""
-    fields = [("opening", pa.binary()), ("doc_id", pa.int64()), ("version", pa.int64()), ("starts", pa.list_(pa.int64()))]
-
-    def run(batches):
-        for batch in batches:
-            rows = []
-            columns = (batch.column(name).to_pylist() for name in ("doc_id", "version", "first"))
-            for text, doc, version, first in zip(as_bytes(batch.column("text")), *columns):
-                words, places = text.split(b" "), defaultdict(list)
-                for at in range(len(words) - length + 1):
-                    places[xxhash.xxh3_128_digest(b" ".join(words[at:at + length]))].append(first + at)
-                rows += [(opening, doc, version, starts) for opening, starts in places.items()]
-                if len(rows) > 20_000:
-                    yield _batch(rows, fields)
-                    rows = []
-            yield _batch(rows, fields)
-    return run
-
-
 def _cut(length: int, names: list[str], counts: tuple[str, str]):
     """Take the words covered by repeated suffix openings out of each text."""
     def run(batches):
@@ -227,32 +210,35 @@ def repeated_openings(docs: DataFrame, length: int) -> DataFrame:
     digests = materialize(docs.select("doc_id", "version", F.md5("text").alias("digest")))
     original = digests.groupBy("digest").agg(F.min("doc_id").alias("least"))
     copies = materialize(digests.join(original, "digest").where("doc_id > least").select("doc_id", "version"))
-    repeated = copies.withColumn("starts", F.array(F.lit(-1).cast("long")))
-
-    texts = docs.withColumn("first", F.lit(0).cast("long"))
-    for depth in range(0, length, STEP):
-        found = texts.mapInArrow(_group_rows(length, depth),
-                                 "doc_id long, version long, first long, key long, suffixes long")
-        found = materialize(found if depth else found.join(copies, ["doc_id", "version"], "left_anti"))
-        shared = (found.groupBy("key")
-                  .agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("n"),
-                       F.sum("suffixes").alias("suffixes"))
-                  .where("lo < hi")
-                  .select("key", ((F.col("n") > GROUP_RUNS) | (F.col("suffixes") > GROUP_SUFFIXES)).alias("crowded")))
-        wanted = (found.join(shared, "key").groupBy("doc_id", "version", "first")
-                  .agg(F.collect_set(F.struct("key", "crowded")).alias("w"))
-                  .select("doc_id", "version", "first", F.col("w.key").alias("keys"), F.col("w.crowded").alias("crowded")))
-        dealt = materialize(texts.join(wanted, ["doc_id", "version", "first"]).mapInArrow(
-            _deal(length, depth), "key long, doc_id long, version long, starts array<long>, text binary"))
-        repeated = repeated.union(dealt.where("key IS NOT NULL").repartition("key").sortWithinPartitions("key")
-                                  .mapInArrow(_trees(length - depth + 1 if depth else length),
-                                              "doc_id long, version long, starts array<long>"))
-        texts = dealt.where("key IS NULL").select("doc_id", "version", F.col("starts")[0].alias("first"), "text")
-        if texts.isEmpty():
-            return repeated
-    nodes = materialize(texts.mapInArrow(_nodes(length), "opening binary, doc_id long, version long, starts array<long>"))
+    found = materialize(docs.mapInArrow(_anchor_rows(length), "doc_id long, version long, key long, suffixes long")
+                        .join(copies, ["doc_id", "version"], "left_anti"))
+    wanted = (found.join(_shared(found), "key").groupBy("doc_id", "version")
+              .agg(F.collect_set(F.struct("key", "crowded")).alias("w"))
+              .select("doc_id", "version", F.col("w.key").alias("keys"), F.col("w.crowded").alias("crowded")))
+    dealt = materialize(docs.join(wanted, ["doc_id", "version"]).mapInArrow(
+        _deal(length), "key long, single boolean, doc_id long, version long, starts array<long>, text binary"))
+    single = dealt.where("single")
+    single = materialize(single.join(_shared(single.withColumn("suffixes", F.size("starts"))), "key"))
+    nodes = single.where("crowded").select(F.md5("text").alias("opening"), "doc_id", "version", "starts")
     least = nodes.groupBy("opening").agg(F.min("doc_id").alias("least"))
-    return repeated.union(nodes.join(least, "opening").where("doc_id > least").select("doc_id", "version", "starts"))
+    return (_in_trees(dealt.where("NOT single"), length)
+            .union(_in_trees(single.where("NOT crowded"), length - min(PREFIX, length) + 1))
+            .union(nodes.join(least, "opening").where("doc_id > least").select("doc_id", "version", "starts"))
+            .union(copies.withColumn("starts", F.array(F.lit(-1).cast("long")))))
+
+
+def _shared(found: DataFrame) -> DataFrame:
+    """The groups that several documents have, and whether they are too large for one tree."""
+    return (found.groupBy("key")
+            .agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"), F.count("*").alias("n"),
+                 F.sum("suffixes").alias("suffixes"))
+            .where("lo < hi")
+            .select("key", ((F.col("n") > GROUP_RUNS) | (F.col("suffixes") > GROUP_SUFFIXES)).alias("crowded")))
+
+
+def _in_trees(texts: DataFrame, length: int) -> DataFrame:
+    return (texts.select("key", "doc_id", "version", "starts", "text").repartition("key").sortWithinPartitions("key")
+            .mapInArrow(_trees(length), "doc_id long, version long, starts array<long>"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, counts: tuple[str, str] = ("n_words", "n_removed")) -> DataFrame:
