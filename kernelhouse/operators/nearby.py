@@ -7,9 +7,12 @@ at the poles and the date line too.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +22,17 @@ from kernelhouse.session import checkpoint_root
 EARTH_RADIUS_M = 6_371_000.0
 FARTHEST_M = 20_100_000  # just over half way round the earth
 CUBE = ("_x", "_y", "_z")
+REGION = 20  # edge of a region in search distances: the wider, the fewer values also go to the regions next to theirs
 
 
-def _with_cube(df: DataFrame, edge_m: float) -> DataFrame:
+def _in_space() -> tuple[Column, Column, Column]:
+    """The position on a sphere of radius 1."""
     lat, lon = F.radians(F.col("latitude").cast("double")), F.radians(F.col("longitude").cast("double"))
-    place = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return df.withColumns({name: F.floor(p * (EARTH_RADIUS_M / edge_m)) for name, p in zip(CUBE, place)})
+    return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+
+
+def _with_cube(df: DataFrame, edge_m: float) -> DataFrame:
+    return df.withColumns({name: F.floor(p * (EARTH_RADIUS_M / edge_m)) for name, p in zip(CUBE, _in_space())})
 
 
 def pairs_within(left: DataFrame, right: DataFrame, metres: Decimal | int, on: tuple[str, ...] = ()) -> DataFrame:
@@ -44,6 +52,63 @@ def pairs_within(left: DataFrame, right: DataFrame, metres: Decimal | int, on: t
             .select(*left.columns, *(f"near_{c}" for c in right.columns), "distance_m"))
 
 
+def _by_region(values: DataFrame, reach: float, on: str) -> DataFrame:
+    """Every value in its ``own`` region and in those that begin within ``reach`` of it: at most 8 in all."""
+    edge = REGION * (reach + 0.01)
+    spread = values.dropna(subset=["latitude", "longitude"]).select("site_id", on, "value", "held", *(
+        (p * EARTH_RADIUS_M).alias(name) for name, p in zip("xyz", _in_space())))
+    for name, cube in zip("xyz", CUBE):
+        ends = [F.floor((F.col(name) + way) / edge) for way in (-reach, reach)]
+        spread = spread.withColumn(cube, F.explode(F.sequence(*ends)))
+    return spread.withColumn("own", reduce(Column.__and__, (F.col(cube) == F.floor(F.col(name) / edge) for name, cube in zip("xyz", CUBE))))
+
+
+def middles_within(values: DataFrame, metres: Decimal | int, on: str) -> DataFrame:
+    """Per ``site_id`` and ``on``: how many values lie at most ``metres`` away, its own included, and those next to their middle.
+
+    ``values`` has ``site_id``, its ``latitude`` and ``longitude``, ``on``, a whole number ``value`` and how often it is
+    ``held``.  ``low_0, low_1`` are the values at the places ``all div 2`` and the next, ``high_0, high_1`` those at
+    ``(all + 1) div 2`` and the next.  Values are sent to the few regions they matter in and never once per neighbour, so
+    what is shuffled grows with the values, however close together sites lie.
+    """
+    # Distances count as rounded to 2 places; they are compared as straight lines.
+    farthest = math.floor(Decimal(metres) * 100) / 100 + 0.005
+    reach = 2 * EARTH_RADIUS_M * math.sin(min(farthest / (2 * EARTH_RADIUS_M), math.pi / 2))
+    places = {"low_0": (0, 0), "low_1": (0, 1), "high_0": (1, 0), "high_1": (1, 1)}
+
+    def middles(keys, table):
+        order = np.argsort(table.column("value").to_numpy(), kind="stable")
+        site, value, held, own = (table.column(c).to_numpy()[order] for c in ("site_id", "value", "held", "own"))
+        x, y, z = (table.column(c).to_numpy()[order] for c in ("x", "y", "z"))
+        asked, first = np.unique(site[own], return_index=True)
+        asked_at = np.flatnonzero(own)[first]
+        # Sites in order along the axis on which they spread most, so that each few of them need one strip of the region only.
+        axis = max((x, y, z), key=lambda a: np.ptp(a[asked_at]) if len(asked_at) else 0)
+        along = np.argsort(axis[asked_at], kind="stable")
+        asked, asked_at = asked[along], asked_at[along]
+        found = {name: [np.empty(0, np.int64)] for name in ("all", *places)}
+        step = max(1, min(128, 2_000_000 // len(site)))
+        for at in range(0, len(asked), step):
+            here = asked_at[at:at + step]
+            strip = np.flatnonzero((axis >= axis[here[0]] - reach) & (axis <= axis[here[-1]] + reach))
+            gap = sum((a[here, None] - a[strip]) ** 2 for a in (x, y, z))
+            row, near = np.nonzero(gap < reach * reach)
+            near = strip[near]
+            upto = np.cumsum(held[near])
+            total = np.diff(upto[np.cumsum(np.bincount(row, minlength=len(here))) - 1], prepend=0)
+            before = np.cumsum(total) - total
+            found["all"].append(total)
+            for name, (up, more) in places.items():
+                place = ((total + up) // 2 + more).clip(1, total)
+                found[name].append(value[near[np.searchsorted(upto, before + place)]])
+        return pa.table({"site_id": asked, on: pa.array([keys[0].as_py()] * len(asked), table.schema.field(on).type),
+                         **{name: np.concatenate(parts) for name, parts in found.items()}})
+
+    kind = values.schema[on].dataType.simpleString()
+    return (_by_region(values, reach, on).groupBy(on, *CUBE)
+            .applyInArrow(middles, f"site_id long, {on} {kind}, all long, " + ", ".join(f"{name} long" for name in places)))
+
+
 def nearest_other(nodes: DataFrame, within: str, first_m: int = 100) -> DataFrame:
     """``node_id, neighbour_id, distance_m``: the nearest other node with the same value of ``within``, ties to the lowest id.
 

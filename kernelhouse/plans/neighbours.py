@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kernelhouse.functions.columns import battery_status, dec, exact_mean, iso_week_start, recency_key
 from kernelhouse.operators.asof import last_before
 from kernelhouse.operators.joins import NODE_DIMENSION_ROWS, bounded_broadcast
-from kernelhouse.operators.nearby import linked_groups, nearest_other, pairs_within
+from kernelhouse.operators.nearby import linked_groups, middles_within, nearest_other
 from kernelhouse.schema import FEATURES
 from kernelhouse.session import checkpoint_root
 from kernelhouse.sources.tables import Warehouse
@@ -42,8 +42,8 @@ def neighbour_drift(wh: Warehouse, within_s: int = 3600) -> DataFrame:
 def neighbour_outliers(wh: Warehouse, metres: Decimal | int = 500, limit=5) -> DataFrame:
     """Per node and day: its mean temperature against the median of the daily means of all nodes within ``metres``.
 
-    Nodes at one position share their surroundings, so the daily means around a position are merged and ordered once,
-    and each node's median is read off next to the middle after leaving out its own mean.
+    Nodes at one position share their surroundings, so the daily means around a position are ordered once, and each
+    node's median is read off next to the middle after leaving out its own mean.
     """
     means = (wh.readings.where("temperature_c IS NOT NULL")
              .groupBy("node_id", F.col("reading_time").cast("date").alias("reading_date"))
@@ -52,22 +52,13 @@ def neighbour_outliers(wh: Warehouse, metres: Decimal | int = 500, limit=5) -> D
     place = ["latitude", "longitude"]
     sites = wh.nodes.groupBy(*place).agg(F.min("node_id").alias("site_id"))
     located = bounded_broadcast(wh.nodes.select("node_id", "zone_id", *place).join(sites, place, "left")
-                                .select("node_id", "zone_id", "site_id"), NODE_DIMENSION_ROWS)
+                                .select("node_id", "zone_id", "site_id", *place), NODE_DIMENSION_ROWS)
     daily = means.join(located, "node_id")
 
-    values = daily.groupBy("site_id", "reading_date", "mean_temp_c").agg(F.count(F.lit(1)).alias("held"))
-    around = pairs_within(sites, sites, metres).select("site_id", "near_site_id")
-    merged = (values.withColumnRenamed("site_id", "near_site_id").join(around, "near_site_id")
-              .groupBy("site_id", "reading_date", "mean_temp_c").agg(F.sum("held").alias("held")))
-    here = Window.partitionBy("site_id", "reading_date")
-    ordered = merged.withColumns({"upto": F.sum("held").over(here.orderBy("mean_temp_c")), "all": F.sum("held").over(here)})
-
-    def at(position: str):
-        return F.min(F.when(F.col("upto") >= F.expr(position), F.col("mean_temp_c")))
-
-    middles = ordered.groupBy("site_id", "reading_date").agg(
-        F.max("all").alias("all"), *(at(f"all div 2 + {i}").alias(f"low_{i}") for i in (0, 1)),
-        *(at(f"(all + 1) div 2 + {i}").alias(f"high_{i}") for i in (0, 1)))
+    whole = (F.col("mean_temp_c") * 10_000).cast("long").alias("value")
+    values = daily.groupBy("site_id", *place, "reading_date", whole).agg(F.count(F.lit(1)).alias("held"))
+    middles = middles_within(values, metres, on="reading_date").select("site_id", "reading_date", "all", *(
+        (F.col(c).cast("decimal(20,0)") * dec("0.0001")).cast("decimal(10,4)").alias(c) for c in ("low_0", "low_1", "high_0", "high_1")))
 
     def without_own(side: str):
         """The value at a place once the node's own mean is left out, which moves later values up by one."""

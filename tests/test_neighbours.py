@@ -82,6 +82,19 @@ def test_outliers(spark, stored):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_crowded_sites_send_no_value_once_per_neighbour(spark):
+    # 600 invented sites in steps of 3 m along a line, so that each has up to 332 others within 500 m.
+    day, step = dt.date(2026, 5, 1), 3 / 111_194.93
+    rows = [(i, D(f"{10 + i * step:.6f}"), D(20), day, (i * 7919) % 1009, 1 + i % 2) for i in range(600)]
+    values = spark.createDataFrame(rows, "site_id long, latitude decimal(9,6), longitude decimal(9,6), day date, value long, held long")
+    assert nearby._by_region(values, 500.0, "day").count() <= 8 * len(rows)
+    got = {r.site_id: (r["all"], r.low_0, r.low_1, r.high_0, r.high_1) for r in nearby.middles_within(values, 500, on="day").collect()}
+    for site, lat, *_ in rows:
+        near = sorted(v for _, other, _, _, v, held in rows for _ in range(held) if abs(float(other - lat)) * 111_194.93 < 500.005)
+        n = len(near)
+        assert got[site] == (n, near[n // 2 - 1], near[n // 2], near[(n + 1) // 2 - 1], near[(n + 1) // 2])
+
+
 def test_visits(spark, stored):
     base, readings, nodes = stored
     latest = {}
