@@ -5,10 +5,11 @@ aggregates: each direction contributes a few columns to one grouped aggregate, s
 and never multiplied by the number of directions.
 
 Kernel selection streams each task's partition, sorted by group, through NumPy geometry with
-``mapInPandas``.  Every group goes through the same two steps, however large it is: it is dealt into ``SHARDS``
-parts by a hash of ``reading_id`` and each part is reduced to a local kernel; then the local kernels, whose
-number and size do not grow with the group, are reduced together.  Parts depend only on ids, so the result
-does not depend on how rows are partitioned.
+``mapInPandas``.  A group is dealt into parts of about ``PART`` points by a hash of ``reading_id`` and each part is
+reduced to a local kernel; then the local kernels, at most ``SHARDS`` in number, are reduced together.  Parts are many
+times larger than their kernels, so that hardly any points are left for the second step; groups of up to ``WHOLE``
+points go to it as they are.  Parts depend only on ids and the group's size, so the result does not depend on how rows
+are partitioned.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ cloudpickle.register_pickle_by_value(hull)
 
 GROUP = ("zone_id", "reading_date")
 DIRECTIONS_AT_ONCE = 64  # directions computed in one pass over the points; more take further passes
-SHARDS = 1024  # parts in which every group is reduced first
+SHARDS = 1024  # parts in which a group is reduced first, at most
+PART = 10_000  # points in such a part, about, while SHARDS allows
+WHOLE = 1000  # groups of up to so many points are reduced in one step
 
 
 def kernel_points(readings: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -181,7 +184,18 @@ def _reduce(rows: DataFrame, keys: list[str], eps: float, whole: int = 0) -> Dat
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, "reading_id").mapInPandas(reducer, _KERNEL_SCHEMA)
 
 
-def _kernels(points: DataFrame, epsilons: list[Decimal], shards: int) -> DataFrame:
+def _dealt(rows: DataFrame, shards: int | None) -> DataFrame:
+    """``rows`` with their part of the group as ``_shard``, one of ``shards`` or as many as the group's size asks for."""
+    if shards is not None:
+        return rows.withColumn("_shard", F.pmod(F.xxhash64("reading_id"), F.lit(shards)))
+    large = (rows.groupBy(F.col("zone_id").alias("_zone"), F.col("reading_date").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") > PART).select("_zone", "_day", F.least(F.ceil(F.col("_n") / PART), F.lit(SHARDS)).alias("_parts")))
+    same = F.col("zone_id").eqNullSafe(F.col("_zone")) & (F.col("reading_date") == F.col("_day"))
+    return (rows.join(bounded_broadcast(large), same, "left")
+            .withColumn("_shard", F.pmod(F.xxhash64("reading_id"), F.coalesce("_parts", F.lit(1)))).drop("_zone", "_day", "_parts"))
+
+
+def _kernels(points: DataFrame, epsilons: list[Decimal], shards: int | None) -> DataFrame:
     """``epsilon, reading_id`` of every group's kernel for each error bound, fixed in the checkpoint folder.
 
     Local kernels with error ``e`` keep at least ``(1 - e) / (1 + e) >= 1 - 2 e`` of every width.  With ``e`` a
@@ -189,9 +203,8 @@ def _kernels(points: DataFrame, epsilons: list[Decimal], shards: int) -> DataFra
     ``(1 - epsilon / 2) ** 2 >= 1 - epsilon``.
     """
     checkpoint_root(points.sparkSession)
-    rows = points.select("reading_id", *GROUP, *[F.col(c).cast("double").alias(c) for c in FEATURES],
-                         F.pmod(F.xxhash64("reading_id"), F.lit(shards)).alias("_shard"))
-    local = _reduce(rows, [*GROUP, "_shard"], float(min(epsilons)) / 4, whole=4)
+    rows = _dealt(points.select("reading_id", *GROUP, *[F.col(c).cast("double").alias(c) for c in FEATURES]), shards)
+    local = _reduce(rows, [*GROUP, "_shard"], float(min(epsilons)) / 4, whole=WHOLE if shards is None else 4)
     if len(epsilons) > 1:
         local = local.checkpoint(eager=True)
     chosen = [_reduce(local, list(GROUP), float(eps) / 2).select(F.lit(eps).cast("decimal(7,5)").alias("epsilon"), "reading_id")
@@ -199,11 +212,11 @@ def _kernels(points: DataFrame, epsilons: list[Decimal], shards: int) -> DataFra
     return reduce(DataFrame.unionByName, chosen).distinct().checkpoint(eager=True)
 
 
-def select_kernel(points: DataFrame, eps: Decimal = Decimal("0.05"), eligible_only: bool = False, shards: int = SHARDS) -> DataFrame:
+def select_kernel(points: DataFrame, eps: Decimal = Decimal("0.05"), eligible_only: bool = False, shards: int | None = None) -> DataFrame:
     """Every point with ``in_kernel``: whether it belongs to its group's epsilon-kernel.
 
     With ``eligible_only`` only points of nodes marked eligible may be chosen, and the width bound holds
-    against the group's eligible points.
+    against the group's eligible points.  ``shards`` fixes the number of parts of every group.
     """
     pool = points.where(F.col("is_kernel_capable") == F.lit(True)) if eligible_only else points
     chosen = _kernels(pool, [eps], shards).select("reading_id", F.lit(True).alias("in_kernel"))
@@ -212,7 +225,7 @@ def select_kernel(points: DataFrame, eps: Decimal = Decimal("0.05"), eligible_on
 
 
 def kernel_tradeoff(points: DataFrame, epsilons=(Decimal("0.01"), Decimal("0.02"), Decimal("0.05"), Decimal("0.1")),
-                    shards: int = SHARDS) -> DataFrame:
+                    shards: int | None = None) -> DataFrame:
     """For each error bound: groups, points, kernel size and the energy saved if only the kernel transmits."""
     total = points.agg(F.count_distinct(*GROUP).alias("groups"), F.count(F.lit(1)).alias("points"),
                        F.sum("energy_consumed_nj").alias("energy")).first()

@@ -138,6 +138,18 @@ def test_one_large_group_keeps_the_law(spark):
     assert worst_loss(pts, chosen) <= 0.05 + 1e-9
 
 
+def test_parts_grow_with_their_group(spark, monkeypatch):
+    monkeypatch.setattr(kernel, "PART", 1500)
+    monkeypatch.setattr(kernel, "WHOLE", 50)
+    pts = np.concatenate([_decimal_points(6000, 4), _decimal_points(200, 5)])
+    df = _points_df(spark, pts).withColumn("zone_id", F.when(F.col("reading_id") <= 6000, 1).cast("long"))
+    parts = {r.zone_id: r.parts for r in kernel._dealt(df, None).groupBy("zone_id").agg(F.count_distinct("_shard").alias("parts")).collect()}
+    assert parts == {1: 4, None: 1}
+    chosen = np.array([r.reading_id - 1 for r in kernel.select_kernel(df).collect() if r.in_kernel])
+    assert worst_loss(pts[:6000], chosen[chosen < 6000]) <= 0.05 + 1e-9
+    assert worst_loss(pts[6000:], chosen[chosen >= 6000] - 6000) <= 0.05 + 1e-9
+
+
 def test_tradeoff_counts_what_each_bound_keeps(spark):
     # A straight line keeps its two ends, whatever the bound; every reading cost 100.
     pts = np.outer(np.arange(40.0), [1, 1, 1])
