@@ -137,31 +137,27 @@ def _hull3d(pts: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
             n = -n
         return (a, b, c), n / math.sqrt(n @ n)
 
-    faces = {}
-    for tri in ((i0, i1, i2), (i0, i1, i3), (i0, i2, i3), (i1, i2, i3)):
-        f, n = face(*tri)
-        faces[f] = (n, n @ pts[f[0]])
+    start = [face(*tri) for tri in ((i0, i1, i2), (i0, i1, i3), (i0, i2, i3), (i1, i2, i3))]
+    tris = np.array([tri for tri, _ in start])
+    normals = np.array([n for _, n in start])
+    offsets = np.einsum("ij,ij->i", normals, pts[tris[:, 0]])
     for p in range(m):
-        if p in (i0, i1, i2, i3):
+        seen = normals @ pts[p] - offsets > _TOL
+        if p in (i0, i1, i2, i3) or not seen.any():
             continue
-        visible = [f for f, (n, off) in faces.items() if n @ pts[p] - off > _TOL]
-        if not visible:
-            continue
-        edges = set()
-        for a, b, c in visible:
-            edges.update(((a, b), (b, c), (c, a)))
-        for f in visible:
-            del faces[f]
-        for a, b in edges:
-            if (b, a) in edges:
-                continue
-            n = _cross(pts[b] - pts[a], pts[p] - pts[a])
-            if math.sqrt(n @ n) <= _TOL:
-                continue
-            f, n = face(a, b, p)
-            faces[f] = (n, n @ pts[f[0]])
-    normals = np.array([n for n, _ in faces.values()])
-    offsets = np.array([off for _, off in faces.values()])
+        # Edges of the part seen from the point, without those that two seen facets share.
+        a, b = tris[seen].T.ravel(), tris[seen][:, [1, 2, 0]].T.ravel()
+        rim = ~np.isin(a * m + b, b * m + a)
+        a, b = a[rim], b[rim]
+        n = np.cross(pts[b] - pts[a], pts[p] - pts[a])
+        length = np.sqrt(np.einsum("ij,ij->i", n, n))
+        a, b, n = a[length > _TOL], b[length > _TOL], n[length > _TOL] / length[length > _TOL, None]
+        flip = np.einsum("ij,ij->i", n, pts[a] - inside) < 0
+        n[flip] = -n[flip]
+        a, b = np.where(flip, b, a), np.where(flip, a, b)
+        tris = np.concatenate((tris[~seen], np.stack((a, b, np.full(len(a), p)), axis=1)))
+        normals = np.concatenate((normals[~seen], n))
+        offsets = np.concatenate((offsets[~seen], np.einsum("ij,ij->i", n, pts[a])))
     return normals, offsets
 
 
