@@ -2,8 +2,8 @@
 
 The fact is stored as Parquet partitioned by ``date_key``.  Every load is idempotent: appends insert only
 node-time pairs that are not stored yet, full rewrites replace the folder, and merges replace only the
-day partitions they touch.  Rows that are computed from a table and then written back to it are first cut
-from their lineage with a reliable checkpoint, so the write never reads what it is replacing.
+day partitions they touch.  Merges read the table that they write to: Spark puts days in place of the stored ones only
+after all rows have been read and written.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from kernelhouse.schema import READING_COLUMNS, READING_VALUES, READINGS, TABLES
 from kernelhouse.session import checkpoint_root, new_work_dir
 
 MAX_RECORDS_PER_FILE = 5_000_000
+RESENT_ROWS = 1_000_000  # readings sent again up to which their values are broadcast
 PAIR = ["node_id", "reading_time"]
 
 
@@ -80,7 +81,10 @@ def number_absent(fed: DataFrame, stored: DataFrame) -> DataFrame:
     The numbering is fixed (checkpointed) before anything is written, so it does not change when the
     stored table grows.
     """
-    fresh = fed.join(stored_matches(stored, fed).select(*PAIR), PAIR, "left_anti")
+    return _numbered(fed.join(stored_matches(stored, fed).select(*PAIR), PAIR, "left_anti"), stored)
+
+
+def _numbered(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return assign_sequence(fresh, [F.col("reading_time"), F.col("node_id")], name="reading_id", start=_largest_id(stored) + 1)
 
 
@@ -155,17 +159,18 @@ def upsert_readings(feed: DataFrame, nodes: DataFrame, fact_path: str) -> DataFr
     spark = feed.sparkSession
     stored = read_fact(spark, fact_path)
     fed = _fixed_feed(feed, nodes)
-    inserted = number_absent(fed, stored).select(*READING_COLUMNS)
-    touched = (stored_matches(stored, fed).select("date_key").unionByName(inserted.select("date_key"))
-               .distinct().checkpoint(eager=True))
+    # Few stored readings are sent again, so the feed's values for them usually reach the fact without a shuffle.
+    matches = stored_matches(stored, fed).select(*PAIR, "date_key").distinct().checkpoint(eager=True)
+    inserted = _numbered(fed.join(matches, PAIR, "left_anti"), stored).select(*READING_COLUMNS)
+    touched = matches.select("date_key").unionByName(inserted.select("date_key")).distinct()
     in_touched = stored.join(bounded_broadcast(touched), "date_key", "left_semi")
-    f = fed.select(*PAIR, *[F.col(c).alias(f"_f_{c}") for c in READING_VALUES], F.lit(True).alias("_hit"))
-    merged = in_touched.join(f, PAIR, "left").select(
+    f = (fed.join(matches, PAIR, "left_semi")
+         .select(*PAIR, *[F.col(c).alias(f"_f_{c}") for c in READING_VALUES], F.lit(True).alias("_hit")))
+    merged = in_touched.join(bounded_broadcast(f, RESENT_ROWS), PAIR, "left").select(
         "reading_id", "node_id", "date_key", "reading_time",
         *[F.when(F.col("_hit"), F.col(f"_f_{c}")).otherwise(F.col(c)).alias(c) for c in READING_VALUES],
     )
-    rewrite = merged.select(*READING_COLUMNS).unionByName(inserted).checkpoint(eager=True)
-    _write_fact(rewrite, fact_path, "overwrite", overwrite_mode="dynamic")
+    _write_fact(merged.select(*READING_COLUMNS).unionByName(inserted), fact_path, "overwrite", overwrite_mode="dynamic")
     return read_fact(spark, fact_path)
 
 

@@ -100,6 +100,23 @@ def test_upsert_updates_matches_inserts_new_and_is_repeatable(spark, fact):
     assert again == {k: tuple(v) for k, v in merged.items()}
 
 
+@pytest.mark.parametrize("broadcast_rows", [1000, 0])
+def test_upsert_fixes_no_more_rows_than_the_feed_has(spark, fact, monkeypatch, broadcast_rows):
+    wh, path = fact
+    monkeypatch.setattr(loading, "RESENT_ROWS", broadcast_rows, raising=False)
+    kind, fixed = type(wh.readings), []
+    checkpoint = kind.checkpoint
+
+    def counted(df, *args, **kwargs):
+        fixed.append(df.count())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(kind, "checkpoint", counted)
+    merged = {r.reading_id: r.temperature_c for r in loading.upsert_readings(_feed(spark), wh.nodes, path).collect()}
+    assert len(merged) == 22 and merged[1] == D("20.50") and merged[2] == D("21.90")
+    assert fixed and max(fixed) <= 7
+
+
 def test_incremental_energy_audit_matches_a_full_recompute(spark, fact, tmp_path):
     wh, path = fact
     live = wh.with_readings(loading.read_fact(spark, path))
