@@ -34,5 +34,5 @@ def distinct_vectors(table: DataFrame, id_col: str, vector_col: str, members: in
 
 def matrix(column) -> np.ndarray:
     """An Arrow column of equally long vectors as a matrix of doubles."""
-    flat = column.flatten().to_numpy(zero_copy_only=False)
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(float, copy=False)
     return flat.reshape(len(column), -1) if len(column) else np.empty((0, 0))

@@ -149,6 +149,40 @@ def test_nearest_among_vectors_with_one_string(spark, monkeypatch):
     assert largest.value == 0
 
 
+def test_queries_visit_as_many_ranges_in_a_larger_table(spark, monkeypatch):
+    monkeypatch.setattr(prefix_forest, "RANGE", 200)
+    settle, top = prefix_forest._settle, prefix_forest._top
+    found = []
+
+    def unwatched(*args):
+        with monkeypatch.context() as plain:
+            plain.setattr(prefix_forest, "_top", top)
+            return settle(*args)
+
+    monkeypatch.setattr(prefix_forest, "_settle", unwatched)
+    # Random directions: the neighbours of a vector are hardly nearer than the rest.
+    vectors = np.random.default_rng(5).normal(size=(15_000, 48))
+    for size in (3000, 15_000):
+        made = spark.sparkContext.accumulator(0)
+
+        def watched(queries, stored, k, made=made):
+            out = top(queries, stored, k)
+            made.add(len(out[0]))
+            return out
+
+        monkeypatch.setattr(prefix_forest, "_top", watched)
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors[:size])], "vec_id long, embedding array<float>").repartition(4)
+        got = prefix_forest.nearest(rows, rows.where("vec_id % 20 = 0"), 20).collect()
+        assert len(got) == size
+        found.append(made.value / (size / 20))
+        queries = vectors[:size:20].astype(np.float32).astype(float)
+        products = queries @ vectors[:size].astype(np.float32).astype(float).T
+        products[np.arange(len(queries)), np.arange(0, size, 20)] = -np.inf
+        last = np.partition(products, -20, axis=1)[:, -20]
+        assert np.mean([r.score >= last[r.query_id // 20] - 1e-9 for r in got]) >= 0.9
+    assert found[1] <= 1.5 * found[0]
+
+
 def test_vectors_of_unequal_length_are_refused(spark):
     table = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0])], "vec_id long, embedding array<double>")
     with pytest.raises(ValueError, match="1 to 2 components"):
